@@ -1,7 +1,7 @@
 """Column functions: payload parsing, business rules and exact money."""
 
 from dealbook.functions.money import (
-    CRORE, LAKH, MONEY, as_money, exact, exact_sum, flag_sum, money_sum, rounded,
+    CRORE, LAKH, MONEY, as_money, exact, exact_avg, exact_sum, flag_sum, money_sum, rounded,
 )
 from dealbook.functions.parsing import (
     iso_utc_text, json_boolean, json_number, json_whole_number, utc_date, utc_instant,
@@ -13,7 +13,7 @@ from dealbook.functions.rules import (
 )
 
 __all__ = [
-    "CRORE", "LAKH", "MONEY", "as_money", "exact", "exact_sum", "flag_sum", "money_sum",
+    "CRORE", "LAKH", "MONEY", "as_money", "exact", "exact_avg", "exact_sum", "flag_sum", "money_sum",
     "rounded", "iso_utc_text", "json_boolean", "json_number", "json_whole_number",
     "utc_date", "utc_instant", "utc_timestamp", "clean_stage", "fiscal_year", "month_label",
     "stage_flags", "stage_order", "to_home_currency", "weighted_value",

@@ -1,9 +1,16 @@
 """Exact money arithmetic.
 
-Row values are doubles.  Sums convert each row to a wide decimal first, add
-exactly, and round half up to two places at the end, so a report total does
-not depend on the order in which partitions are combined.  Unit conversion
-(crores, lakhs) divides the exact decimal before rounding.
+Row values are doubles.  Sums add the *exact* decimal value of every row
+double (its binary value, not its shortest printed form) and round half up to
+two places at the end, so a report total is what exact arithmetic gives and
+does not depend on how partitions are combined.
+
+A double ``x`` equals ``m / 2**k`` for an integer mantissa ``m`` below
+``2**55``: ``x * 2**k`` is exact in floating point because scaling by a power
+of two only changes the exponent.  The decimal quotient ``m / 2**k`` at 21
+places is therefore exact up to 5e-22, far below a paisa.  All of this is
+native Spark arithmetic inside whole-stage code generation.  Amounts must stay
+below 1e17 in magnitude.
 """
 
 from __future__ import annotations
@@ -14,16 +21,21 @@ from pyspark.sql.types import DecimalType
 
 from dealbook.functions.parsing import _col
 
-# Wide enough for any realistic rupee total (26 integer digits) while keeping
-# twelve decimals of every row value.
-MONEY = DecimalType(38, 12)
+MONEY = DecimalType(38, 21)
+_MANTISSA = DecimalType(17, 0)
+_POWER = DecimalType(20, 0)
 CRORE = 10_000_000
 LAKH = 100_000
 
 
 def exact(c) -> Column:
-    """The row's double as a decimal for exact summing."""
-    return _col(c).cast(MONEY)
+    """The exact decimal value of the row's double, for summing."""
+    x = _col(c)
+    k = F.least(F.lit(66), F.greatest(F.lit(0), F.lit(53) - F.floor(F.log2(F.abs(x)))))
+    power = F.pow(F.lit(2.0), k.cast("int"))
+    mantissa = (x * power).cast("bigint")
+    value = (mantissa.cast(_MANTISSA) / power.cast(_POWER)).cast(MONEY)
+    return F.when(x == 0, F.lit(0).cast(MONEY)).otherwise(value)
 
 
 def exact_sum(c) -> Column:
@@ -49,6 +61,12 @@ def money_sum(c, unit: int = 1) -> Column:
     return as_money(exact_sum(c), unit)
 
 
+def exact_avg(c) -> Column:
+    """Aggregate: exact mean of the non-NULL values as a decimal (NULL when none)."""
+    n = F.count(_col(c)).cast(DecimalType(20, 0))
+    return F.when(n > 0, exact_sum(c) / n)
+
+
 def flag_sum(flag) -> Column:
     """Aggregate: 1 per true, 0 per false, NULL flags skipped (all NULL gives NULL)."""
     return F.sum(_col(flag).cast("long"))

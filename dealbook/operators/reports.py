@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealbook.functions import (
-    CRORE, as_money, exact, exact_sum, flag_sum, money_sum, rounded, weighted_value,
+    CRORE, as_money, exact, exact_avg, exact_sum, flag_sum, money_sum, rounded, weighted_value,
 )
 
 
@@ -64,7 +64,7 @@ def bookings_fiscal(deals: DataFrame) -> DataFrame:
             .groupBy("fiscal_year")
             .agg(F.count(F.lit(1)).alias("deals_won"),
                  money_sum("amount_inr").alias("revenue_inr"),
-                 as_money(F.avg(exact("amount_inr"))).alias("avg_deal_inr"))
+                 as_money(exact_avg("amount_inr")).alias("avg_deal_inr"))
             .orderBy("fiscal_year"))
 
 
