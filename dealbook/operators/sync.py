@@ -208,17 +208,22 @@ def run_changes(history: DataFrame) -> DataFrame:
                  F.sum("newly_flagged").alias("newly_flagged")))
 
 
-def sync_report(current: DataFrame, history: DataFrame, landed: DataFrame,
+def fetched_counts(landed: DataFrame) -> DataFrame:
+    """Landed record rows per run and module (repeats within a run counted)."""
+    return landed.groupBy("run_id", "module").agg(F.count(F.lit(1)).alias("fetched"))
+
+
+def sync_report(current: DataFrame, history: DataFrame, fetched: DataFrame,
                 sync_state: DataFrame, sync_runs: DataFrame, full: bool = False) -> DataFrame:
     """Per run and synced module: mode, fetched, held live afterwards, flagged.
 
+    ``fetched`` holds :func:`fetched_counts` of the landed records.
     ``mode`` is ``full`` when the module had no watermark before the run
     (none stored and no earlier run synced it), else ``delta``; ``full=True``
     reports every row as a full pull.  All inputs here are per-module or
     per-run aggregates, so the windows span tiny frames.
     """
     grid = sync_runs.select("run_id", F.explode("modules").alias("module")).distinct()
-    fetched = landed.groupBy("run_id", "module").agg(F.count(F.lit(1)).alias("fetched"))
     held0 = (current.where(~F.col("is_deleted")).groupBy("module")
              .agg(F.count(F.lit(1)).alias("held0")))
     changes = run_changes(history)
@@ -249,13 +254,13 @@ def sync_report(current: DataFrame, history: DataFrame, landed: DataFrame,
 
 
 def advance_sync_state(sync_state: DataFrame, sync_runs: DataFrame,
-                       landed: DataFrame) -> DataFrame:
+                       fetched: DataFrame) -> DataFrame:
     """Sync state after the given runs: each synced module moves to its last run.
 
     The watermark is the last run's start (so edits made during the run are
     fetched again next time), ``last_run_at`` its end and ``records_seen`` the
     records it landed for the module (0 when none).  Modules no run synced
-    keep their stored row.
+    keep their stored row.  ``fetched`` holds :func:`fetched_counts`.
     """
     synced = sync_runs.select("run_id", "started_at", "finished_at",
                               F.explode("modules").alias("module"))
@@ -264,11 +269,10 @@ def advance_sync_state(sync_state: DataFrame, sync_runs: DataFrame,
             .select("module", F.col("r.run_id").alias("run_id"),
                     F.col("r.started_at").alias("started_at"),
                     F.col("r.finished_at").alias("finished_at")))
-    seen = landed.groupBy("run_id", "module").agg(F.count(F.lit(1)).alias("seen"))
-    moved = (last.join(seen, ["run_id", "module"], "left")
+    moved = (last.join(fetched, ["run_id", "module"], "left")
              .select("module", iso_utc_text("finished_at").alias("last_run_at"),
                      iso_utc_text("started_at").alias("watermark"),
-                     F.coalesce("seen", F.lit(0)).cast("long").alias("records_seen")))
+                     F.coalesce("fetched", F.lit(0)).cast("long").alias("records_seen")))
     kept = sync_state.join(moved.select("module"), "module", "left_anti")
     return kept.select("module", "last_run_at", "watermark", "records_seen").unionByName(moved)
 

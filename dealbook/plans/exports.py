@@ -9,6 +9,7 @@ JSON keeps NULL fields as ``null``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
@@ -36,21 +37,26 @@ def _write_counted(df: DataFrame, name: str, write) -> int:
     return int(seen.get["rows"])
 
 
+def _write_all(frames: Mapping[str, DataFrame], write, parallelism: int) -> list[tuple]:
+    """Write independent outputs as concurrent Spark jobs; returns (name, rows)."""
+    def one(item):
+        name, df = item
+        return name, _write_counted(df, name, lambda d: write(name, d))
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(one, frames.items()))
+
+
 def export_csv(views: Mapping[str, DataFrame], out: str,
-               names: Sequence[str] | None = None) -> DataFrame:
+               names: Sequence[str] | None = None, parallelism: int = 4) -> DataFrame:
     """Write all views, or the named ones, as CSV with a header; one folder per view.
 
     Names are validated before anything is written.  Returns ``(view, rows)``.
     """
     names = check_view_names(views, names if names is not None else list(views))
     spark = next(iter(views.values())).sparkSession
-    written = []
-    for name in names:
-        target = f"{out.rstrip('/')}/{name}"
-        rows = _write_counted(views[name], name,
-                              lambda d, t=target: d.write.mode("overwrite")
-                              .options(**CSV_OPTIONS).csv(t))
-        written.append((name, rows))
+    written = _write_all({n: views[n] for n in names},
+                         lambda name, d: d.write.mode("overwrite").options(**CSV_OPTIONS)
+                         .csv(f"{out.rstrip('/')}/{name}"), parallelism)
     return spark.createDataFrame(written, "view string, rows bigint")
 
 
@@ -78,19 +84,16 @@ def dashboard_documents(views: Mapping[str, DataFrame], snapshots: DataFrame) ->
 
 
 def export_json(views: Mapping[str, DataFrame], snapshots: DataFrame, out: str,
-                config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+                config: CrmConfig = DEFAULT_CONFIG, parallelism: int = 4) -> DataFrame:
     """Write the dashboard documents as JSON Lines with NULL fields kept, then the manifest.
 
     Returns ``(document, rows)``.
     """
     spark = snapshots.sparkSession
-    written = []
-    for name, df in dashboard_documents(views, snapshots).items():
-        target = f"{out.rstrip('/')}/{name}"
-        rows = _write_counted(df, name,
-                              lambda d, t=target: d.write.mode("overwrite")
-                              .option("ignoreNullFields", "false").json(t))
-        written.append((name, rows))
+    written = _write_all(dashboard_documents(views, snapshots),
+                         lambda name, d: d.write.mode("overwrite")
+                         .option("ignoreNullFields", "false").json(f"{out.rstrip('/')}/{name}"),
+                         parallelism)
     export_manifest(views, out, config)
     return spark.createDataFrame(written, "document string, rows bigint")
 

@@ -295,11 +295,12 @@ def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
 
 # Jobs that write
 
-def _store(spark: SparkSession, folder: str, job: str, output: str | None):
+def _store(spark: SparkSession, folder: str, job: str, output: str | None,
+           with_history: bool = False):
     from dealbook.plans import refresh
     from dealbook.plans.store import TableStore, new_run_folder
     store = TableStore(prepare(spark), new_run_folder(spark, job, output))
-    return refresh.seed_store(store, folder)
+    return refresh.seed_store(store, folder, with_history)
 
 
 def _merged(spark, folder, job, output, full=False):
@@ -337,7 +338,7 @@ def daily_refresh(spark: SparkSession, folder: str, run_id: int = 1, as_of: str
                   output: str | None = None) -> DataFrame:
     """The daily job for one landed run; returns that run's sync report."""
     from dealbook.plans import refresh
-    store = _store(spark, folder, "daily_refresh", output)
+    store = _store(spark, folder, "daily_refresh", output, with_history=True)
     return refresh.daily_refresh(store, refresh.Landing.from_folder(spark, folder), run_id, as_of)
 
 
@@ -345,7 +346,7 @@ def snapshot_open_deals(spark: SparkSession, folder: str, as_of: str = "2027-01-
                         output: str | None = None) -> DataFrame:
     """Freeze the open deals under ``as_of``; returns the whole snapshot history."""
     from dealbook.plans import refresh
-    store = _store(spark, folder, "snapshot_open_deals", output)
+    store = _store(spark, folder, "snapshot_open_deals", output, with_history=True)
     return refresh.snapshot_open_deals(store, as_of)
 
 
@@ -374,10 +375,25 @@ def stream_bookings_fiscal(spark: SparkSession, folder: str,
 
 # View catalog and query surface
 
-def _views(spark, folder):
+def _views(spark, folder, records=None):
     from dealbook.plans import catalog
     t = _tables(spark, folder)
-    return catalog.build_views(t.records, t.users, t.snapshots)
+    return catalog.build_views(records if records is not None else t.records, t.users,
+                               t.snapshots)
+
+
+class _cached_records:
+    """The folder's records cached for the duration of a multi-output job."""
+
+    def __init__(self, spark, folder):
+        from pyspark import StorageLevel
+        self.df = _tables(spark, folder).records.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def __enter__(self):
+        return self.df
+
+    def __exit__(self, *exc):
+        self.df.unpersist()
 
 
 def _stored(spark, folder):
@@ -426,16 +442,18 @@ def export_views_csv(spark: SparkSession, folder: str, names=None,
                      output: str | None = None) -> DataFrame:
     from dealbook.plans import exports
     from dealbook.plans.store import new_run_folder
-    return exports.export_csv(_views(spark, folder), new_run_folder(spark, "export_csv", output),
-                              names)
+    with _cached_records(spark, folder) as records:
+        return exports.export_csv(_views(spark, folder, records),
+                                  new_run_folder(spark, "export_csv", output), names)
 
 
 def export_reports_json(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     from dealbook.plans import exports
     from dealbook.plans.store import new_run_folder
     t = _tables(spark, folder)
-    return exports.export_json(_views(spark, folder), t.snapshots,
-                               new_run_folder(spark, "export_json", output))
+    with _cached_records(spark, folder) as records:
+        return exports.export_json(_views(spark, folder, records), t.snapshots,
+                                   new_run_folder(spark, "export_json", output))
 
 
 def export_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

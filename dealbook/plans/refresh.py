@@ -48,17 +48,19 @@ class Landing:
                    read_table(spark, folder, "sync_runs"))
 
 
-def seed_store(store: TableStore, folder: str) -> TableStore:
+def seed_store(store: TableStore, folder: str, with_history: bool = False) -> TableStore:
     """Start a store from a table folder: stored tables are registered, not copied.
 
-    The snapshot history is copied once into the store, because snapshot runs
-    replace dates in place and input folders may be read-only.
+    With ``with_history`` the snapshot history is copied into the store once,
+    because snapshot runs replace dates in place and input folders may be
+    read-only.
     """
-    for table, name in (("records", "crm_records"), ("users", "crm_users"),
-                        ("sync_state", "sync_state")):
-        store.register(table, table_path(folder, name), SEED_VERSION)
-    snaps.seed_history(read_table(store.spark, folder, "pipeline_snapshots"),
-                       history_path(store))
+    store.register({"records": table_path(folder, "crm_records"),
+                    "users": table_path(folder, "crm_users"),
+                    "sync_state": table_path(folder, "sync_state")}, SEED_VERSION)
+    if with_history:
+        snaps.seed_history(read_table(store.spark, folder, "pipeline_snapshots"),
+                           history_path(store))
     return store
 
 
@@ -74,28 +76,35 @@ def merge_runs(store: TableStore, landing: Landing, full: bool = False,
                config: CrmConfig = DEFAULT_CONFIG, version: str | None = None) -> DataFrame:
     """Merge every run of ``landing`` into the store's records.
 
-    Writes a new ``records`` version, then the advanced ``sync_state`` and the
-    per-run ``sync_report``, and returns the report as written.  Passing the
-    same ``version`` again rewrites that version from the same base, so a
-    replayed merge changes nothing.
+    Writes the new ``records`` version, the per-run ``sync_report`` and then
+    the advanced ``sync_state``, and commits the three together once all are
+    written, so readers never see state ahead of its data.  Returns the
+    report.  Passing the same ``version`` again rewrites that version from
+    the same base, so a replayed merge changes nothing.
     """
     current = records(store, before=version)
     state = store.read("sync_state", SYNC_STATE_SCHEMA, before=version)
+    version = version or store.next_version("records")
     rows = pages.ingest_record_pages(landing.landed_pages, with_fetched_at=True)
     landed = pages.land_records(rows)
+    fetched = sync.fetched_counts(landed).persist(StorageLevel.MEMORY_AND_DISK)
     tombstones = pages.ingest_delete_pages(landing.landed_pages)
     history = sync.key_history(current, landed, tombstones, config).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        version = store.write("records", sync.merged_records(history), version,
-                              partition_by="module")
-        report = sync.sync_report(current, history, landed, state, landing.sync_runs, full)
-        store.write("sync_report", report, version)
-        store.write("sync_state", sync.advance_sync_state(state, landing.sync_runs, landed),
-                    version)
+        written = [
+            store.write_uncommitted("records", sync.merged_records(history), version,
+                                    partition_by="module"),
+            store.write_uncommitted("sync_report", sync.sync_report(
+                current, history, fetched, state, landing.sync_runs, full), version),
+            store.write_uncommitted("sync_state", sync.advance_sync_state(
+                state, landing.sync_runs, fetched), version),
+        ]
+        store.commit(written)
     finally:
         history.unpersist()
-    return store.read("sync_report", before=None).select(SYNC_REPORT_COLUMNS)
+        fetched.unpersist()
+    return store.read("sync_report").select(SYNC_REPORT_COLUMNS)
 
 
 def merge_users(store: TableStore, landing: Landing, version: str | None = None) -> DataFrame:
@@ -106,29 +115,40 @@ def merge_users(store: TableStore, landing: Landing, version: str | None = None)
     return store.read("users", USERS_SCHEMA)
 
 
-def build_typed_tables(store: TableStore, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+def build_typed_tables(store: TableStore, config: CrmConfig = DEFAULT_CONFIG,
+                       parallelism: int = 4) -> DataFrame:
     """Write the nine typed tables from the current records and users.
 
-    The records are read once and cached for the eight parses; each table is
-    a new version, committed only after its write completes.  Returns
-    ``(table_name, rows)`` per table, counted by the write itself.
+    The records are read once and cached for the eight parses; the tables are
+    written by concurrent Spark jobs, each a new version committed only after
+    its write completes.  Returns ``(table_name, rows)`` per table, counted by
+    the write itself.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.sql import Observation
 
     spark = store.spark
     current = records(store).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = []
+    version = store.next_version("typed_deals")
     try:
-        builders = dict(entities.TYPED_TABLES)
-        frames = {name: build(current, config) for name, build in builders.items()}
+        frames = {name: build(current, config) for name, build in entities.TYPED_TABLES.items()}
         frames["typed_users"] = entities.users(store.read("users", USERS_SCHEMA))
-        for name, frame in frames.items():
+
+        def write(item):
+            name, frame = item
             seen = Observation(name)
-            store.write(name, frame.observe(seen, F.count(F.lit(1)).alias("rows")))
-            counts.append((name, int(seen.get["rows"])))
+            path = f"{store.root}/{name}/v{version}"
+            frame.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+            return name, path, int(seen.get["rows"])
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            written = list(pool.map(write, frames.items()))
+        store.commit([(name, version, path, None) for name, path, _ in written])
     finally:
         current.unpersist()
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    return spark.createDataFrame([(n, rows) for n, _, rows in written],
+                                 "table_name string, rows bigint")
 
 
 def snapshot_open_deals(store: TableStore, as_of, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -9,6 +9,10 @@ small JSON file appended to ``<root>/_commits``, and any version may point
 at an existing path (for example a table folder given as input), so seeding
 a store copies nothing.
 
+A store assumes one writer at a time (one job run).  The log is read once
+per ``TableStore`` and kept current in memory as the writer commits, so a job
+does not pay a Spark read for every version lookup.
+
 A table format with transactions (Delta Lake, Iceberg) would replace this
 module; the merge and report functions only ever see DataFrames.
 """
@@ -54,50 +58,65 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log_rows: list[dict] | None = None
 
     @property
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
-    def commits(self, table: str) -> list:
-        """Committed versions of a table, oldest first (small: one row per version)."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(self._log)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        rows = (log.where(F.col("table") == table)
-                .dropDuplicates(["version"]).orderBy("version").collect())
-        return rows
-
-    def _commit(self, table: str, version: str, path: str, partition_by: str | None) -> None:
-        record = [(table, version, path, partition_by or "",
-                   datetime.now(timezone.utc).isoformat())]
-        (self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
+    def _load_log(self) -> list[dict]:
+        if self._log_rows is None:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._log).collect()
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                rows = []
+            self._log_rows = [r.asDict() for r in rows]
+        return self._log_rows
+
+    def commits(self, table: str) -> list[dict]:
+        """Committed versions of a table, oldest first (one entry per version)."""
+        latest = {}
+        for row in self._load_log():
+            if row["table"] == table:
+                latest[row["version"]] = row
+        return [latest[v] for v in sorted(latest)]
+
+    def commit(self, records: list[tuple]) -> None:
+        """Record ``(table, version, path, partition_by)`` entries as committed."""
+        stamp = datetime.now(timezone.utc).isoformat()
+        rows = [(t, v, p, part or "", stamp) for t, v, p, part in records]
+        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").json(self._log))
+        log = self._load_log()
+        log.extend(dict(zip(["table", "version", "path", "partition_by", "committed_at"], r))
+                   for r in rows)
 
     def next_version(self, table: str) -> str:
         done = self.commits(table)
         last = int(done[-1]["version"]) if done else 0
         return f"{last + 1:010d}"
 
-    def register(self, table: str, path: str, version: str | None = None) -> str:
-        """Make an existing Parquet path a version of ``table`` without copying it."""
-        version = version or self.next_version(table)
-        self._commit(table, version, path, None)
-        return version
+    def register(self, tables: dict[str, str], version: str) -> None:
+        """Make existing Parquet paths versions of tables, in one commit, copying nothing."""
+        self.commit([(table, version, path, None) for table, path in tables.items()])
 
-    def write(self, table: str, df: DataFrame, version: str | None = None,
-              partition_by: str | None = None) -> str:
-        """Write ``df`` as a new version (or rewrite ``version``) and commit it."""
-        version = version or self.next_version(table)
+    def write_uncommitted(self, table: str, df: DataFrame, version: str,
+                          partition_by: str | None = None) -> tuple:
+        """Write a version's files without committing; returns its commit entry."""
         path = f"{self.root}/{table}/v{version}"
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-        self._commit(table, version, path, partition_by)
+        return (table, version, path, partition_by)
+
+    def write(self, table: str, df: DataFrame, version: str | None = None,
+              partition_by: str | None = None) -> str:
+        """Write ``df`` as a new version (or rewrite ``version``) and commit it."""
+        version = version or self.next_version(table)
+        self.commit([self.write_uncommitted(table, df, version, partition_by)])
         return version
 
     def current(self, table: str, before: str | None = None):
