@@ -73,79 +73,131 @@ MARKETING_EXPENSE_PAYLOAD = payload_schema(["Name"], ["Owner"])
 USERS_PAYLOAD = payload_schema(["full_name", "email", "status"], ["role", "profile"])
 
 
+def parse_once(df: DataFrame, schema: StructType, column: str = "payload") -> DataFrame:
+    """Add the parsed payload as struct ``p``, parsed exactly once per row.
+
+    The parse sits in a one-element ``explode``: a filter on a parsed field
+    cannot be pushed below a generator, so the optimizer does not copy the
+    parse into the filter (which would parse the payload again per field).
+    """
+    return df.select("*", F.explode(F.array(F.from_json(column, schema))).alias("p"))
+
+
 def _parsed(records: DataFrame, modules: list[str], schema: StructType,
             config: CrmConfig) -> DataFrame:
-    return live_records(records, modules, config).select(
-        "*", F.from_json("payload", schema).alias("p"))
+    return parse_once(live_records(records, modules, config), schema)
 
 
 def _p(field: str) -> Column:
     return F.col("p")[field]
 
 
-def deal_columns(config: CrmConfig = DEFAULT_CONFIG, extra: bool = False) -> list[Column]:
-    """The 39 typed deal columns over a frame with the parsed payload ``p``."""
+DEAL_COLUMNS = ["id", "deal_name", "stage", "stage_raw", "stage_order", "is_won", "is_lost",
+                "is_open", "pipeline", "owner_name", "owner_id", "account_name", "account_id",
+                "contact_name", "currency", "amount_original", "exchange_rate", "amount_inr",
+                "probability", "closing_date", "closing_month", "fiscal_year",
+                "fiscal_year_field", "lead_source", "opportunity_type", "trial_status",
+                "trial_end_date", "subscription_start_date", "subscription_end_date",
+                "proposal_sent_date", "expected_closure_date", "sales_cycle_days",
+                "overall_sales_days", "hold_reason", "lost_reason_misused", "next_step",
+                "last_activity_time", "modified_time", "extracted_at"]
+
+# Output column -> payload keys it reads (envelope columns read none).
+DEAL_COLUMN_KEYS = {
+    "deal_name": ["Deal_Name"], "stage": ["Stage"], "stage_raw": ["Stage"],
+    "stage_order": ["Stage"], "is_won": ["Stage"], "is_lost": ["Stage"], "is_open": ["Stage"],
+    "pipeline": ["Pipeline"], "owner_name": ["Owner"], "owner_id": ["Owner"],
+    "account_name": ["Account_Name"], "account_id": ["Account_Name"],
+    "contact_name": ["Contact_Name"], "currency": ["Currency"], "amount_original": ["Amount"],
+    "exchange_rate": ["Exchange_Rate"], "amount_inr": ["Amount", "Exchange_Rate"],
+    "probability": ["Probability"], "closing_date": ["Closing_Date"],
+    "closing_month": ["Closing_Date"], "fiscal_year": ["Closing_Date"],
+    "fiscal_year_field": ["Financial_Year"], "lead_source": ["Lead_Source"],
+    "opportunity_type": ["Opportunity_Type"], "trial_status": ["Trial_Status"],
+    "trial_end_date": ["Trial_End_Date"], "subscription_start_date": ["Subscription_Start_Date"],
+    "subscription_end_date": ["Subscription_End_Date"],
+    "proposal_sent_date": ["Proposal_Sent_Date"],
+    "expected_closure_date": ["Expected_Closure_Date"],
+    "sales_cycle_days": ["Sales_Cycle_Duration"],
+    "overall_sales_days": ["Overall_Sales_Duration"], "hold_reason": ["Hold_Reason"],
+    "lost_reason_misused": ["Lost_Reason"], "next_step": ["Next_Step"],
+    "last_activity_time": ["Last_Activity_Time"], "closing_date_text": ["Closing_Date"],
+}
+
+
+def deal_expressions(config: CrmConfig = DEFAULT_CONFIG) -> dict[str, Column]:
+    """Each typed deal column as an expression over the parsed payload ``p``."""
     stage_raw = _p("Stage")
     is_won, is_lost, is_open = stage_flags(stage_raw, config)
     amount = json_number(_p("Amount"))
     rate = json_number(_p("Exchange_Rate"))
     closing = utc_date(_p("Closing_Date"))
-    cols = [
-        F.col("id"),
-        _p("Deal_Name").alias("deal_name"),
-        clean_stage(stage_raw, config).alias("stage"),
-        stage_raw.alias("stage_raw"),
-        stage_order(stage_raw, config).alias("stage_order"),
-        is_won.alias("is_won"),
-        is_lost.alias("is_lost"),
-        is_open.alias("is_open"),
-        _p("Pipeline").alias("pipeline"),
-        _p("Owner")["name"].alias("owner_name"),
-        _p("Owner")["id"].alias("owner_id"),
-        _p("Account_Name")["name"].alias("account_name"),
-        _p("Account_Name")["id"].alias("account_id"),
-        _p("Contact_Name")["name"].alias("contact_name"),
-        _p("Currency").alias("currency"),
-        amount.alias("amount_original"),
-        rate.alias("exchange_rate"),
-        to_home_currency(amount, rate).alias("amount_inr"),
-        json_number(_p("Probability")).alias("probability"),
-        closing.alias("closing_date"),
-        month_label(closing).alias("closing_month"),
-        fiscal_year(closing, config.fiscal_start_month).alias("fiscal_year"),
-        _p("Financial_Year").alias("fiscal_year_field"),
-        _p("Lead_Source").alias("lead_source"),
-        _p("Opportunity_Type").alias("opportunity_type"),
-        _p("Trial_Status").alias("trial_status"),
-        utc_date(_p("Trial_End_Date")).alias("trial_end_date"),
-        utc_date(_p("Subscription_Start_Date")).alias("subscription_start_date"),
-        utc_date(_p("Subscription_End_Date")).alias("subscription_end_date"),
-        utc_date(_p("Proposal_Sent_Date")).alias("proposal_sent_date"),
-        utc_date(_p("Expected_Closure_Date")).alias("expected_closure_date"),
-        json_whole_number(_p("Sales_Cycle_Duration")).alias("sales_cycle_days"),
-        json_whole_number(_p("Overall_Sales_Duration")).alias("overall_sales_days"),
-        _p("Hold_Reason").alias("hold_reason"),
-        _p("Lost_Reason").alias("lost_reason_misused"),
-        _p("Next_Step").alias("next_step"),
-        utc_timestamp(_p("Last_Activity_Time")).alias("last_activity_time"),
-        F.col("modified_time"),
-        F.col("extracted_at"),
-    ]
-    if extra:
-        cols.append(_p("Closing_Date").alias("closing_date_text"))
-    return cols
+    return {
+        "id": F.col("id"),
+        "deal_name": _p("Deal_Name"),
+        "stage": clean_stage(stage_raw, config),
+        "stage_raw": stage_raw,
+        "stage_order": stage_order(stage_raw, config),
+        "is_won": is_won,
+        "is_lost": is_lost,
+        "is_open": is_open,
+        "pipeline": _p("Pipeline"),
+        "owner_name": _p("Owner")["name"],
+        "owner_id": _p("Owner")["id"],
+        "account_name": _p("Account_Name")["name"],
+        "account_id": _p("Account_Name")["id"],
+        "contact_name": _p("Contact_Name")["name"],
+        "currency": _p("Currency"),
+        "amount_original": amount,
+        "exchange_rate": rate,
+        "amount_inr": to_home_currency(amount, rate),
+        "probability": json_number(_p("Probability")),
+        "closing_date": closing,
+        "closing_month": month_label(closing),
+        "fiscal_year": fiscal_year(closing, config.fiscal_start_month),
+        "fiscal_year_field": _p("Financial_Year"),
+        "lead_source": _p("Lead_Source"),
+        "opportunity_type": _p("Opportunity_Type"),
+        "trial_status": _p("Trial_Status"),
+        "trial_end_date": utc_date(_p("Trial_End_Date")),
+        "subscription_start_date": utc_date(_p("Subscription_Start_Date")),
+        "subscription_end_date": utc_date(_p("Subscription_End_Date")),
+        "proposal_sent_date": utc_date(_p("Proposal_Sent_Date")),
+        "expected_closure_date": utc_date(_p("Expected_Closure_Date")),
+        "sales_cycle_days": json_whole_number(_p("Sales_Cycle_Duration")),
+        "overall_sales_days": json_whole_number(_p("Overall_Sales_Duration")),
+        "hold_reason": _p("Hold_Reason"),
+        "lost_reason_misused": _p("Lost_Reason"),
+        "next_step": _p("Next_Step"),
+        "last_activity_time": utc_timestamp(_p("Last_Activity_Time")),
+        "modified_time": F.col("modified_time"),
+        "extracted_at": F.col("extracted_at"),
+        "closing_date_text": _p("Closing_Date"),
+    }
 
 
 def deals(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG,
-          with_raw_closing_date: bool = False) -> DataFrame:
+          with_raw_closing_date: bool = False, columns=None) -> DataFrame:
     """Typed deals: cleaned stage, funnel order, flags, rupee amount, fiscal year.
 
     ``Created_Time`` is left out on purpose (a migration stamp), and
     ``Lost_Reason`` is exposed as ``lost_reason_misused`` because it holds the
-    billing frequency.
+    billing frequency.  ``columns`` limits the output to those columns and the
+    payload parse to the JSON keys they read; parsing is most of the cost of a
+    report over raw payloads.
     """
-    return _parsed(records, ["Deals"], DEALS_PAYLOAD, config).select(
-        deal_columns(config, extra=with_raw_closing_date))
+    names = list(columns) if columns is not None else list(DEAL_COLUMNS)
+    if with_raw_closing_date and "closing_date_text" not in names:
+        names.append("closing_date_text")
+    exprs = deal_expressions(config)
+    unknown = [c for c in names if c not in exprs]
+    if unknown:
+        raise ValueError(f"unknown deal column(s) {unknown}")
+    keys = {k for c in names for k in DEAL_COLUMN_KEYS.get(c, [])}
+    schema = StructType([f for f in DEALS_PAYLOAD.fields if f.name in keys]
+                        or DEALS_PAYLOAD.fields[:1])
+    return _parsed(records, ["Deals"], schema, config).select(
+        [exprs[n].alias(n) for n in names])
 
 
 def deal_history(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -287,7 +339,7 @@ def marketing_expense(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG) ->
 
 def users(raw_users: DataFrame) -> DataFrame:
     """Typed users from the stored user payloads (lower-case keys), any status."""
-    return raw_users.select("id", F.from_json("payload", USERS_PAYLOAD).alias("p")).select(
+    return parse_once(raw_users.select("id", "payload"), USERS_PAYLOAD).select(
         "id",
         _p("full_name").alias("full_name"),
         _p("email").alias("email"),

@@ -28,8 +28,16 @@ def _tables(spark: SparkSession, folder: str) -> CrmTables:
     return CrmTables(prepare(spark), folder)
 
 
-def _deals(spark, folder) -> DataFrame:
-    return entities.deals(_tables(spark, folder).records)
+# Deal columns each report reads; the payload parse is limited to their keys.
+BOOKED = ["is_won", "closing_date", "closing_month", "fiscal_year", "pipeline", "amount_inr"]
+OPEN_FUNNEL = ["is_open", "pipeline", "stage", "stage_order", "amount_inr", "probability"]
+TRACKS = ["pipeline", "is_won", "is_open", "amount_inr"]
+REPS = ["owner_name", "fiscal_year", "is_won", "is_open", "amount_inr"]
+ACCOUNTS = ["account_id", "is_won", "is_open", "amount_inr"]
+
+
+def _deals(spark, folder, columns=None) -> DataFrame:
+    return entities.deals(_tables(spark, folder).records, columns=columns)
 
 
 # Typed entity tables
@@ -98,57 +106,57 @@ def field_profile(spark: SparkSession, folder: str, module: str = "Deals",
 # Reports
 
 def bookings_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.bookings_monthly(_deals(spark, folder))
+    return reports.bookings_monthly(_deals(spark, folder, BOOKED))
 
 
 def bookings_fiscal(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.bookings_fiscal(_deals(spark, folder))
+    return reports.bookings_fiscal(_deals(spark, folder, BOOKED))
 
 
 def bookings_monthly_total(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.bookings_monthly_total(_deals(spark, folder))
+    return reports.bookings_monthly_total(_deals(spark, folder, BOOKED))
 
 
 def bookings_monthly_one_track(spark: SparkSession, folder: str,
                                track: str = "Advisory") -> DataFrame:
-    return reports.bookings_monthly_for_pipeline(_deals(spark, folder), track)
+    return reports.bookings_monthly_for_pipeline(_deals(spark, folder, BOOKED), track)
 
 
 def bookings_fiscal_crores(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.bookings_fiscal_crores(_deals(spark, folder))
+    return reports.bookings_fiscal_crores(_deals(spark, folder, BOOKED))
 
 
 def seasonality(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.seasonality(_deals(spark, folder))
+    return reports.seasonality(_deals(spark, folder, BOOKED))
 
 
 def open_deals_by_stage(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.open_pipeline(_deals(spark, folder))
+    return reports.open_pipeline(_deals(spark, folder, OPEN_FUNNEL))
 
 
 def funnel_crores_one_track(spark: SparkSession, folder: str,
                             track: str = "Platform") -> DataFrame:
-    return reports.pipeline_funnel(_deals(spark, folder), track)
+    return reports.pipeline_funnel(_deals(spark, folder, OPEN_FUNNEL), track)
 
 
 def track_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.pipeline_totals(_deals(spark, folder))
+    return reports.pipeline_totals(_deals(spark, folder, TRACKS))
 
 
 def rep_performance(spark: SparkSession, folder: str, fiscal_year: str | None = None) -> DataFrame:
-    return reports.rep_performance(_deals(spark, folder), fiscal_year)
+    return reports.rep_performance(_deals(spark, folder, REPS), fiscal_year)
 
 
 def rep_performance_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rep_performance_by_year(_deals(spark, folder))
+    return reports.rep_performance_by_year(_deals(spark, folder, REPS))
 
 
 def rep_leaderboard(spark: SparkSession, folder: str, fiscal_year: str = "FY2025-26") -> DataFrame:
-    return reports.rep_leaderboard(_deals(spark, folder), fiscal_year)
+    return reports.rep_leaderboard(_deals(spark, folder, REPS), fiscal_year)
 
 
 def undated_deals_by_stage(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.undated_deals_by_stage(_deals(spark, folder))
+    return reports.undated_deals_by_stage(_deals(spark, folder, ["closing_date", "stage"]))
 
 
 def open_value_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,42 +179,45 @@ def sync_status(spark: SparkSession, folder: str) -> DataFrame:
 # Analyses
 
 def won_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.won_reconciliation(_deals(spark, folder))
+    return analyses.won_reconciliation(_deals(spark, folder, BOOKED))
 
 
 def currency_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.currency_reconciliation(_deals(spark, folder))
+    return analyses.currency_reconciliation(
+        _deals(spark, folder, ["currency", "amount_original", "amount_inr"]))
 
 
 def fiscal_tag_mismatch(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.fiscal_tag_mismatch(_deals(spark, folder))
+    return analyses.fiscal_tag_mismatch(_deals(spark, folder, ["fiscal_year_field", "fiscal_year"]))
 
 
 def seasonality_share(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.seasonality_share(_deals(spark, folder))
+    return analyses.seasonality_share(_deals(spark, folder, BOOKED))
 
 
 def fiscal_pacing(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.fiscal_pacing(_deals(spark, folder))
+    return analyses.fiscal_pacing(_deals(spark, folder, BOOKED))
 
 
 def deal_size_distribution(spark: SparkSession, folder: str,
                            edges=analyses.DEFAULT_SIZE_EDGES) -> DataFrame:
-    return analyses.deal_size_distribution(_deals(spark, folder), edges)
+    return analyses.deal_size_distribution(_deals(spark, folder, BOOKED), edges)
 
 
 def deal_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.deal_size_quantiles(_deals(spark, folder))
+    return analyses.deal_size_quantiles(_deals(spark, folder, BOOKED))
 
 
 def account_industry_mix(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return analyses.account_industry_mix(entities.deals(t.records), entities.accounts(t.records))
+    return analyses.account_industry_mix(entities.deals(t.records, columns=ACCOUNTS),
+                                         entities.accounts(t.records))
 
 
 def account_bookings(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return analyses.account_bookings(entities.deals(t.records), entities.accounts(t.records))
+    return analyses.account_bookings(entities.deals(t.records, columns=ACCOUNTS),
+                                     entities.accounts(t.records))
 
 
 def stage_velocity(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +243,8 @@ def activity_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_owners(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return analyses.resolve_owners(entities.deals(t.records), entities.users(t.users))
+    return analyses.resolve_owners(entities.deals(t.records, columns=["id", "owner_id", "owner_name"]),
+                                   entities.users(t.users))
 
 
 def snapshot_day_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,7 +254,10 @@ def snapshot_day_changes(spark: SparkSession, folder: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return analyses.data_quality_report(
-        t.records, entities.deals(t.records, with_raw_closing_date=True),
+        t.records,
+        entities.deals(t.records, columns=["stage", "stage_order", "closing_date",
+                                           "closing_date_text", "amount_original", "amount_inr",
+                                           "fiscal_year_field", "fiscal_year"]),
         entities.leads(t.records))
 
 
