@@ -1,9 +1,8 @@
 """Daily freeze of the open pipeline.
 
 The snapshot history cannot be rebuilt from the source, so a run only ever
-replaces its own date: the open deals are written straight into that date's
-partition directory, which clears the date even when no deal is open and
-leaves every other date untouched.
+replaces its own date; :mod:`dealbook.plans.refresh` stores each date's
+freeze as a new version of that date, leaving every other date untouched.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealbook.sources.tables import SNAPSHOT_SCHEMA, conform
 
 
 def parse_as_of(as_of) -> dt.date:
@@ -37,21 +35,3 @@ def open_deal_rows(deals: DataFrame, as_of) -> DataFrame:
             .select(F.lit(day).alias("snapshot_date"), F.col("id").alias("deal_id"),
                     "deal_name", "stage", "pipeline", "amount_inr", "probability",
                     "closing_date", "owner_name"))
-
-
-def write_snapshot(deals: DataFrame, history_path: str, as_of) -> None:
-    """Replace the ``as_of`` date of a snapshot history partitioned by date."""
-    day = parse_as_of(as_of)
-    rows = open_deal_rows(deals, day).drop("snapshot_date")
-    rows.write.mode("overwrite").parquet(f"{history_path.rstrip('/')}/snapshot_date={day.isoformat()}")
-
-
-def read_history(spark, history_path: str) -> DataFrame:
-    """The snapshot history written by :func:`write_snapshot`."""
-    df = spark.read.schema(SNAPSHOT_SCHEMA).parquet(history_path)
-    return conform(df, SNAPSHOT_SCHEMA)
-
-
-def seed_history(snapshots: DataFrame, history_path: str) -> None:
-    """Copy an existing snapshot table into a history folder partitioned by date."""
-    snapshots.write.mode("overwrite").partitionBy("snapshot_date").parquet(history_path)

@@ -1,6 +1,7 @@
 """Exports of the views and dashboard aggregates as CSV and JSON.
 
-Each output is a directory of part files written by the executors.  Row
+Each output is a new directory of part files written by the executors; an
+existing directory is an error, never overwritten.  Row
 counts come from the write itself through an ``Observation``, so nothing is
 computed twice.  CSV keeps text exactly: RFC 4180 quoting with doubled
 quotes, no whitespace trimming, UTF-8; read it back with ``multiLine``.
@@ -55,7 +56,7 @@ def export_csv(views: Mapping[str, DataFrame], out: str,
     names = check_view_names(views, names if names is not None else list(views))
     spark = next(iter(views.values())).sparkSession
     written = _write_all({n: views[n] for n in names},
-                         lambda name, d: d.write.mode("overwrite").options(**CSV_OPTIONS)
+                         lambda name, d: d.write.mode("errorifexists").options(**CSV_OPTIONS)
                          .csv(f"{out.rstrip('/')}/{name}"), parallelism)
     return spark.createDataFrame(written, "view string, rows bigint")
 
@@ -91,7 +92,7 @@ def export_json(views: Mapping[str, DataFrame], snapshots: DataFrame, out: str,
     """
     spark = snapshots.sparkSession
     written = _write_all(dashboard_documents(views, snapshots),
-                         lambda name, d: d.write.mode("overwrite")
+                         lambda name, d: d.write.mode("errorifexists")
                          .option("ignoreNullFields", "false").json(f"{out.rstrip('/')}/{name}"),
                          parallelism)
     export_manifest(views, out, config)
@@ -118,6 +119,6 @@ def export_manifest(views: Mapping[str, DataFrame], out: str,
                     config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the manifest as one JSON document and return it read back."""
     target = f"{out.rstrip('/')}/manifest"
-    manifest(views, config).coalesce(1).write.mode("overwrite").json(target)
+    manifest(views, config).coalesce(1).write.mode("errorifexists").json(target)
     spark = next(iter(views.values())).sparkSession
     return spark.read.schema(MANIFEST_SCHEMA).json(target)

@@ -22,7 +22,8 @@ from dealbook.operators import entities, snapshots as snaps, sync
 from dealbook.plans.store import TableStore
 from dealbook.sources import pages
 from dealbook.sources.tables import (
-    RECORDS_SCHEMA, SYNC_STATE_SCHEMA, USERS_SCHEMA, read_table, table_path,
+    RECORDS_SCHEMA, SNAPSHOT_SCHEMA, SYNC_STATE_SCHEMA, USERS_SCHEMA, conform, read_table,
+    table_path,
 )
 
 SEED_VERSION = "0000000000"
@@ -48,24 +49,34 @@ class Landing:
                    read_table(spark, folder, "sync_runs"))
 
 
-def seed_store(store: TableStore, folder: str, with_history: bool = False) -> TableStore:
-    """Start a store from a table folder: stored tables are registered, not copied.
+HISTORY = "pipeline_snapshots"
 
-    With ``with_history`` the snapshot history is copied into the store once,
-    because snapshot runs replace dates in place and input folders may be
-    read-only.
-    """
+
+def seed_store(store: TableStore, folder: str) -> TableStore:
+    """Start a store from a table folder: stored tables are registered, not copied."""
     store.register({"records": table_path(folder, "crm_records"),
                     "users": table_path(folder, "crm_users"),
-                    "sync_state": table_path(folder, "sync_state")}, SEED_VERSION)
-    if with_history:
-        snaps.seed_history(read_table(store.spark, folder, "pipeline_snapshots"),
-                           history_path(store))
+                    "sync_state": table_path(folder, "sync_state"),
+                    HISTORY: table_path(folder, "pipeline_snapshots")}, SEED_VERSION)
     return store
 
 
-def history_path(store: TableStore) -> str:
-    return f"{store.root}/pipeline_snapshots"
+def snapshot_history(store: TableStore) -> DataFrame:
+    """The snapshot history: the seeded table, with each re-frozen date replaced.
+
+    A snapshot run stores its date as table ``pipeline_snapshots/<date>``; the
+    newest version of each such date replaces that date of the seed.  The
+    list of dates is one entry per calendar day.
+    """
+    base = store.read(HISTORY, SNAPSHOT_SCHEMA)
+    days = store.tables(prefix=f"{HISTORY}/")
+    if not days:
+        return base
+    replaced = [snaps.parse_as_of(d.split("/", 1)[1]) for d in days]
+    frozen = store.spark.read.schema(SNAPSHOT_SCHEMA).parquet(
+        *[store.current(d)["path"] for d in days])
+    return (base.where(~F.col("snapshot_date").isin(replaced))
+            .unionByName(conform(frozen, SNAPSHOT_SCHEMA)))
 
 
 def records(store: TableStore, before: str | None = None) -> DataFrame:
@@ -138,9 +149,9 @@ def build_typed_tables(store: TableStore, config: CrmConfig = DEFAULT_CONFIG,
         def write(item):
             name, frame = item
             seen = Observation(name)
-            path = f"{store.root}/{name}/v{version}"
-            frame.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-            return name, path, int(seen.get["rows"])
+            entry = store.write_uncommitted(
+                name, frame.observe(seen, F.count(F.lit(1)).alias("rows")), version)
+            return name, entry[2], int(seen.get["rows"])
 
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             written = list(pool.map(write, frames.items()))
@@ -152,10 +163,15 @@ def build_typed_tables(store: TableStore, config: CrmConfig = DEFAULT_CONFIG,
 
 
 def snapshot_open_deals(store: TableStore, as_of, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Freeze the open deals of the current records under ``as_of``; returns the history."""
+    """Freeze the open deals of the current records under ``as_of``; returns the history.
+
+    Only the ``as_of`` date changes: its rows are replaced by this freeze,
+    which may be empty.  Running it twice gives the same history.
+    """
     day = snaps.parse_as_of(as_of)
-    snaps.write_snapshot(entities.deals(records(store), config), history_path(store), day)
-    return snaps.read_history(store.spark, history_path(store))
+    rows = snaps.open_deal_rows(entities.deals(records(store), config), day)
+    store.write(f"{HISTORY}/{day.isoformat()}", conform(rows, SNAPSHOT_SCHEMA))
+    return snapshot_history(store)
 
 
 def daily_refresh(store: TableStore, landing: Landing, run_id: int, as_of,

@@ -2,7 +2,10 @@
 
 Parquet has no atomic replace: overwriting a path that a query still reads
 fails and loses the data.  A table here is a sequence of immutable version
-directories plus a commit log.  A version becomes current only when its
+directories plus a commit log.  Every write goes to a directory of its own
+that did not exist before (a rewrite of the same version, such as a replayed
+stream batch, gets a fresh directory and the later commit wins), so nothing
+is ever deleted or overwritten.  A version becomes current only when its
 commit record is written, after the data write has finished, so readers see
 either the old version or the complete new one.  Each commit record is one
 small JSON file appended to ``<root>/_commits``, and any version may point
@@ -76,13 +79,17 @@ class TableStore:
         return self._log_rows
 
     def commits(self, table: str) -> list[dict]:
-        """Committed versions of a table, oldest first (one entry per version)."""
+        """Committed versions of a table, oldest first; a rewritten version's last commit."""
         latest = {}
-        for row in self._load_log():
+        for row in sorted(self._load_log(), key=lambda r: r["committed_at"]):
             if row["table"] == table:
                 latest[row["version"]] = row
         return [latest[v] for v in sorted(latest)]
 
+    def tables(self, prefix: str = "") -> list[str]:
+        """Names of the tables with at least one commit, optionally by prefix."""
+        return sorted({r["table"] for r in self._load_log() if r["table"].startswith(prefix)})
+
     def commit(self, records: list[tuple]) -> None:
         """Record ``(table, version, path, partition_by)`` entries as committed."""
         stamp = datetime.now(timezone.utc).isoformat()
@@ -105,8 +112,8 @@ class TableStore:
     def write_uncommitted(self, table: str, df: DataFrame, version: str,
                           partition_by: str | None = None) -> tuple:
         """Write a version's files without committing; returns its commit entry."""
-        path = f"{self.root}/{table}/v{version}"
-        writer = df.write.mode("overwrite")
+        path = f"{self.root}/{table}/v{version}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)

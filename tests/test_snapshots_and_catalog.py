@@ -7,7 +7,8 @@ import os
 import pytest
 
 from dealbook.operators import entities, snapshots
-from dealbook.plans import catalog, exports, jobs
+from dealbook.plans import catalog, exports, jobs, refresh
+from dealbook.plans.store import TableStore
 from dealbook.sources.tables import CrmTables
 from tests.helpers import deal, records_frame, snapshots_frame
 from tests.oracle import data_dir
@@ -28,15 +29,18 @@ def test_snapshot_replaces_only_its_date(spark, folder, scratch):
 
 
 def test_snapshot_rerun_with_no_open_deals_empties_the_date(spark, scratch):
-    path = os.path.join(scratch, "history-empty")
-    snapshots.seed_history(snapshots_frame(spark, [
+    store = TableStore(spark, os.path.join(scratch, "store-empty"))
+    store.write(refresh.HISTORY, snapshots_frame(spark, [
         (dt.date(2027, 1, 4), "d1", "n", "Trial", "P", 1.0, 50.0, None, "A"),
-        (dt.date(2027, 1, 5), "d1", "n", "Trial", "P", 1.0, 50.0, None, "A")]), path)
-    won = entities.deals(records_frame(spark, [deal("d1", Stage="Closed Won")]))
-    snapshots.write_snapshot(won, path, "2027-01-05")
-    snapshots.write_snapshot(won, path, "2027-01-05")
-    got = snapshots.read_history(spark, path).collect()
+        (dt.date(2027, 1, 5), "d1", "n", "Trial", "P", 1.0, 50.0, None, "A")]))
+    store.write("records", records_frame(spark, [deal("d1", Stage="Closed Won")]))
+    refresh.snapshot_open_deals(store, "2027-01-05")
+    got = refresh.snapshot_open_deals(store, "2027-01-05").collect()
     assert [r.snapshot_date for r in got] == [dt.date(2027, 1, 4)]
+    store.write("records", records_frame(spark, [deal("d2", Stage="Trial")]))
+    again = refresh.snapshot_open_deals(store, "2027-01-05")
+    assert sorted((r.snapshot_date, r.deal_id) for r in again.collect()) == [
+        (dt.date(2027, 1, 4), "d1"), (dt.date(2027, 1, 5), "d2")]
 
 
 def test_snapshot_rejects_a_bad_date():
@@ -62,6 +66,15 @@ def test_csv_export_round_trips_awkward_text(spark, scratch):
     assert back.deal_name == name and back.stage == "Trial"
 
 
+def test_exports_never_overwrite(spark, scratch):
+    recs = records_frame(spark, [deal("1", Stage="Trial")])
+    out = os.path.join(scratch, "csv-twice")
+    exports.export_csv({"v_deals": entities.deals(recs)}, out)
+    with pytest.raises(Exception):
+        exports.export_csv({"v_deals": entities.deals(recs)}, out)
+    assert exports.read_csv_export(spark, out, "v_deals", entities.deals(recs).schema).count() == 1
+
+
 def test_csv_export_validates_names_before_writing(spark, folder, scratch):
     out = os.path.join(scratch, "csv-bad")
     with pytest.raises(ValueError, match="unknown view"):
