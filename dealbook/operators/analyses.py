@@ -10,13 +10,19 @@ sort-merge join otherwise.
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from dealbook.functions import as_money, exact, exact_sum, money_sum, rounded
+from dealbook.functions import (
+    as_money, exact_sum, json_number, money_sum, month_label, utc_date, weighted_value,
+)
+from dealbook.operators.entities import parse_once
 from dealbook.operators.reports import booked, bookings_monthly_total_exact, seasonality
+from dealbook.operators.snapshots import parse_as_of
 
 
 def won_reconciliation(deals: DataFrame) -> DataFrame:
@@ -337,3 +343,69 @@ def data_quality_report(records: DataFrame, deals_raw: DataFrame, leads: DataFra
                   "failing", "total"))
     return (d.unionByName(ld).unionByName(rc)
             .select("check", "module", F.col("failing").cast("long"), F.col("total").cast("long")))
+
+
+def campaign_performance(campaigns: DataFrame) -> DataFrame:
+    """Per campaign type and status: campaigns, planned and actual cost, overrun.
+
+    Money stays in each campaign's own currency.  ``over_budget`` counts
+    campaigns whose actual cost exceeds the budget; ``overrun`` is the exact
+    actual minus budgeted total over campaigns that have both.
+    """
+    both = F.col("actual_cost").isNotNull() & F.col("budgeted_cost").isNotNull()
+    return (campaigns.groupBy("campaign_type", "status")
+            .agg(F.count(F.lit(1)).alias("campaigns"),
+                 money_sum("expected_revenue").alias("expected_revenue"),
+                 money_sum("budgeted_cost").alias("budgeted_cost"),
+                 money_sum("actual_cost").alias("actual_cost"),
+                 as_money(exact_sum(F.when(both, F.col("actual_cost")))
+                          - exact_sum(F.when(both, F.col("budgeted_cost")))).alias("overrun"),
+                 F.count_if(both & (F.col("actual_cost") > F.col("budgeted_cost")))
+                 .alias("over_budget"))
+            .orderBy("campaign_type", "status"))
+
+
+EXPENSE_FIELDS = StructType([StructField("Channel", StringType()),
+                             StructField("Expense_Amount", StringType()),
+                             StructField("Expense_Date", StringType())])
+
+
+def expense_by_channel(expenses: DataFrame) -> DataFrame:
+    """Marketing expense per channel and month, from the payload fields with no column.
+
+    ``Channel`` is text, ``Expense_Amount`` a number and ``Expense_Date`` a
+    date under the typed tables' parsing rules; the month is ``yyyy-MM`` of
+    the date (NULL a group).
+    """
+    parsed = parse_once(expenses, EXPENSE_FIELDS, column="raw_payload")
+    rows = parsed.select(F.col("p.Channel").alias("channel"),
+                         month_label(utc_date(F.col("p.Expense_Date"))).alias("month"),
+                         json_number(F.col("p.Expense_Amount")).alias("amount"))
+    return (rows.groupBy("channel", "month")
+            .agg(F.count(F.lit(1)).alias("expenses"), money_sum("amount").alias("amount"))
+            .orderBy("channel", "month"))
+
+
+def stage_mix_history(snapshots: DataFrame) -> DataFrame:
+    """The funnel's shape over time: per snapshot date and stage, deals and values."""
+    return (snapshots.groupBy("snapshot_date", "stage")
+            .agg(F.count(F.lit(1)).alias("open_deals"),
+                 money_sum("amount_inr").alias("value_inr"),
+                 money_sum(weighted_value("amount_inr", "probability")).alias("weighted_inr"))
+            .orderBy("snapshot_date", "stage"))
+
+
+def stale_open_deals(deals: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Open deals per owner and stage with no activity in the ``days`` before ``as_of``.
+
+    A deal is stale when its last activity is before ``as_of - days`` or it
+    has none; ``no_activity`` counts the latter.  NULL owners are a group.
+    """
+    cutoff = dt.datetime.combine(parse_as_of(as_of) - dt.timedelta(days=days), dt.time())
+    last = F.col("last_activity_time")
+    stale = deals.where(F.col("is_open") & (last.isNull() | (last < F.lit(cutoff).cast("timestamp_ntz"))))
+    return (stale.groupBy("owner_name", "stage")
+            .agg(F.count(F.lit(1)).alias("stale_deals"),
+                 F.count_if(last.isNull()).alias("no_activity"),
+                 money_sum("amount_inr").alias("value_inr"))
+            .orderBy("owner_name", "stage"))

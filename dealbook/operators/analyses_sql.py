@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from dealbook.operators.entities_sql import (
-    TYPED_ACCOUNTS_SQL, TYPED_ACTIVITIES_SQL, TYPED_DEAL_HISTORY_SQL, TYPED_LEADS_SQL,
-    TYPED_USERS_SQL, text, with_deals,
+    TYPED_ACCOUNTS_SQL, TYPED_ACTIVITIES_SQL, TYPED_CAMPAIGNS_SQL, TYPED_DEAL_HISTORY_SQL,
+    TYPED_LEADS_SQL, TYPED_MARKETING_EXPENSE_SQL, TYPED_USERS_SQL, number, text, utc_day,
+    with_deals,
 )
-from dealbook.operators.reports_sql import BOOKED, as_double, cents, money, scaled
+from dealbook.operators.reports_sql import BOOKED, WEIGHTED, as_double, cents, money, scaled
 
 WON_RECONCILIATION_SQL = with_deals(f"""
 SELECT 'all_won' AS measure, count(*) AS deals, {money('amount_inr')} AS value_inr
@@ -191,3 +192,42 @@ UNION ALL SELECT 'junk_lead', 'Leads',
 UNION ALL SELECT 'no_change_time', 'all',
   count(*) FILTER (WHERE modified_time IS NULL), count(*) FROM crm_records WHERE NOT is_deleted
 """)
+
+
+CAMPAIGN_PERFORMANCE_SQL = f"""
+SELECT campaign_type, status, count(*) AS campaigns,
+  {money('expected_revenue')} AS expected_revenue,
+  {money('budgeted_cost')} AS budgeted_cost,
+  {money('actual_cost')} AS actual_cost,
+  {as_double(cents(
+    f"(sum({scaled('CASE WHEN actual_cost IS NOT NULL AND budgeted_cost IS NOT NULL THEN actual_cost END')}) - "
+    f"sum({scaled('CASE WHEN actual_cost IS NOT NULL AND budgeted_cost IS NOT NULL THEN budgeted_cost END')}))"))}
+    AS overrun,
+  count(*) FILTER (WHERE actual_cost > budgeted_cost) AS over_budget
+FROM ({TYPED_CAMPAIGNS_SQL}) GROUP BY campaign_type, status
+"""
+
+EXPENSE_BY_CHANNEL_SQL = f"""
+SELECT channel, month, count(*) AS expenses, {money('amount')} AS amount
+FROM (SELECT {text('Channel', 'raw_payload')} AS channel,
+        strftime({utc_day(text('Expense_Date', 'raw_payload'))}, '%Y-%m') AS month,
+        {number(text('Expense_Amount', 'raw_payload'))} AS amount
+      FROM ({TYPED_MARKETING_EXPENSE_SQL}))
+GROUP BY channel, month
+"""
+
+STAGE_MIX_HISTORY_SQL = f"""
+SELECT snapshot_date, stage, count(*) AS open_deals, {money('amount_inr')} AS value_inr,
+  {money(WEIGHTED)} AS weighted_inr
+FROM pipeline_snapshots GROUP BY snapshot_date, stage
+"""
+
+STALE_OPEN_DEALS_SQL = with_deals(f"""
+SELECT owner_name, stage, count(*) AS stale_deals,
+  count(*) FILTER (WHERE last_activity_time IS NULL) AS no_activity,
+  {money('amount_inr')} AS value_inr
+FROM deals
+WHERE is_open AND (last_activity_time IS NULL
+                   OR last_activity_time < TIMESTAMP '2027-01-05 00:00:00' - INTERVAL 30 DAY)
+GROUP BY owner_name, stage
+""")

@@ -247,6 +247,26 @@ def resolve_owners(spark: SparkSession, folder: str) -> DataFrame:
                                    entities.users(t.users))
 
 
+def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.campaign_performance(entities.campaigns(_tables(spark, folder).records))
+
+
+def expense_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.expense_by_channel(
+        entities.marketing_expense(_tables(spark, folder).records))
+
+
+def stage_mix_history(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.stage_mix_history(_tables(spark, folder).snapshots)
+
+
+def stale_open_deals(spark: SparkSession, folder: str, as_of: str = "2027-01-05",
+                     days: int = 30) -> DataFrame:
+    deals = _deals(spark, folder, ["is_open", "owner_name", "stage", "last_activity_time",
+                                   "amount_inr"])
+    return analyses.stale_open_deals(deals, as_of, days)
+
+
 def snapshot_day_changes(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.snapshot_day_changes(_tables(spark, folder).snapshots)
 

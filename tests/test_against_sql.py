@@ -23,7 +23,8 @@ CHECKED = [
     "lead_conversion_by_month", "activity_coverage", "resolve_owners",
     "snapshot_day_changes", "data_quality_report", "live_records", "module_census",
     "field_catalog", "field_profile", "ingest_record_pages", "ingest_delete_pages",
-    "ingest_user_pages", "land_records_envelope",
+    "ingest_user_pages", "land_records_envelope", "campaign_performance",
+    "expense_by_channel", "stage_mix_history", "stale_open_deals",
 ]
 
 ORDERED = {"bookings_fiscal", "bookings_monthly_total", "bookings_monthly_one_track",
