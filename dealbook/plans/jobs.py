@@ -10,12 +10,17 @@ Keyword arguments carry the report parameters with their usual defaults.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from dealbook.config import DEFAULT_CONFIG
-from dealbook.operators import analyses, entities, reports
+from dealbook.operators import analyses, entities, reports, sync
+from dealbook.operators.snapshots import parse_as_of
+from dealbook.plans import catalog, exports, refresh
+from dealbook.plans.store import TableStore, new_run_folder
 from dealbook.sources import pages, records as record_scans
-from dealbook.sources.tables import CrmTables
+from dealbook.sources.tables import SYNC_STATE_SCHEMA, CrmTables
+from dealbook.streaming import sync_stream
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -168,7 +173,6 @@ def snapshot_depth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_summary(spark: SparkSession, folder: str, as_of: str = "2027-01-04") -> DataFrame:
-    from dealbook.operators.snapshots import parse_as_of
     return reports.snapshot_summary(_tables(spark, folder).snapshots, parse_as_of(as_of))
 
 
@@ -303,27 +307,23 @@ def land_records_envelope(spark: SparkSession, folder: str) -> DataFrame:
 # Merge steps
 
 def select_delta(spark: SparkSession, folder: str, full: bool = False) -> DataFrame:
-    from dealbook.operators import sync
     t = _tables(spark, folder)
     landed = pages.land_records(pages.ingest_record_pages(t.landed_pages, with_fetched_at=True))
     return sync.select_delta(landed, t.sync_state, full)
 
 
 def upsert_records(spark: SparkSession, folder: str) -> DataFrame:
-    from dealbook.operators import sync
     t = _tables(spark, folder)
     landed = pages.land_records(pages.ingest_record_pages(t.landed_pages, with_fetched_at=True))
     return sync.upsert_records(t.records, landed)
 
 
 def apply_deletes(spark: SparkSession, folder: str) -> DataFrame:
-    from dealbook.operators import sync
     t = _tables(spark, folder)
     return sync.apply_deletes(t.records, pages.ingest_delete_pages(t.landed_pages))
 
 
 def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
-    from dealbook.operators import sync
     t = _tables(spark, folder)
     return sync.upsert_users(t.users, pages.ingest_user_pages(t.user_pages, with_fetched_at=True))
 
@@ -331,14 +331,11 @@ def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
 # Jobs that write
 
 def _store(spark: SparkSession, folder: str, job: str, output: str | None):
-    from dealbook.plans import refresh
-    from dealbook.plans.store import TableStore, new_run_folder
     store = TableStore(prepare(spark), new_run_folder(spark, job, output))
     return refresh.seed_store(store, folder)
 
 
 def _merged(spark, folder, job, output, full=False):
-    from dealbook.plans import refresh
     store = _store(spark, folder, job, output)
     report = refresh.merge_runs(store, refresh.Landing.from_folder(spark, folder), full=full)
     return store, report
@@ -346,7 +343,6 @@ def _merged(spark, folder, job, output, full=False):
 
 def delta_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge every landed run into the stored records; returns the new records version."""
-    from dealbook.plans import refresh
     store, _ = _merged(spark, folder, "delta_merge", output)
     return refresh.records(store)
 
@@ -363,7 +359,6 @@ def full_resync(spark: SparkSession, folder: str, output: str | None = None) ->
 
 def advance_sync_state(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge every landed run (data first), then return the advanced sync state."""
-    from dealbook.sources.tables import SYNC_STATE_SCHEMA
     store, _ = _merged(spark, folder, "advance_sync_state", output)
     return store.read("sync_state", SYNC_STATE_SCHEMA).orderBy("module")
 
@@ -371,7 +366,6 @@ def advance_sync_state(spark: SparkSession, folder: str, output: str | None = No
 def daily_refresh(spark: SparkSession, folder: str, run_id: int = 1, as_of: str = "2027-01-05",
                   output: str | None = None) -> DataFrame:
     """The daily job for one landed run; returns that run's sync report."""
-    from dealbook.plans import refresh
     store = _store(spark, folder, "daily_refresh", output)
     return refresh.daily_refresh(store, refresh.Landing.from_folder(spark, folder), run_id, as_of)
 
@@ -379,38 +373,35 @@ def daily_refresh(spark: SparkSession, folder: str, run_id: int = 1, as_of: str
 def snapshot_open_deals(spark: SparkSession, folder: str, as_of: str = "2027-01-05",
                         output: str | None = None) -> DataFrame:
     """Freeze the open deals under ``as_of``; returns the whole snapshot history."""
-    from dealbook.plans import refresh
     store = _store(spark, folder, "snapshot_open_deals", output)
     return refresh.snapshot_open_deals(store, as_of)
 
 
 def build_typed_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the nine typed tables once; returns the rows written per table."""
-    from dealbook.plans import refresh
     return refresh.build_typed_tables(_store(spark, folder, "build_typed_tables", output))
 
 
 def stream_sync(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the landed pages read as a stream; returns the merged records."""
-    from dealbook.streaming.sync_stream import stream_sync as run
     store = _store(spark, folder, "stream_sync", output)
-    return run(spark, folder, store, f"{store.root}/_checkpoint",
-               _tables(spark, folder).sync_runs, file_glob="landed_pages.parquet")
+    return sync_stream.stream_sync(spark, folder, store, f"{store.root}/_checkpoint",
+                                  _tables(spark, folder).sync_runs,
+                                  file_glob="landed_pages.parquet")
 
 
 def stream_bookings_fiscal(spark: SparkSession, folder: str,
                            output: str | None = None) -> DataFrame:
     """Fiscal-year bookings kept current while landed pages stream in."""
-    from dealbook.streaming.sync_stream import stream_bookings_fiscal as run
     store = _store(spark, folder, "stream_bookings_fiscal", output)
-    return run(spark, folder, store, f"{store.root}/_checkpoint",
-               _tables(spark, folder).sync_runs, file_glob="landed_pages.parquet")
+    return sync_stream.stream_bookings_fiscal(spark, folder, store, f"{store.root}/_checkpoint",
+                                              _tables(spark, folder).sync_runs,
+                                              file_glob="landed_pages.parquet")
 
 
 # View catalog and query surface
 
 def _views(spark, folder, records=None):
-    from dealbook.plans import catalog
     t = _tables(spark, folder)
     return catalog.build_views(records if records is not None else t.records, t.users,
                                t.snapshots)
@@ -420,7 +411,6 @@ class _cached_records:
     """The folder's records cached for the duration of a multi-output job."""
 
     def __init__(self, spark, folder):
-        from pyspark import StorageLevel
         self.df = _tables(spark, folder).records.persist(StorageLevel.MEMORY_AND_DISK)
 
     def __enter__(self):
@@ -437,18 +427,15 @@ def _stored(spark, folder):
 
 
 def register_views(spark: SparkSession, folder: str) -> DataFrame:
-    from dealbook.plans import catalog
     return catalog.register_views(spark, _views(spark, folder), _stored(spark, folder))
 
 
 def view_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    from dealbook.plans import catalog
     return catalog.view_row_counts(_views(spark, folder))
 
 
 def view_rows_capped(spark: SparkSession, folder: str, view: str = "v_deals",
                      limit: int = 50_000) -> DataFrame:
-    from dealbook.plans import catalog
     return catalog.view_rows(_views(spark, folder), view, limit)
 
 
@@ -460,12 +447,10 @@ DEFAULT_ADHOC_SQL = (
 
 def adhoc_sql(spark: SparkSession, folder: str, sql: str = DEFAULT_ADHOC_SQL,
               args=None) -> DataFrame:
-    from dealbook.plans import catalog
     return catalog.adhoc_sql(spark, _views(spark, folder), _stored(spark, folder), sql, args)
 
 
 def metadata_report(spark: SparkSession, folder: str) -> DataFrame:
-    from dealbook.plans import catalog
     t = _tables(spark, folder)
     return catalog.metadata_report(_views(spark, folder), t.sync_state, t.snapshots)
 
@@ -474,16 +459,12 @@ def metadata_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_views_csv(spark: SparkSession, folder: str, names=None,
                      output: str | None = None) -> DataFrame:
-    from dealbook.plans import exports
-    from dealbook.plans.store import new_run_folder
     with _cached_records(spark, folder) as records:
         return exports.export_csv(_views(spark, folder, records),
                                   new_run_folder(spark, "export_csv", output), names)
 
 
 def export_reports_json(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    from dealbook.plans import exports
-    from dealbook.plans.store import new_run_folder
     t = _tables(spark, folder)
     with _cached_records(spark, folder) as records:
         return exports.export_json(_views(spark, folder, records), t.snapshots,
@@ -491,7 +472,5 @@ def export_reports_json(spark: SparkSession, folder: str, output: str | None = N
 
 
 def export_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    from dealbook.plans import exports
-    from dealbook.plans.store import new_run_folder
     return exports.export_manifest(_views(spark, folder),
                                    new_run_folder(spark, "export_manifest", output))

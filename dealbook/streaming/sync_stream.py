@@ -19,7 +19,6 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealbook.config import DEFAULT_CONFIG, CrmConfig
 from dealbook.operators import entities, reports
