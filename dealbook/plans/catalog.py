@@ -65,8 +65,55 @@ def register_views(spark: SparkSession, views: Mapping[str, DataFrame],
     return spark.createDataFrame(names, "view_name string")
 
 
+# Views that hold exactly one row per live record of these modules.
+RECORD_VIEW_MODULES = {
+    "v_deals": ("Deals",), "v_deal_history": ("DealHistory",), "v_leads": ("Leads",),
+    "v_accounts": ("Accounts",), "v_contacts": ("Contacts",),
+    "v_activities": ("Tasks", "Calls", "Events"), "v_campaigns": ("Campaigns",),
+    "v_marketing_expense": ("Marketing_Expense",),
+}
+
+
+def table_row_counts(records: DataFrame, users: DataFrame, snapshots: DataFrame,
+                     config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Row count of each of the thirteen views, computed from the stored tables.
+
+    The eight record views hold one row per live record of their modules, so
+    they are counted from one grouped scan of ``(module, is_deleted)`` with no
+    payload parsing.  The three aggregate views are counted as distinct group
+    keys from one parse of the deals (a struct key keeps NULL parts as
+    groups).  Users and snapshots are plain counts.
+    """
+    by_module = (records.where(~F.col("is_deleted")).groupBy("module")
+                 .agg(F.count(F.lit(1)).alias("n")))
+    record_views = F.create_map(*[x for view, modules in RECORD_VIEW_MODULES.items()
+                                  for m in modules for x in (F.lit(m), F.lit(view))])
+    record_counts = (by_module.select(record_views[F.col("module")].alias("view"), "n")
+                     .where(F.col("view").isNotNull())
+                     .groupBy("view").agg(F.sum("n").alias("rows")))
+    deals = entities.deals(records, config, columns=[
+        "is_won", "is_open", "closing_date", "closing_month", "fiscal_year", "pipeline",
+        "stage", "stage_order"])
+    booked = F.col("is_won") & F.col("closing_date").isNotNull()
+    groups = deals.agg(
+        F.count_distinct(F.when(booked, F.struct("closing_month", "fiscal_year", "pipeline")))
+        .alias("v_bookings_monthly"),
+        F.count_distinct(F.when(booked, F.struct("fiscal_year"))).alias("v_bookings_fiscal"),
+        F.count_distinct(F.when(F.col("is_open"), F.struct("pipeline", "stage", "stage_order")))
+        .alias("v_open_pipeline"),
+    ).select(F.expr("stack(3, 'v_bookings_monthly', v_bookings_monthly, 'v_bookings_fiscal', "
+                    "v_bookings_fiscal, 'v_open_pipeline', v_open_pipeline) as (view, rows)"))
+    plain = (users.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("v_users").alias("view"), "rows")
+             .unionByName(snapshots.agg(F.count(F.lit(1)).alias("rows"))
+                          .select(F.lit("v_pipeline_snapshot").alias("view"), "rows")))
+    counted = record_counts.unionByName(groups).unionByName(plain)
+    names = counted.sparkSession.createDataFrame([(v,) for v in VIEW_NAMES], "view string")
+    return (names.join(counted, "view", "left")
+            .select("view", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
+
+
 def view_row_counts(views: Mapping[str, DataFrame]) -> DataFrame:
-    """Row count of each view, as one job over a union of one-row counts."""
+    """Row count of each given view, as one job over a union of one-row counts."""
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view"), "rows")
               for name, df in views.items()]
     out = counts[0]
@@ -100,14 +147,15 @@ def adhoc_sql(spark: SparkSession, views: Mapping[str, DataFrame],
     return spark.sql(sql, args=args)
 
 
-def metadata_report(views: Mapping[str, DataFrame], sync_state: DataFrame,
+def metadata_report(row_counts: DataFrame, sync_state: DataFrame,
                     snapshots: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
     """One metadata row for dashboards: conventions, row counts, last syncs, history depth.
 
-    The three inputs are unioned as tagged rows and folded by one global
+    ``row_counts`` has ``(view, rows)`` (see :func:`table_row_counts`).  The
+    three inputs are unioned as tagged rows and folded by one global
     aggregate, so the document is built without joins.
     """
-    counts = view_row_counts(views).select(
+    counts = row_counts.select(
         F.lit("count").alias("kind"), F.struct("view", "rows").alias("count"),
         F.lit(None).cast("struct<module:string,last_run_at:string,records_seen:bigint>")
         .alias("sync"), F.lit(None).cast("date").alias("day"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dealbook.config import DEFAULT_CONFIG, CrmConfig
 from dealbook.operators import reports
-from dealbook.plans.catalog import check_view_names, view_row_counts
+from dealbook.plans.catalog import check_view_names
 
 CSV_OPTIONS = {
     "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
@@ -85,25 +85,26 @@ def dashboard_documents(views: Mapping[str, DataFrame], snapshots: DataFrame) ->
 
 
 def export_json(views: Mapping[str, DataFrame], snapshots: DataFrame, out: str,
-                config: CrmConfig = DEFAULT_CONFIG, parallelism: int = 4) -> DataFrame:
+                row_counts: DataFrame, config: CrmConfig = DEFAULT_CONFIG,
+                parallelism: int = 4) -> DataFrame:
     """Write the dashboard documents as JSON Lines with NULL fields kept, then the manifest.
 
-    Returns ``(document, rows)``.
+    ``row_counts`` has ``(view, rows)`` for the manifest.  Returns
+    ``(document, rows)``.
     """
     spark = snapshots.sparkSession
     written = _write_all(dashboard_documents(views, snapshots),
                          lambda name, d: d.write.mode("errorifexists")
                          .option("ignoreNullFields", "false").json(f"{out.rstrip('/')}/{name}"),
                          parallelism)
-    export_manifest(views, out, config)
+    export_manifest(row_counts, out, config)
     return spark.createDataFrame(written, "document string, rows bigint")
 
 
-def manifest(views: Mapping[str, DataFrame], config: CrmConfig = DEFAULT_CONFIG,
+def manifest(row_counts: DataFrame, config: CrmConfig = DEFAULT_CONFIG,
              generated_from: str = "dealbook views over the current records") -> DataFrame:
     """One row describing the exports: currency, amount field, calendar, row counts."""
-    counts = view_row_counts(views)
-    return counts.agg(F.map_from_entries(F.collect_list(F.struct("view", "rows")))
+    return row_counts.agg(F.map_from_entries(F.collect_list(F.struct("view", "rows")))
                       .alias("row_counts")).select(
         F.lit(config.home_currency).alias("currency"),
         F.lit(config.amount_field).alias("amount_field"),
@@ -115,10 +116,9 @@ MANIFEST_SCHEMA = ("currency string, amount_field string, fiscal_year string, "
                    "row_counts map<string,bigint>, generated_from string")
 
 
-def export_manifest(views: Mapping[str, DataFrame], out: str,
+def export_manifest(row_counts: DataFrame, out: str,
                     config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the manifest as one JSON document and return it read back."""
     target = f"{out.rstrip('/')}/manifest"
-    manifest(views, config).coalesce(1).write.mode("errorifexists").json(target)
-    spark = next(iter(views.values())).sparkSession
-    return spark.read.schema(MANIFEST_SCHEMA).json(target)
+    manifest(row_counts, config).coalesce(1).write.mode("errorifexists").json(target)
+    return row_counts.sparkSession.read.schema(MANIFEST_SCHEMA).json(target)

@@ -430,8 +430,14 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.register_views(spark, _views(spark, folder), _stored(spark, folder))
 
 
+def _row_counts(spark, folder, records=None):
+    t = _tables(spark, folder)
+    return catalog.table_row_counts(records if records is not None else t.records, t.users,
+                                    t.snapshots)
+
+
 def view_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.view_row_counts(_views(spark, folder))
+    return _row_counts(spark, folder)
 
 
 def view_rows_capped(spark: SparkSession, folder: str, view: str = "v_deals",
@@ -452,7 +458,7 @@ def adhoc_sql(spark: SparkSession, folder: str, sql: str = DEFAULT_ADHOC_SQL,
 
 def metadata_report(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return catalog.metadata_report(_views(spark, folder), t.sync_state, t.snapshots)
+    return catalog.metadata_report(_row_counts(spark, folder), t.sync_state, t.snapshots)
 
 
 # Exports
@@ -468,9 +474,10 @@ def export_reports_json(spark: SparkSession, folder: str, output: str | None = N
     t = _tables(spark, folder)
     with _cached_records(spark, folder) as records:
         return exports.export_json(_views(spark, folder, records), t.snapshots,
-                                   new_run_folder(spark, "export_json", output))
+                                   new_run_folder(spark, "export_json", output),
+                                   _row_counts(spark, folder, records))
 
 
 def export_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    return exports.export_manifest(_views(spark, folder),
+    return exports.export_manifest(_row_counts(spark, folder),
                                    new_run_folder(spark, "export_manifest", output))

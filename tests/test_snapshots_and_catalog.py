@@ -163,3 +163,12 @@ def test_won_reconciliation_law(spark, folder):
 def test_live_records_rejects_unknown_modules(spark, folder):
     with pytest.raises(ValueError):
         jobs.live_records(spark, folder, modules=["Tasks", "tasks"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_table_row_counts_equal_counting_each_view(spark, scale):
+    t = CrmTables(spark, data_dir(scale))
+    views = catalog.build_views(t.records, t.users, t.snapshots)
+    direct = {r.view: r.rows for r in catalog.view_row_counts(views).collect()}
+    fast = {r.view: r.rows for r in catalog.table_row_counts(t.records, t.users, t.snapshots).collect()}
+    assert fast == direct
