@@ -26,9 +26,14 @@ MAX_ROW_LIMIT = 100_000
 
 
 def build_views(records: DataFrame, users: DataFrame, snapshots: DataFrame,
-                config: CrmConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """The thirteen views over the given stored tables, by name."""
-    deals = entities.deals(records, config)
+                config: CrmConfig = DEFAULT_CONFIG,
+                deals: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The thirteen views over the given stored tables, by name.
+
+    ``deals`` may pass typed deals already parsed (for example cached when
+    several outputs share them); by default they are parsed from ``records``.
+    """
+    deals = deals if deals is not None else entities.deals(records, config)
     return {
         "v_deals": deals,
         "v_deal_history": entities.deal_history(records, config),
@@ -75,7 +80,8 @@ RECORD_VIEW_MODULES = {
 
 
 def table_row_counts(records: DataFrame, users: DataFrame, snapshots: DataFrame,
-                     config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+                     config: CrmConfig = DEFAULT_CONFIG,
+                     deals: DataFrame | None = None) -> DataFrame:
     """Row count of each of the thirteen views, computed from the stored tables.
 
     The eight record views hold one row per live record of their modules, so
@@ -91,9 +97,10 @@ def table_row_counts(records: DataFrame, users: DataFrame, snapshots: DataFrame,
     record_counts = (by_module.select(record_views[F.col("module")].alias("view"), "n")
                      .where(F.col("view").isNotNull())
                      .groupBy("view").agg(F.sum("n").alias("rows")))
-    deals = entities.deals(records, config, columns=[
-        "is_won", "is_open", "closing_date", "closing_month", "fiscal_year", "pipeline",
-        "stage", "stage_order"])
+    if deals is None:
+        deals = entities.deals(records, config, columns=[
+            "is_won", "is_open", "closing_date", "closing_month", "fiscal_year", "pipeline",
+            "stage", "stage_order"])
     booked = F.col("is_won") & F.col("closing_date").isNotNull()
     groups = deals.agg(
         F.count_distinct(F.when(booked, F.struct("closing_month", "fiscal_year", "pipeline")))

@@ -401,17 +401,17 @@ def stream_bookings_fiscal(spark: SparkSession, folder: str,
 
 # View catalog and query surface
 
-def _views(spark, folder, records=None):
+def _views(spark, folder, deals=None):
     t = _tables(spark, folder)
-    return catalog.build_views(records if records is not None else t.records, t.users,
-                               t.snapshots)
+    return catalog.build_views(t.records, t.users, t.snapshots, deals=deals)
 
 
-class _cached_records:
-    """The folder's records cached for the duration of a multi-output job."""
+class _cached_deals:
+    """The folder's typed deals, parsed once and cached while several outputs use them."""
 
     def __init__(self, spark, folder):
-        self.df = _tables(spark, folder).records.persist(StorageLevel.MEMORY_AND_DISK)
+        self.df = entities.deals(_tables(spark, folder).records).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
     def __enter__(self):
         return self.df
@@ -430,10 +430,9 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.register_views(spark, _views(spark, folder), _stored(spark, folder))
 
 
-def _row_counts(spark, folder, records=None):
+def _row_counts(spark, folder, deals=None):
     t = _tables(spark, folder)
-    return catalog.table_row_counts(records if records is not None else t.records, t.users,
-                                    t.snapshots)
+    return catalog.table_row_counts(t.records, t.users, t.snapshots, deals=deals)
 
 
 def view_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -465,17 +464,17 @@ def metadata_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_views_csv(spark: SparkSession, folder: str, names=None,
                      output: str | None = None) -> DataFrame:
-    with _cached_records(spark, folder) as records:
-        return exports.export_csv(_views(spark, folder, records),
+    with _cached_deals(spark, folder) as deals:
+        return exports.export_csv(_views(spark, folder, deals),
                                   new_run_folder(spark, "export_csv", output), names)
 
 
 def export_reports_json(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     t = _tables(spark, folder)
-    with _cached_records(spark, folder) as records:
-        return exports.export_json(_views(spark, folder, records), t.snapshots,
+    with _cached_deals(spark, folder) as deals:
+        return exports.export_json(_views(spark, folder, deals), t.snapshots,
                                    new_run_folder(spark, "export_json", output),
-                                   _row_counts(spark, folder, records))
+                                   _row_counts(spark, folder, deals))
 
 
 def export_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
