@@ -1,17 +1,20 @@
 """Incremental sync: delta selection, upserts, soft deletes, sync state, run reports.
 
-The merge is set-based.  Instead of replaying runs one by one, every stored
-row, landed record and tombstone of a key is brought together by one
-aggregation on ``(module, id)``; partial aggregation combines a key's rows
-inside each task first, so a record re-sent many times, or a module holding a
-third of all rows, never lands whole in one task.  Per key the aggregate
-keeps:
-
-* the winning version: the latest arrival by ``(run_id, page_no, pos)``, a
-  stored row ranking before any landed one (``max_by``);
+The merge is set-based.  Instead of replaying runs one by one, the landed
+records and tombstones are summarised per key ``(module, id)`` by one
+aggregation; partial aggregation combines a key's rows inside each task
+first, so a record re-sent many times never lands whole in one task.  Per
+key the summary keeps:
+
+* the winning landed version: the latest arrival by ``(run_id, page_no,
+  pos)`` (``max_by``), which replaces any stored row;
 * the sorted runs that upserted the key and the runs that deleted it, which
   are bounded by the number of runs merged.
 
+The summary then meets the stored records in one full outer join on the
+key.  Stored versions are bucketed on that key, so the join reads the store
+in place and shuffles only the changes.
+
 From these the run semantics follow exactly: within a run upserts apply
 first and then deletes; a delete applies only to a key that exists by then;
 the last arrival wins and revives a deleted key; ``Modified_Time`` is never
@@ -109,47 +112,66 @@ def upsert_users(current: DataFrame, landed_users: DataFrame) -> DataFrame:
                     F.col("v.extracted_at").alias("extracted_at")))
 
 
-def key_history(current: DataFrame, landed: DataFrame, tombstones: DataFrame,
-                config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per key with its winning version and the runs that touched it.
+def change_summary(landed: DataFrame, tombstones: DataFrame,
+                   config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per changed key: its latest landed version and the runs that touched it.
 
-    Columns: module, id, payload, modified_time, extracted_at, stored (the key
-    was in ``current``), stored_deleted, up_runs, del_runs (sorted run ids).
-    This is the single shuffle of a merge.
+    Columns: module, id, payload, modified_time, extracted_at (of the latest
+    upsert, NULL for delete-only keys), up_runs, del_runs (sorted run ids).
+    Only landed data is shuffled here; a key's rows are combined map-side.
     """
     exempt = list(config.delete_exempt)
-    value = ["payload", "modified_time", "extracted_at"]
-    stored = current.select(
-        "module", "id", F.struct(*value).alias("value"),
-        F.struct(F.lit(0).alias("src"), F.lit(0).cast("long").alias("run_id"),
-                 F.lit(0).cast("long").alias("page_no"), F.lit(0).alias("pos")).alias("arrival"),
-        F.lit(True).alias("stored"), F.col("is_deleted").alias("stored_deleted"),
-        F.lit(None).cast("long").alias("up_run"), F.lit(None).cast("long").alias("del_run"))
-    upserts = landed.select(
-        "module", "id",
-        F.struct("payload", "modified_time",
-                 iso_utc_text("extracted_at").alias("extracted_at")).alias("value"),
-        F.struct(F.lit(1).alias("src"), "run_id", "page_no", "pos").alias("arrival"),
-        F.lit(False).alias("stored"), F.lit(None).cast("boolean").alias("stored_deleted"),
-        F.col("run_id").alias("up_run"), F.lit(None).cast("long").alias("del_run"))
-    deletes = (tombstones.where(~F.col("module").isin(exempt)).select(
-        "module", "id",
-        F.lit(None).cast(stored.schema["value"].dataType).alias("value"),
-        F.lit(None).cast(stored.schema["arrival"].dataType).alias("arrival"),
-        F.lit(False).alias("stored"), F.lit(None).cast("boolean").alias("stored_deleted"),
-        F.lit(None).cast("long").alias("up_run"), F.col("run_id").alias("del_run")))
-    rows = stored.unionByName(upserts).unionByName(deletes)
-    return (rows.groupBy("module", "id")
+    value = F.struct("payload", "modified_time",
+                     iso_utc_text("extracted_at").alias("extracted_at"))
+    arrival = F.struct("run_id", "page_no", "pos")
+    upserts = landed.select("module", "id", value.alias("value"), arrival.alias("arrival"),
+                            F.col("run_id").alias("up_run"),
+                            F.lit(None).cast("long").alias("del_run"))
+    deletes = (tombstones.where(~F.col("module").isin(exempt))
+               .select("module", "id",
+                       F.lit(None).cast(upserts.schema["value"].dataType).alias("value"),
+                       F.lit(None).cast(upserts.schema["arrival"].dataType).alias("arrival"),
+                       F.lit(None).cast("long").alias("up_run"), F.col("run_id").alias("del_run")))
+    return (upserts.unionByName(deletes).groupBy("module", "id")
             .agg(F.max_by("value", "arrival").alias("v"),
-                 F.max("stored").alias("stored"),
-                 F.max("stored_deleted").alias("stored_deleted"),
                  F.array_sort(F.collect_set("up_run")).alias("up_runs"),
                  F.array_sort(F.collect_set("del_run")).alias("del_runs"))
             .select("module", "id", F.col("v.payload").alias("payload"),
                     F.col("v.modified_time").alias("modified_time"),
-                    F.col("v.extracted_at").alias("extracted_at"),
-                    "stored", F.coalesce("stored_deleted", F.lit(False)).alias("stored_deleted"),
-                    "up_runs", "del_runs"))
+                    F.col("v.extracted_at").alias("extracted_at"), "up_runs", "del_runs"))
+
+
+def key_history(current: DataFrame, landed: DataFrame, tombstones: DataFrame,
+                config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every stored or changed key with its winning version and the runs that touched it.
+
+    Columns: module, id, payload, modified_time, extracted_at, stored (the key
+    was in ``current``), stored_deleted, up_runs, del_runs (sorted run ids).
+    ``current`` holds one row per key.  The stored records meet the change
+    summary in a full outer join on ``(module, id)``: when ``current`` is a
+    store version bucketed on that key, only the changes are shuffled and
+    the stored records are read in place.
+    """
+    changes = change_summary(landed, tombstones, config).alias("c")
+    stored = current.select("module", "id", "payload", "modified_time", "extracted_at",
+                            F.col("is_deleted").alias("stored_deleted"),
+                            F.lit(True).alias("stored")).alias("s")
+    joined = stored.join(changes, ["module", "id"], "full_outer")
+    upserted = F.size(F.coalesce(F.col("c.up_runs"), F.array())) > 0
+    empty = F.array().cast("array<bigint>")
+    return joined.select(
+        "module", "id",
+        *[F.when(upserted, F.col(f"c.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
+          for c in ("payload", "modified_time", "extracted_at")],
+        F.coalesce(F.col("s.stored"), F.lit(False)).alias("stored"),
+        F.coalesce(F.col("s.stored_deleted"), F.lit(False)).alias("stored_deleted"),
+        F.coalesce(F.col("c.up_runs"), empty).alias("up_runs"),
+        F.coalesce(F.col("c.del_runs"), empty).alias("del_runs"))
+
+
+def touched(history: DataFrame) -> DataFrame:
+    """Keys some merged run upserted or deleted."""
+    return history.where((F.size("up_runs") > 0) | (F.size("del_runs") > 0))
 
 
 def _exists_by(run: Column) -> Column:
@@ -188,8 +210,8 @@ def run_changes(history: DataFrame) -> DataFrame:
     those live just before the deletes.
     """
     runs = F.array_union("up_runs", "del_runs")
-    touched = history.select("module", "stored", "stored_deleted", "up_runs", "del_runs",
-                             F.explode(runs).alias("run_id"))
+    events = touched(history).select("module", "stored", "stored_deleted", "up_runs",
+                                     "del_runs", F.explode(runs).alias("run_id"))
     r = F.col("run_id")
     before = _live_after(r - 1)
     upserted = F.array_contains("up_runs", r)
@@ -198,7 +220,7 @@ def run_changes(history: DataFrame) -> DataFrame:
     flagged = deleted_in_run & _exists_by(r)
     newly = deleted_in_run & mid_live
     after = ~flagged & mid_live
-    return (touched
+    return (events
             .select("module", "run_id",
                     (after.cast("int") - before.cast("int")).alias("held_change"),
                     flagged.cast("int").alias("flagged"), newly.cast("int").alias("newly_flagged"))

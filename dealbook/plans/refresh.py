@@ -83,8 +83,12 @@ def records(store: TableStore, before: str | None = None) -> DataFrame:
     return store.read("records", RECORDS_SCHEMA, before)
 
 
+RECORD_KEY = ["module", "id"]
+
+
 def merge_runs(store: TableStore, landing: Landing, full: bool = False,
-               config: CrmConfig = DEFAULT_CONFIG, version: str | None = None) -> DataFrame:
+               config: CrmConfig = DEFAULT_CONFIG, version: str | None = None,
+               buckets: int | None = None) -> DataFrame:
     """Merge every run of ``landing`` into the store's records.
 
     Writes the new ``records`` version, the per-run ``sync_report`` and then
@@ -92,8 +96,19 @@ def merge_runs(store: TableStore, landing: Landing, full: bool = False,
     written, so readers never see state ahead of its data.  Returns the
     report.  Passing the same ``version`` again rewrites that version from
     the same base, so a replayed merge changes nothing.
+
+    Records versions are bucketed on ``(module, id)``: the bucket count of the
+    base version is kept, so every later merge reads the store in place and
+    shuffles only the landed changes.  A base that is not bucketed (a seeded
+    input table) is shuffled once, with ``buckets`` buckets (default: the
+    session's shuffle partitions), and exact copies of a key collapse to one.
     """
+    base = store.current("records", before=version)
     current = records(store, before=version)
+    spec = store.bucket_spec(base)
+    if spec is None:
+        current = current.dropDuplicates(RECORD_KEY)
+        spec = (buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions")), RECORD_KEY)
     state = store.read("sync_state", SYNC_STATE_SCHEMA, before=version)
     version = version or store.next_version("records")
     rows = pages.ingest_record_pages(landing.landed_pages, with_fetched_at=True)
@@ -105,7 +120,7 @@ def merge_runs(store: TableStore, landing: Landing, full: bool = False,
     try:
         written = [
             store.write_uncommitted("records", sync.merged_records(history), version,
-                                    partition_by="module"),
+                                    bucket_by=spec),
             store.write_uncommitted("sync_report", sync.sync_report(
                 current, history, fetched, state, landing.sync_runs, full), version),
             store.write_uncommitted("sync_state", sync.advance_sync_state(

@@ -16,12 +16,19 @@ A store assumes one writer at a time (one job run).  The log is read once
 per ``TableStore`` and kept current in memory as the writer commits, so a job
 does not pay a Spark read for every version lookup.
 
+A version may be *bucketed* on its key columns (``bucketBy``), so that later
+joins and aggregations on that key read it in place instead of shuffling it.
+Spark keeps bucket layouts in its session catalog, so a bucketed version is
+written through a transient external table (dropping it keeps the files) and
+is registered again, from the bucket spec in its commit, when it is read.
+
 A table format with transactions (Delta Lake, Iceberg) would replace this
 module; the merge and report functions only ever see DataFrames.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from datetime import datetime, timezone
 
@@ -109,9 +116,21 @@ class TableStore:
         self.commit([(table, version, path, None) for table, path in tables.items()])
 
     def write_uncommitted(self, table: str, df: DataFrame, version: str,
-                          partition_by: str | None = None) -> tuple:
-        """Write a version's files without committing; returns its commit entry."""
+                          partition_by: str | None = None,
+                          bucket_by: tuple[int, list[str]] | None = None) -> tuple:
+        """Write a version's files without committing; returns its commit entry.
+
+        ``bucket_by`` is ``(buckets, key columns)``: files are bucketed and
+        sorted on the key.
+        """
         path = f"{self.root}/{table}/v{version}-{uuid.uuid4().hex[:8]}"
+        if bucket_by:
+            buckets, keys = bucket_by
+            name = f"dealbook_write_{uuid.uuid4().hex[:12]}"
+            (df.write.mode("errorifexists").format("parquet").option("path", path)
+             .bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name))
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            return (table, version, path, f"bucket:{buckets}:{','.join(keys)}")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -119,22 +138,46 @@ class TableStore:
         return (table, version, path, partition_by)
 
     def write(self, table: str, df: DataFrame, version: str | None = None,
-              partition_by: str | None = None) -> str:
+              partition_by: str | None = None,
+              bucket_by: tuple[int, list[str]] | None = None) -> str:
         """Write ``df`` as a new version (or rewrite ``version``) and commit it."""
         version = version or self.next_version(table)
-        self.commit([self.write_uncommitted(table, df, version, partition_by)])
+        self.commit([self.write_uncommitted(table, df, version, partition_by, bucket_by)])
         return version
 
     def current(self, table: str, before: str | None = None):
         done = [c for c in self.commits(table) if before is None or c["version"] < before]
         return done[-1] if done else None
 
+    @staticmethod
+    def bucket_spec(commit) -> tuple[int, list[str]] | None:
+        """``(buckets, keys)`` of a bucketed version's commit, else None."""
+        spec = (commit or {}).get("partition_by") or ""
+        if not spec.startswith("bucket:"):
+            return None
+        _, buckets, keys = spec.split(":")
+        return int(buckets), keys.split(",")
+
+    def _read_bucketed(self, commit, schema: StructType) -> DataFrame:
+        buckets, keys = self.bucket_spec(commit)
+        name = "dealbook_" + hashlib.sha1(commit["path"].encode()).hexdigest()[:16]
+        if not self.spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                           f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS "
+                           f"LOCATION '{commit['path']}'")
+        return conform(self.spark.table(name), schema)
+
     def read(self, table: str, schema: StructType | None = None,
              before: str | None = None) -> DataFrame:
         """The newest committed version (older than ``before`` when given)."""
         commit = self.current(table, before)
         if commit is None:
             raise ValueError(f"table {table!r} has no committed version in {self.root}")
+        if self.bucket_spec(commit) is not None:
+            if schema is None:
+                raise ValueError(f"reading bucketed table {table!r} needs its schema")
+            return self._read_bucketed(commit, schema)
         reader = self.spark.read
         if schema is not None and commit["partition_by"]:
             reader = reader.schema(schema)
