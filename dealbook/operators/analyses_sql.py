@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analyses of :mod:`dealbook.operators.analyses`."""
+"""Expected-result SQL (DuckDB dialect) for the analyses of :mod:`dealbook.operators.analyses`."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the typed entity tables.
+"""Expected-result SQL (DuckDB dialect) for the typed entity tables.
 
 Each constant states what the matching function in :mod:`dealbook.operators.entities`
 returns, computed independently from the stored tables (registered as views

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports of :mod:`dealbook.operators.reports`."""
+"""Expected-result SQL (DuckDB dialect) for the reports of :mod:`dealbook.operators.reports`."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for record scans and landed-page ingestion."""
+"""Expected-result SQL (DuckDB dialect) for record scans and landed-page ingestion."""
 
 from __future__ import annotations
 

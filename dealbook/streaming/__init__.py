@@ -1 +1 @@
-"""Structured Streaming drivers of the merge."""
+"""The change merge run as a Structured Streaming job."""

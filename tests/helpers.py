@@ -1,4 +1,7 @@
-"""Small hand-built inputs for unit tests."""
+"""Small hand-built inputs for unit tests.
+
+All records, names, ids and times built here are made up for the tests.
+"""
 
 import json
 

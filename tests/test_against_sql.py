@@ -1,4 +1,4 @@
-"""Each job equals its DuckDB reference SQL over the same tables."""
+"""Each job equals its expected-result SQL, run by DuckDB over the same tables."""
 
 import pytest
 
@@ -33,7 +33,7 @@ ORDERED = {"bookings_fiscal", "bookings_monthly_total", "bookings_monthly_one_tr
 JSON_TEXT = {"ingest_record_pages", "ingest_user_pages", "land_records_envelope"}
 
 
-def reference_sql(name):
+def expected_sql(name):
     for module in SQL_MODULES:
         sql = getattr(module, f"{name.upper()}_SQL", None)
         if sql is not None:
@@ -47,7 +47,7 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_expected_sql(spark, folder, name):
     got = rows_of_spark(getattr(jobs, name)(spark, folder), json_cols=name in JSON_TEXT)
-    want = rows_of_duck(duck(folder), reference_sql(name), json_cols=name in JSON_TEXT)
+    want = rows_of_duck(duck(folder), expected_sql(name), json_cols=name in JSON_TEXT)
     assert_same_rows(got, want, ordered=name in ORDERED)

@@ -1,4 +1,7 @@
-"""Parsing and business rules on hand-written edge rows."""
+"""Parsing and business rules on hand-written edge rows.
+
+Every deal, name and amount below is made up for the test.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Snapshot replacement, exports read back, the view catalog and quantiles."""
+"""Snapshot replacement, exports read back, the view catalog and quantiles.
+
+Hand-built rows here (deal names, ids, amounts) are made up for the tests.
+"""
 
 import datetime as dt
 import json
