@@ -7,7 +7,8 @@ writes a records version named after the batch id, based on the newest
 version *older* than that id.  A replayed batch therefore rewrites its own
 version from the same base and changes nothing.  Pages already merged by an
 earlier batch (a page landed again later) are dropped against a ledger of
-merged pages, so a late copy can never roll a record back.
+the newest run's merged pages and, for older runs, by run id, so a late
+copy can never roll a record back.
 
 No event-time watermark is used: a late record is never dropped.  Pages of
 one run should land together (one file or one atomic directory move), so a
@@ -19,6 +20,7 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealbook.config import DEFAULT_CONFIG, CrmConfig
 from dealbook.operators import entities, reports
@@ -34,16 +36,26 @@ def _batch_version(batch_id: int) -> str:
 
 
 def _new_pages(store: TableStore, batch: DataFrame, version: str) -> DataFrame:
-    """Pages of the batch not merged by an earlier batch; updates the ledger."""
+    """Pages of the batch not merged by an earlier batch; updates the ledger.
+
+    Runs land in order, so a page of a run older than the newest merged run
+    is a late copy and is dropped by its run id; only the newest run's page
+    keys are kept in the ledger, which bounds it by one run's pages.
+    """
     keys = batch.select(*PAGE_KEY).distinct()
     if store.current("merged_pages", before=version) is not None:
         seen = store.read("merged_pages", before=version)
+        newest = seen.agg(F.max("run_id")).first()[0]
         fresh = batch.join(seen, PAGE_KEY, "left_anti")
-        ledger = seen.unionByName(keys).distinct()
+        if newest is not None:
+            fresh = fresh.where(F.col("run_id") >= newest)
+        ledger = seen.unionByName(fresh.select(*PAGE_KEY).distinct())
     else:
         fresh = batch
         ledger = keys
-    store.write("merged_pages", ledger, version)
+    last = ledger.agg(F.max("run_id").alias("last"))
+    kept = ledger.join(last, ledger.run_id == last["last"], "left_semi")
+    store.write("merged_pages", kept.distinct(), version)
     return fresh
 
 
