@@ -8,13 +8,14 @@ from dealbook.functions.parsing import (
     utc_timestamp,
 )
 from dealbook.functions.rules import (
-    clean_stage, fiscal_year, month_label, stage_flags, stage_order, to_home_currency,
-    weighted_value,
+    clean_stage, field_fallback, fiscal_year, month_label, stage_flags, stage_order,
+    to_home_currency, weighted_value,
 )
 
 __all__ = [
     "CRORE", "LAKH", "MONEY", "as_money", "exact", "exact_avg", "exact_sum", "flag_sum", "money_sum",
     "rounded", "iso_utc_text", "json_boolean", "json_number", "json_whole_number",
-    "utc_date", "utc_instant", "utc_timestamp", "clean_stage", "fiscal_year", "month_label",
+    "utc_date", "utc_instant", "utc_timestamp", "clean_stage", "field_fallback", "fiscal_year",
+    "month_label",
     "stage_flags", "stage_order", "to_home_currency", "weighted_value",
 ]

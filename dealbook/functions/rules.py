@@ -61,6 +61,14 @@ def month_label(d) -> Column:
     return F.date_format(_col(d), "yyyy-MM")
 
 
+def field_fallback(*cols, default=None) -> Column:
+    """First non-NULL of several fields, else ``default``; an empty string counts as a value."""
+    values = [_col(c) for c in cols]
+    if default is not None:
+        values.append(F.lit(default))
+    return F.coalesce(*values)
+
+
 def weighted_value(amount, probability) -> Column:
     """Probability-weighted value: ``amount * coalesce(probability, 0) / 100``."""
     amount, probability = _col(amount), _col(probability)

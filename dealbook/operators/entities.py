@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from dealbook.config import DEFAULT_CONFIG, CrmConfig
 from dealbook.functions import (
-    clean_stage, fiscal_year, json_boolean, json_number, json_whole_number, month_label,
+    clean_stage, field_fallback, fiscal_year, json_boolean, json_number, json_whole_number, month_label,
     stage_flags, stage_order, to_home_currency, utc_date, utc_timestamp,
 )
 from dealbook.sources.records import live_records
@@ -296,13 +296,13 @@ def activities(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFr
     return _parsed(records, list(config.activity_modules), ACTIVITIES_PAYLOAD, config).select(
         F.col("module").alias("activity_type"),
         "id",
-        F.coalesce(_p("Subject"), _p("Event_Title")).alias("subject"),
+        field_fallback(_p("Subject"), _p("Event_Title")).alias("subject"),
         _p("Status").alias("status"),
         _p("Owner")["name"].alias("owner_name"),
         _p("Who_Id")["name"].alias("related_contact"),
         _p("What_Id")["name"].alias("related_record"),
-        F.coalesce(utc_date(_p("Due_Date")), utc_date(_p("Call_Start_Time")),
-                   utc_date(_p("Start_DateTime"))).alias("activity_date"),
+        field_fallback(utc_date(_p("Due_Date")), utc_date(_p("Call_Start_Time")),
+                       utc_date(_p("Start_DateTime"))).alias("activity_date"),
         _p("Call_Duration").alias("call_duration"),
         utc_timestamp(_p("Created_Time")).alias("created_time"),
         "modified_time",

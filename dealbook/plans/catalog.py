@@ -51,6 +51,45 @@ def build_views(records: DataFrame, users: DataFrame, snapshots: DataFrame,
     }
 
 
+def _reports(deals: DataFrame, snapshots: DataFrame, sync_state: DataFrame | None):
+    return {
+        "bookings_fiscal": lambda: reports.bookings_fiscal(deals),
+        "bookings_fiscal_crores": lambda: reports.bookings_fiscal_crores(deals),
+        "bookings_monthly": lambda pipeline=None: reports.bookings_monthly_for_pipeline(
+            deals, pipeline),
+        "open_pipeline": lambda: reports.open_pipeline(deals),
+        "pipeline_funnel": lambda pipeline: reports.pipeline_funnel(deals, pipeline),
+        "pipelines": lambda: reports.pipeline_totals(deals),
+        "reps": lambda fiscal_year=None: reports.rep_performance(deals, fiscal_year),
+        "reps_by_year": lambda: reports.rep_performance_by_year(deals),
+        "rep_leaderboard": lambda fiscal_year: reports.rep_leaderboard(deals, fiscal_year),
+        "seasonality": lambda: reports.seasonality(deals),
+        "undated_deals_by_stage": lambda: reports.undated_deals_by_stage(deals),
+        "pipeline_history": lambda weighted=True: reports.pipeline_history(snapshots, weighted),
+        "snapshot_depth": lambda: reports.snapshot_depth(snapshots),
+        "snapshot_summary": lambda as_of: reports.snapshot_summary(snapshots, as_of),
+        "sync_status": lambda: reports.sync_status(sync_state),
+    }
+
+
+REPORT_NAMES = tuple(_reports(None, None, None))
+
+
+def ordered_report(name: str, deals: DataFrame, snapshots: DataFrame,
+                   sync_state: DataFrame | None = None, **params) -> DataFrame:
+    """A named report with its parameters, in its documented order.
+
+    Orders: fiscal year ascending; months ascending; funnels by track then
+    stage order; track totals and reps by revenue descending (NULL last),
+    with the group keys breaking ties.  An empty ``pipeline`` for the monthly
+    report gives the monthly totals.  Unknown names raise with the valid ones.
+    """
+    known = _reports(deals, snapshots, sync_state)
+    if name not in known:
+        raise ValueError(f"unknown report {name!r}; reports are {sorted(known)}")
+    return known[name](**params)
+
+
 def check_view_names(views: Mapping[str, DataFrame], names) -> list[str]:
     """Validate view names; an unknown name raises with the list of valid ones."""
     names = list(names)

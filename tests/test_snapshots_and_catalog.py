@@ -175,3 +175,18 @@ def test_table_row_counts_equal_counting_each_view(spark, scale):
     direct = {r.view: r.rows for r in catalog.view_row_counts(views).collect()}
     fast = {r.view: r.rows for r in catalog.table_row_counts(t.records, t.users, t.snapshots).collect()}
     assert fast == direct
+
+
+def test_ordered_report_by_name(spark, folder):
+    t = CrmTables(spark, folder)
+    deals = entities.deals(t.records)
+    got = catalog.ordered_report("bookings_monthly", deals, t.snapshots, pipeline="Advisory")
+    months = [r.closing_month for r in got.collect()]
+    assert months == sorted(months) and {r.pipeline for r in got.collect()} == {"Advisory"}
+    totals = catalog.ordered_report("bookings_monthly", deals, t.snapshots, pipeline="")
+    assert totals.columns == ["closing_month", "fiscal_year", "deals_won", "revenue_inr"]
+    reps = [r.revenue_inr for r in catalog.ordered_report("reps", deals, t.snapshots).collect()]
+    present = [r for r in reps if r is not None]
+    assert present == sorted(present, reverse=True) and reps[:len(present)] == present
+    with pytest.raises(ValueError, match="bookings_fiscal"):
+        catalog.ordered_report("nope", deals, t.snapshots)
