@@ -130,7 +130,7 @@ def merge_runs(store: TableStore, landing: Landing, full: bool = False,
     finally:
         history.unpersist()
         fetched.unpersist()
-    return store.read("sync_report").select(SYNC_REPORT_COLUMNS)
+    return store.spark.read.parquet(written[1][2]).select(SYNC_REPORT_COLUMNS)
 
 
 def merge_users(store: TableStore, landing: Landing, version: str | None = None) -> DataFrame:

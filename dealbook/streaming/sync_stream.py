@@ -83,8 +83,10 @@ def stream_sync(spark: SparkSession, landing_folder: str, store: TableStore,
     """Merge every landed page file not merged yet; returns the current records.
 
     ``store`` must already hold ``records`` and ``sync_state`` (see
-    :func:`dealbook.plans.refresh.seed_store`).  Runs until the files present
-    at start are merged, then stops; call again to pick up new files.
+    :func:`dealbook.plans.refresh.seed_store`) and be advanced only by this
+    stream and its checkpoint, since batch ids name the versions.  Runs until
+    the files present at start are merged, then stops; call again to pick up
+    new files.
     """
     reader = spark.readStream.schema(LANDED_PAGES_SCHEMA)
     if file_glob:
