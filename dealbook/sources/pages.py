@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from dealbook.functions.parsing import iso_utc_text
 
 RECORD_PAGE_SCHEMA = StructType([
     StructField("data", ArrayType(StringType())),
@@ -44,23 +43,31 @@ def distinct_pages(pages: DataFrame, keys: list[str]) -> DataFrame:
             .agg(F.min("fetched_at").alias("fetched_at"), F.max("body").alias("body")))
 
 
+CHANGE_FIELDS = ["_modified_time", "_change_log_time"]
+
+
 def ingest_record_pages(landed_pages: DataFrame, with_fetched_at: bool = False) -> DataFrame:
     """One row per record of the upsert pages, with its arrival position.
 
     Columns: run_id, module, page_no, pos (0-based index in the page), id,
-    record (the element as JSON text, nested objects intact).
+    record (the element as JSON text, nested objects intact).  With
+    ``with_fetched_at`` the page's fetch time and the record's raw
+    ``Modified_Time`` and ``Change_Log_Time__s`` are kept too, for
+    :func:`land_records`; the id and both times come from one parse.
     """
     pages = distinct_pages(landed_pages.where(F.col("kind") == "upsert"),
                            ["run_id", "module", "kind", "page_no"])
-    rows = (pages
-            .select("run_id", "module", "page_no", "fetched_at",
-                    F.posexplode(F.from_json("body", RECORD_PAGE_SCHEMA)["data"])
-                    .alias("pos", "record"))
-            .select("run_id", "module", "page_no", F.col("pos").cast("int").alias("pos"),
-                    F.get_json_object("record", "$.id").alias("id"), "record", "fetched_at"))
-    if not with_fetched_at:
-        rows = rows.drop("fetched_at")
-    return rows
+    exploded = pages.select(
+        "run_id", "module", "page_no", "fetched_at",
+        F.posexplode(F.from_json("body", RECORD_PAGE_SCHEMA)["data"]).alias("pos", "record"))
+    rows = exploded.select(
+        "run_id", "module", "page_no", F.col("pos").cast("int").alias("pos"), "record",
+        "fetched_at", F.json_tuple("record", "id", "Modified_Time", "Change_Log_Time__s")
+        .alias("id", *CHANGE_FIELDS))
+    keep = ["run_id", "module", "page_no", "pos", "id", "record"]
+    if with_fetched_at:
+        keep += ["fetched_at", *CHANGE_FIELDS]
+    return rows.select(*keep)
 
 
 def ingest_delete_pages(landed_pages: DataFrame) -> DataFrame:
@@ -92,21 +99,16 @@ def ingest_user_pages(user_pages: DataFrame, with_fetched_at: bool = False) -> D
 def land_records(record_rows: DataFrame) -> DataFrame:
     """Wrap ingested records in the store's envelope.
 
-    ``record_rows`` are rows of :func:`ingest_record_pages` with ``fetched_at``.
-    Output: run_id, module, page_no, pos, id, payload, modified_time,
-    extracted_at (the page's fetch time), is_deleted (false).
+    ``record_rows`` are rows of :func:`ingest_record_pages` with
+    ``with_fetched_at``.  Output: run_id, module, page_no, pos, id, payload,
+    modified_time (``Modified_Time``, or ``Change_Log_Time__s`` when that is
+    missing or empty), extracted_at (the page's fetch time), is_deleted (false).
     """
-    times = record_rows.select(
-        "*", F.json_tuple("record", "Modified_Time", "Change_Log_Time__s").alias("_mt", "_cl"))
-    return times.select(
+    modified, change_log = CHANGE_FIELDS
+    return record_rows.select(
         "run_id", "module", "page_no", "pos", "id",
         F.col("record").alias("payload"),
-        F.coalesce(F.nullif(F.col("_mt"), F.lit("")), F.col("_cl")).alias("modified_time"),
+        F.coalesce(F.nullif(F.col(modified), F.lit("")), F.col(change_log)).alias("modified_time"),
         F.col("fetched_at").alias("extracted_at"),
         F.lit(False).alias("is_deleted"),
     )
-
-
-def envelope_as_stored(landed: DataFrame) -> DataFrame:
-    """Landed envelopes in the stored records' column types (times as ISO text)."""
-    return landed.withColumn("extracted_at", iso_utc_text("extracted_at"))
