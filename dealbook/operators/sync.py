@@ -141,22 +141,19 @@ def change_summary(landed: DataFrame, tombstones: DataFrame,
                     F.col("v.extracted_at").alias("extracted_at"), "up_runs", "del_runs"))
 
 
-def key_history(current: DataFrame, landed: DataFrame, tombstones: DataFrame,
-                config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every stored or changed key with its winning version and the runs that touched it.
-
-    Columns: module, id, payload, modified_time, extracted_at, stored (the key
-    was in ``current``), stored_deleted, up_runs, del_runs (sorted run ids).
-    ``current`` holds one row per key.  The stored records meet the change
-    summary in a full outer join on ``(module, id)``: when ``current`` is a
-    store version bucketed on that key, only the changes are shuffled and
-    the stored records are read in place.
+def join_changes(current: DataFrame, changes: DataFrame, how: str = "full_outer") -> DataFrame:
+    """Stored records joined with a :func:`change_summary` on ``(module, id)``.
+
+    Columns: module, id, payload, modified_time, extracted_at (the latest
+    upsert's, else the stored row's), stored (the key was in ``current``),
+    stored_deleted, up_runs, del_runs.  ``how="right"`` keeps changed keys
+    only.  When ``current`` is a store version bucketed on the key, the join
+    reads it in place and shuffles only the changes.
     """
-    changes = change_summary(landed, tombstones, config).alias("c")
     stored = current.select("module", "id", "payload", "modified_time", "extracted_at",
                             F.col("is_deleted").alias("stored_deleted"),
                             F.lit(True).alias("stored")).alias("s")
-    joined = stored.join(changes, ["module", "id"], "full_outer")
+    joined = stored.join(changes.alias("c"), ["module", "id"], how)
     upserted = F.size(F.coalesce(F.col("c.up_runs"), F.array())) > 0
     empty = F.array().cast("array<bigint>")
     return joined.select(
@@ -169,6 +166,22 @@ def key_history(current: DataFrame, landed: DataFrame, tombstones: DataFrame,
         F.coalesce(F.col("c.del_runs"), empty).alias("del_runs"))
 
 
+def key_flags(current: DataFrame) -> DataFrame:
+    """The stored records without their payload: enough to replay run changes."""
+    return current.select("module", "id", F.lit(None).cast("string").alias("payload"),
+                          F.lit(None).cast("string").alias("modified_time"),
+                          F.lit(None).cast("string").alias("extracted_at"), "is_deleted")
+
+
+def key_history(current: DataFrame, landed: DataFrame, tombstones: DataFrame,
+                config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every stored or changed key with its winning version and the runs that touched it.
+
+    ``current`` holds one row per key; see :func:`join_changes` for the columns.
+    """
+    return join_changes(current, change_summary(landed, tombstones, config))
+
+
 def touched(history: DataFrame) -> DataFrame:
     """Keys some merged run upserted or deleted."""
     return history.where((F.size("up_runs") > 0) | (F.size("del_runs") > 0))
@@ -239,8 +252,9 @@ def sync_report(current: DataFrame, history: DataFrame, fetched: DataFrame,
                 sync_state: DataFrame, sync_runs: DataFrame, full: bool = False) -> DataFrame:
     """Per run and synced module: mode, fetched, held live afterwards, flagged.
 
-    ``fetched`` holds :func:`fetched_counts` of the landed records.
-    ``mode`` is ``full`` when the module had no watermark before the run
+    ``history`` has :func:`join_changes` rows; only changed keys are read, so
+    the changed keys alone (a right join) suffice.  ``fetched`` holds
+    :func:`fetched_counts` of the landed records.  ``mode`` is ``full`` when the module had no watermark before the run
     (none stored and no earlier run synced it), else ``delta``; ``full=True``
     reports every row as a full pull.  All inputs here are per-module or
     per-run aggregates, so the windows span tiny frames.

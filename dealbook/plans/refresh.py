@@ -91,6 +91,10 @@ def merge_runs(store: TableStore, landing: Landing, full: bool = False,
                buckets: int | None = None) -> DataFrame:
     """Merge every run of ``landing`` into the store's records.
 
+    Only the change summary (the size of the landed data) is cached; the
+    records are rewritten from the full join, and the report reads just the
+    changed keys with the stored ``(module, id, is_deleted)`` columns.
+
     Writes the new ``records`` version, the per-run ``sync_report`` and then
     the advanced ``sync_state``, and commits the three together once all are
     written, so readers never see state ahead of its data.  Returns the
@@ -115,20 +119,21 @@ def merge_runs(store: TableStore, landing: Landing, full: bool = False,
     landed = pages.land_records(rows)
     fetched = sync.fetched_counts(landed).persist(StorageLevel.MEMORY_AND_DISK)
     tombstones = pages.ingest_delete_pages(landing.landed_pages)
-    history = sync.key_history(current, landed, tombstones, config).persist(
+    changes = sync.change_summary(landed, tombstones, config).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
+        merged = sync.merged_records(sync.join_changes(current, changes))
+        changed_keys = sync.join_changes(sync.key_flags(current), changes, how="right")
         written = [
-            store.write_uncommitted("records", sync.merged_records(history), version,
-                                    bucket_by=spec),
+            store.write_uncommitted("records", merged, version, bucket_by=spec),
             store.write_uncommitted("sync_report", sync.sync_report(
-                current, history, fetched, state, landing.sync_runs, full), version),
+                current, changed_keys, fetched, state, landing.sync_runs, full), version),
             store.write_uncommitted("sync_state", sync.advance_sync_state(
                 state, landing.sync_runs, fetched), version),
         ]
         store.commit(written)
     finally:
-        history.unpersist()
+        changes.unpersist()
         fetched.unpersist()
     return store.spark.read.parquet(written[1][2]).select(SYNC_REPORT_COLUMNS)
 
@@ -145,36 +150,33 @@ def build_typed_tables(store: TableStore, config: CrmConfig = DEFAULT_CONFIG,
                        parallelism: int = 4) -> DataFrame:
     """Write the nine typed tables from the current records and users.
 
-    The records are read once and cached for the eight parses; the tables are
-    written by concurrent Spark jobs, each a new version committed only after
-    its write completes.  Returns ``(table_name, rows)`` per table, counted by
+    Each table reads only its module's rows (the store is sorted by module
+    inside each bucket, so other modules' row groups are skipped); the tables
+    are written by concurrent Spark jobs and committed together once all
+    writes complete.  Returns ``(table_name, rows)`` per table, counted by
     the write itself.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     from pyspark.sql import Observation
 
-    spark = store.spark
-    current = records(store).persist(StorageLevel.MEMORY_AND_DISK)
+    current = records(store)
     version = store.next_version("typed_deals")
-    try:
-        frames = {name: build(current, config) for name, build in entities.TYPED_TABLES.items()}
-        frames["typed_users"] = entities.users(store.read("users", USERS_SCHEMA))
-
-        def write(item):
-            name, frame = item
-            seen = Observation(name)
-            entry = store.write_uncommitted(
-                name, frame.observe(seen, F.count(F.lit(1)).alias("rows")), version)
-            return name, entry[2], int(seen.get["rows"])
-
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            written = list(pool.map(write, frames.items()))
-        store.commit([(name, version, path, None) for name, path, _ in written])
-    finally:
-        current.unpersist()
-    return spark.createDataFrame([(n, rows) for n, _, rows in written],
-                                 "table_name string, rows bigint")
+    frames = {name: build(current, config) for name, build in entities.TYPED_TABLES.items()}
+    frames["typed_users"] = entities.users(store.read("users", USERS_SCHEMA))
+
+    def write(item):
+        name, frame = item
+        seen = Observation(name)
+        entry = store.write_uncommitted(
+            name, frame.observe(seen, F.count(F.lit(1)).alias("rows")), version)
+        return name, entry[2], int(seen.get["rows"])
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        written = list(pool.map(write, frames.items()))
+    store.commit([(name, version, path, None) for name, path, _ in written])
+    return store.spark.createDataFrame([(n, rows) for n, _, rows in written],
+                                       "table_name string, rows bigint")
 
 
 def snapshot_open_deals(store: TableStore, as_of, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
