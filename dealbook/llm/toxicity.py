@@ -136,15 +136,16 @@ def label_model(cast: np.ndarray, labels: np.ndarray, rounds: int = 10, trust: f
     return belief
 
 
-def fit_linear(cast: np.ndarray, target: np.ndarray, rounds: int = 500, penalty: float = 1e-5) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression on probabilities, by accelerated gradient descent."""
+def fit_linear(cast: np.ndarray, target: np.ndarray, rounds: int = 40, penalty: float = 0.003) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression on probabilities, by Newton's method."""
     inputs = np.hstack([cast, np.ones((len(cast), 1), np.float32)])
-    step = 4 * len(inputs) / max(1.0, np.linalg.norm(inputs.T @ inputs, 2))
-    weights = ahead = np.zeros(inputs.shape[1])
-    for i in range(rounds):
-        error = 1 / (1 + np.exp(-np.clip(inputs @ ahead, -30, 30))) - target
-        moved = ahead - step * (inputs.T @ error / len(inputs) + penalty * np.append(ahead[:-1], 0))
-        ahead, weights = moved + i / (i + 3) * (moved - weights), moved
+    weights = np.zeros(inputs.shape[1])
+    ridge = np.full(len(weights), penalty)
+    for _ in range(rounds):
+        guess = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
+        slope = inputs.T @ (guess - target).astype(np.float32) + ridge * weights
+        curve = inputs.T @ (inputs * np.maximum(guess * (1 - guess), 1e-4).astype(np.float32)[:, None])
+        weights = weights - np.linalg.solve(curve + np.diag(ridge), slope)
     return weights[:-1], float(weights[-1])
 
 
@@ -157,9 +158,9 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
     """
     known = labels.select(labels[id].alias("i"), labels[label].cast("int").alias("y")).dropna()
     share = min(1.0, fit_rows / max(1, known.count()))
-    known = known.filter(F.pmod(F.xxhash64("i"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    labelled = stored(known.join(docs.select(docs[id].alias("i"), docs[text].cast("string").alias("t")), "i")
-                      .dropna().select("t", "y"), "toxicity-sample")
+    known = known.filter(F.pmod(F.xxhash64("i"), F.lit(1 << 20)) < int(share * (1 << 20)))     # about fit_rows
+    texts = docs.select(docs[id].alias("i"), docs[text].cast("string").alias("t"))
+    labelled = stored(texts.join(F.broadcast(known), "i").dropna().select("t", "y"), "toxicity-sample")
     voters = find_voters(labelled, max_voters)
     if not len(voters):
         toxic = (labelled.agg(F.avg("y")).first()[0] or 0.0) * 0.998 + 0.001
