@@ -77,24 +77,25 @@ def in_blocks(docs: DataFrame, id: str, text: str, source: str, block_chars: int
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, id: str = "doc_id", text: str = "text",
                 source: str = "source", flatten: float = 0.5, block_chars: int = BLOCK_CHARS,
-                period: int = PERIOD, chunk_chars: int = 1 << 25) -> DataFrame:
-    """All rows of ``docs`` with the ``slot`` in which each is to be read.
+                period: int = PERIOD, chunk_chars: int = 1 << 25, name: str = "slot") -> DataFrame:
+    """All rows of ``docs`` with the slot, in the column ``name``, in which each is to be read.
 
     Reading by slot gives the sources their ``weights``. Without weights, they
     follow the sizes of the ``period / 2`` largest sources to the power
-    ``flatten``, which favours small ones. No row is dropped or repeated: when a source has no more blocks, its
-    slots stay empty and the others keep their ratio. Sources without a
-    positive weight come after all others. A null source is the source ''. A
-    text longer than a block starts in its slot and takes later ones too.
+    ``flatten``, which favours small ones. No row is dropped or repeated: when
+    a source has no more blocks, its slots stay empty and the others keep their
+    ratio. Sources without a positive weight come after all others. A null
+    source is the source ''. A text longer than a block starts in its slot and
+    takes later ones too.
     """
-    names = [c for c in docs.columns]
+    names = docs.columns
     placed = in_blocks(docs, id, text, source, block_chars, chunk_chars)
     if weights is None:
         sizes = stored(placed.groupBy("_source").agg(F.sum("_chars").alias("chars")), "source-sizes")
         largest = sizes.orderBy(F.desc("chars"), "_source").limit(period // 2).collect()
         weights = {r["_source"]: r["chars"] ** flatten for r in largest}
     if not weights:
-        return docs.withColumn("slot", F.lit(0).cast("long"))
+        return docs.withColumn(name, F.lit(0).cast("long"))
     slots = schedule(counts := parts(weights, period))
     offsets = {s: [i for i, x in enumerate(slots) if x == s] for s in counts}
     # one row per source with a weight, of `period` numbers in all
@@ -103,7 +104,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, id:
     slot = F.floor(F.col("_block") / n) * period + F.expr("get(_offsets, cast(_block % size(_offsets) as int))")
     last = F.lit((1 << 62)) + F.col("_block")
     return placed.join(F.broadcast(table), "_source", "left").select(
-        *(F.col(f"`{c}`") for c in names), F.coalesce(slot, last).alias("slot"))
+        *(F.col(f"`{c}`") for c in names), F.coalesce(slot, last).alias(name))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

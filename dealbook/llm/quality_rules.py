@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealbook.llm.texts import map_texts, mix, piece_hashes, read, repeated, representatives, row_sums, \
-    split_words, stored, window_hashes, BYTE_VALUE, IS_BLANK
+from dealbook.llm.texts import BYTE_VALUE, IS_BLANK, mix, piece_hashes, read, repeated, representatives, row_sums, \
+    split_words, stored, text_udf, window_hashes
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -58,55 +58,53 @@ def measure(column: pa.Array) -> list[np.ndarray]:
             row_sums(np.cumsum(open_[:-1]) > 0, words.first), row_sums(np.take(CAPITAL, data), texts)]
 
 
-def measures(docs: DataFrame, id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
-    """Per row: its id, host and MEASURES. A null text has no words; a null host is the host ''."""
-    def of_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch([batch["i"], batch["h"], *(pa.array(m, pa.int64()) for m in measure(batch["t"]))],
-                               [id, "host", *MEASURES])
-
-    rows = docs.select(docs[id].alias("i"), F.coalesce(docs[host].cast("string"), F.lit("")).alias("h"),
-                       docs[text].cast("string").alias("t"))
-    return map_texts(rows, "t", of_batch, f"`{id}` {docs.schema[id].dataType.simpleString()}, host string, "
-                     + ", ".join(f"{m} long" for m in MEASURES))
+def _measures(column: pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays([pa.array(m, pa.int64()) for m in measure(column)], MEASURES)
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """Each host's rate of failure per rule (``<rule>_rate``), drawn towards the rates of all hosts.
+    """Each host's worst rate of failure (``rate``) over the rules, from rows of a ``host`` and its MEASURES.
 
-    The beta prior has the mean and the variance of the hosts' own rates, so
-    a host of few documents is judged mostly by what is usual elsewhere.
+    Rates are drawn towards those of all hosts by a beta prior with the mean
+    and the variance of the hosts' own rates, so a host of few documents is
+    judged mostly by what is usual elsewhere.
     """
-    hosts = measured.groupBy("host").agg(
-        F.count("*").alias("n"), *(F.sum(F.expr(sql).cast("long")).alias(rule) for rule, sql in RULES.items()))
-    hosts = stored(hosts, "host-failures")
+    hosts = stored(measured.groupBy("host").agg(
+        F.count("*").alias("n"), *(F.sum(F.expr(sql).cast("long")).alias(rule) for rule, sql in RULES.items())),
+        "host-failures")
     found = hosts.agg(*(f(F.expr(f"{rule} / n")).alias(f"{rule}_{name}")
                         for rule in RULES for name, f in (("mean", F.avg), ("var", F.var_samp)))).first()
-    rates = {}
+    rates = []
     for rule in RULES:
         mean, var = found[f"{rule}_mean"] or 0.0, found[f"{rule}_var"] or 0.0
         weight = min(1e4, max(1.0, mean * (1 - mean) / var - 1)) if var else 1.0
-        rates[f"{rule}_rate"] = (F.col(rule) + F.lit(mean * weight)) / (F.col("n") + F.lit(weight))
-    return hosts.select("host", *(c.alias(name) for name, c in rates.items()))
+        rates.append((F.col(rule) + F.lit(mean * weight)) / (F.col("n") + F.lit(weight)))
+    return hosts.select("host", F.greatest(*rates).alias("rate"))
 
 
-def judge(docs: DataFrame, id: str = "doc_id", text: str = "text", host: str = "source",
+def judge(docs: DataFrame, text: str = "text", host: str = "source", name: str = "quality",
           host_limit: float = 0.5) -> DataFrame:
-    """The measures of each document and whether it is ``kept``.
+    """``docs`` with the column ``name``: a struct of the MEASURES, ``base_failed``, ``kept`` and ``host_rate``.
 
-    A document is kept if it fails no rule itself and its host's rate is at
-    most ``host_limit`` for every rule. ``base_failed`` says whether it failed
-    one of the BASE_RULES, and ``host_rate`` is the host's worst rate. Null
-    and empty texts fail; repeated rows are judged each time.
+    A document is kept if it fails no rule itself and its host's worst rate is
+    at most ``host_limit``. ``base_failed`` says whether it failed one of the
+    BASE_RULES. Null and empty texts have no words and fail. A null host is
+    the host ''. Repeated rows are judged each time.
     """
-    measured = stored(measures(docs, id, text, host), "quality-measures")
-    worst = F.greatest(*(f"{rule}_rate" for rule in RULES))
-    rates = host_rates(measured).select("host", worst.alias("host_rate"))
+    found = text_udf(_measures, "struct<" + ", ".join(f"{m}: bigint" for m in MEASURES) + ">")
+    host_name = F.coalesce(docs[host].cast("string"), F.lit(""))
+    rates = host_rates(docs.select(host_name.alias("host"), found(docs[text].cast("string")).alias("m"))
+                       .select("host", "m.*"))
+    judged = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), host_name.alias("host"),
+                         found(docs[text].cast("string")).alias("m")).select("row", "host", "m.*").join(rates, "host")
     fails = {rule: F.expr(sql) for rule, sql in RULES.items()}
-    return measured.join(rates, "host").select(
-        id, *MEASURES, F.greatest(*(fails[rule] for rule in BASE_RULES)).alias("base_failed"),
-        (~F.greatest(*fails.values()) & (F.col("host_rate") <= host_limit)).alias("kept"), "host_rate")
+    verdict = F.struct(*MEASURES, F.greatest(*(fails[rule] for rule in BASE_RULES)).alias("base_failed"),
+                       (~F.greatest(*fails.values()) & (F.col("rate") <= host_limit)).alias("kept"),
+                       F.col("rate").alias("host_rate"))
+    return judged.select("row", verdict.alias("_verdict")).select("row.*", F.col("_verdict").alias(name))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdicts of every document."""
-    return judge(read(spark, folder, "documents"))
+    docs = read(spark, folder, "documents").select("doc_id", "source", "text")
+    return judge(docs).select("doc_id", "quality.*").drop("n_capitals")

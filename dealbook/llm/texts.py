@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealbook.plans.store import new_run_folder
 
@@ -53,6 +54,15 @@ def map_texts(df: DataFrame, text: str, function: Callable[[pa.RecordBatch], pa.
     return df.mapInArrow(run, schema)
 
 
+def text_udf(function: Callable[[pa.Array], pa.Array], kind: str, chunk_bytes: int = 4 << 20) -> Callable:
+    """``function`` of an array of texts as a column function, called on about ``chunk_bytes`` at once."""
+    def run(column: pa.Array) -> pa.Array:
+        batch = pa.record_batch([column], ["t"])
+        return pa.concat_arrays([function(part["t"]) for part in chunks(batch, "t", chunk_bytes)])
+
+    return F.arrow_udf(run, kind)
+
+
 def chunks(batch: pa.RecordBatch, text: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices of about ``chunk_bytes`` of the column ``text``."""
     lengths = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)

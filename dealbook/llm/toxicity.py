@@ -13,14 +13,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealbook.llm.texts import map_texts, mix, piece_hashes, read, representatives, split_words, stored, \
-    WORD_BYTE_VALUE
+    text_udf, WORD_BYTE_VALUE
 
 #: Labelled documents that the voters, the label model and the classifier are fitted on, at most about.
 FIT_ROWS = 40_000
+#: Documents from this score on are toxic.
+LIMIT = 0.7
 #: Characters of the word beginnings that serve as patterns.
 PATTERN_CHARS = (3, 4, 5, 6)
 #: Voters, at most; of the signs found, those that tell most.
@@ -169,27 +171,27 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
     return Model(voters, *fit_linear(cast, label_model(cast, truth)))
 
 
-def score(docs: DataFrame, model: Model, id: str = "doc_id", text: str = "text", limit: float = 0.7) -> DataFrame:
-    """Per row its id, its ``score`` from 0 to 1 and ``predicted``: 1 if the score is ``limit`` or more.
+def with_score(docs: DataFrame, model: Model, text: str = "text", name: str = "score") -> DataFrame:
+    """``docs`` with the column ``name``: the probability, 0 to 1, that the text is toxic.
 
-    Null and empty texts get the score of a text without signs. Repeated rows stay repeated.
+    Null and empty texts get the score of a text without signs.
     """
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = model.score(batch["t"])
-        return pa.record_batch([batch["i"], pa.array(found), pa.array((found >= limit).astype(np.int32))],
-                               [id, "score", "predicted"])
+    scored = text_udf(lambda texts: pa.array(model.score(texts)), "double")
+    return docs.withColumn(name, scored(docs[text].cast("string")))
 
-    rows = docs.select(docs[id].alias("i"), docs[text].cast("string").alias("t"))
-    return map_texts(rows, "t", run, f"`{id}` {docs.schema[id].dataType.simpleString()}, score double, predicted int")
 
-
-def held_out(id: str = "doc_id") -> F.Column:
+def held_out(id: str = "doc_id") -> Column:
     """Whether a row is kept from training, to measure the model: a third of all, by a checksum of the id."""
     return F.coalesce(F.crc32(F.col(id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def trained(docs: DataFrame, labels: DataFrame) -> Model:
+    """The model learnt from the labels of ``docs`` that aren't held out."""
+    return fit(docs, labels.filter(~held_out()))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity scores of all documents, learnt from the labels that aren't held out."""
-    docs = read(spark, folder, "documents")
-    model = fit(docs, read(spark, folder, "labels").filter(~held_out()))
-    return score(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+    """Toxicity scores of all documents; ``predicted`` is 1 from a score of LIMIT on."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return with_score(docs, trained(docs, read(spark, folder, "labels"))).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= LIMIT).cast("int").alias("predicted"))
