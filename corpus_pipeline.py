@@ -32,9 +32,10 @@ def of_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of similar ones: that with the least id.
 
+    Similar texts share 80 % of their distinct shingles of five words.
     Of rows that share an id one stays; rows without an id stay as they are.
     """
-    first = group_similar(docs).filter("doc_id = component_id").select("doc_id").distinct()
+    first = group_similar(docs, words=5, threshold=80).filter("doc_id = component_id").select("doc_id").distinct()
     kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.unionByName(docs.filter("doc_id is null"))
 

@@ -24,7 +24,7 @@ from dealbook.llm.texts import BASE, map_texts, mix, read, representatives, row_
 
 #: Ends each document, and stands before its first word.
 END = np.uint64(0x0123456789ABCDEF)
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 5 << 20
 SMOOTHING = 0.1
 #: Contexts are bucketed by powers of 4 of their counts; bucket 0 is for unseen ones.
 BUCKETS = 16
@@ -54,6 +54,15 @@ class Grams:
             self.own.append(np.bincount(place[of], self.train, len(one)).astype(np.int64))
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts as bytes, all lowest bytes first, then all second ones and so on: mostly zeros, which compress well."""
+    return np.ascontiguousarray(counts.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpacked(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
 def _edges(keys: np.ndarray, parts: int) -> np.ndarray:
     """Where each of ``parts`` equal ranges of hashes starts among sorted keys, and the end."""
     starts = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
@@ -65,7 +74,7 @@ def _sent(group: pa.Table, parts: int) -> pa.Table:
     grams, rows = Grams(group), []
     for order, (keys, own) in enumerate(zip(grams.keys, grams.own)):
         edges = _edges(keys, parts)
-        rows += [(group["g"][0].as_py(), order, part, keys[a:b].tobytes(), own[a:b].astype(np.uint32).tobytes())
+        rows += [(group["g"][0].as_py(), order, part, keys[a:b].tobytes(), _packed(own[a:b]))
                  for part, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
     return pa.table(list(map(pa.array, zip(*rows))), ["g", "gram", "part", "keys", "counts"])
 
@@ -73,11 +82,11 @@ def _sent(group: pa.Table, parts: int) -> pa.Table:
 def _totals(part: pa.Table) -> pa.Table:
     """The counts of one hash range added up over all groups, sent back to each in its own order."""
     keys = np.frombuffer(b"".join(part["keys"].to_pylist()), np.uint64)
-    counts = np.frombuffer(b"".join(part["counts"].to_pylist()), np.uint32)
+    counts = np.concatenate([_unpacked(c) for c in part["counts"].to_pylist()])
     one, of = representatives(keys)
     total = np.bincount(of, counts, len(one)).astype(np.int64)
     ends = np.cumsum([len(k) // 8 for k in part["keys"].to_pylist()])
-    back = [x.tobytes() for x in np.split(total[of], ends[:-1])]
+    back = [_packed(x) for x in np.split(total[of], ends[:-1])]
     single = part["gram"][0].as_py() == 0
     first = np.arange(len(back)) == 0       # tokens and types are told to one group only
     return pa.table({"g": part["g"], "gram": part["gram"], "part": part["part"], "totals": pa.array(back, pa.binary()),
@@ -98,7 +107,7 @@ def _estimates(group: pa.Table, totals: pa.Table, scale: float) -> pa.Table:
     parts = sorted(zip(totals["gram"].to_pylist(), totals["part"].to_pylist(), totals["totals"].to_pylist()))
     count, own = [], []
     for order in (0, 1):
-        total = np.frombuffer(b"".join(t for n, _, t in parts if n == order), np.int64)
+        total = np.concatenate([_unpacked(t) for n, _, t in parts if n == order])
         count.append(total[grams.of[order]])
         own.append(grams.own[order][grams.of[order]])
     end = grams.first[1] - 1                # any document's end

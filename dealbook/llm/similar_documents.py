@@ -69,7 +69,7 @@ def size_class(size: int) -> int:
     return number
 
 
-def range_keys(hashes: np.ndarray, threshold: int = THRESHOLD) -> np.ndarray:
+def range_keys(hashes: np.ndarray, threshold: int) -> np.ndarray:
     """Keys under which every similar set shares at least one with this set.
 
     Similar sets meet in the class of the larger one. Its sets have at most
@@ -90,7 +90,7 @@ def range_keys(hashes: np.ndarray, threshold: int = THRESHOLD) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def profiles(docs: DataFrame, id: str, text: str, size: int) -> DataFrame:
+def profiles(docs: DataFrame, id: str, text: str, size: int, threshold: int) -> DataFrame:
     """Per row: id, ``n`` shingles, ``same`` (a hash of the set), ``point``, and ``keys`` where a task first sees a set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -103,7 +103,7 @@ def profiles(docs: DataFrame, id: str, text: str, size: int) -> DataFrame:
                     seen.add(same)
                     point = np.bincount((hashes % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
                     rows.append((len(hashes), same, point.astype("<u4").tobytes() if fresh else None,
-                                 range_keys(hashes).view(np.int64) if fresh else None))
+                                 range_keys(hashes, threshold).view(np.int64) if fresh else None))
                 if rows:
                     n, same, point, keys = zip(*rows)
                     yield pa.record_batch([part["i"], pa.array(n, pa.int64()), pa.array(same, pa.int64()),
@@ -137,8 +137,8 @@ def in_tiles(members: DataFrame, group: str, tile: int) -> DataFrame:
         .drop("_n", "_tiles", "_own", "_other")
 
 
-def by_task(members: DataFrame, link: Callable[[list[np.ndarray], np.ndarray], list[tuple[int, int]]],
-            dtype: str) -> DataFrame:
+def by_task(members: DataFrame, link: Callable[[list[np.ndarray], int], list[tuple[int, int]]], dtype: str,
+            threshold: int) -> DataFrame:
     """Edges (a, b) between sets that ``link`` finds for the rows of each task.
 
     ``members`` has the columns task, same and data, of numbers of ``dtype``.
@@ -148,7 +148,7 @@ def by_task(members: DataFrame, link: Callable[[list[np.ndarray], np.ndarray], l
 
         def edges() -> Iterator[tuple[int, int]]:
             if len(same) > 1:
-                for a, b in link([np.frombuffer(d, dtype) for d in data]):
+                for a, b in link([np.frombuffer(d, dtype) for d in data], threshold):
                     yield same[a], same[b]
 
         for batch in batches:
@@ -185,7 +185,7 @@ def spanning_edges(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> lis
     return found
 
 
-def possible_links(points: list[np.ndarray], threshold: int = THRESHOLD, leaf: int = 32) -> list[tuple[int, int]]:
+def possible_links(points: list[np.ndarray], threshold: int, leaf: int = 32) -> list[tuple[int, int]]:
     """Edges joining all points whose sets may be similar, found with an R-tree.
 
     The tree packs points, in order of size and then of their largest groups,
@@ -213,7 +213,7 @@ def possible_links(points: list[np.ndarray], threshold: int = THRESHOLD, leaf: i
     return [(int(order[a]), int(order[b])) for a, b in spanning_edges(len(order), near)]
 
 
-def true_links(sets: list[np.ndarray], threshold: int = THRESHOLD) -> list[tuple[int, int]]:
+def true_links(sets: list[np.ndarray], threshold: int) -> list[tuple[int, int]]:
     """Edges joining all sets that are similar, from the sets themselves."""
     size = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), size)
@@ -236,18 +236,21 @@ def true_links(sets: list[np.ndarray], threshold: int = THRESHOLD) -> list[tuple
 
 
 def group_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 3,
-                  tile: int = TILE) -> DataFrame:
+                  threshold: int = THRESHOLD, tile: int = TILE) -> DataFrame:
     """Per row: its id, ``n_shingles`` and ``component_id``, the least id that it is linked with.
 
-    Links are transitive. A row with a null or empty text is linked with
+    Texts link when they share ``threshold`` percent, 80 at least, of all their
+    distinct shingles of ``words`` words. Links are transitive. A row with a null or empty text is linked with
     nothing; rows with equal sets are linked with one another. Ids must be
     integers; rows that share one are treated as a single document's parts.
     """
-    found = stored(profiles(docs, id, text, words), "shingle-profiles")
+    if not 80 <= threshold <= 100:
+        raise ValueError("threshold must be 80 to 100")     # sizes of similar sets then differ by one class at most
+    found = stored(profiles(docs, id, text, words, threshold), "shingle-profiles")
     points = found.filter("point is not null").groupBy("same").agg(F.min("point").alias("data"))
     # families: sets that a chain of possible links joins
     members = in_tiles(meeting_sets(found), "meeting", tile).join(points, "same")
-    families = components(by_task(members, possible_links, "<u4"))
+    families = components(by_task(members, possible_links, "<u4", threshold))
     # one row of each set in a family gives its hashes
     chosen = found.join(families.withColumnRenamed("node", "same"), "same").groupBy("same", "component") \
         .agg(F.min("i").alias("i"))
@@ -259,7 +262,7 @@ def group_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", words
                                ["component", "same", "data"])
 
     sets = map_texts(chosen, "t", hashes, "component long, same long, data binary")
-    linked = components(by_task(in_tiles(sets, "component", tile), true_links, "<u8"))
+    linked = components(by_task(in_tiles(sets, "component", tile), true_links, "<u8", threshold))
     least = found.filter("n > 0").groupBy("same").agg(F.min("i").alias("least"))
     classes = least.join(linked.withColumnRenamed("node", "same"), "same", "left") \
         .withColumn("component", F.coalesce("component", "same"))
