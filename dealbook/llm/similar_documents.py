@@ -19,11 +19,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealbook.llm.components import components
-from dealbook.llm.texts import chunks, map_texts, mix, read, split_words, stored, window_hashes
+from dealbook.llm.texts import broadcast_if_small, chunks, map_texts, mix, read, split_words, stored, window_hashes
 
 #: Percent of the union that two sets must share.
 THRESHOLD = 90
@@ -90,37 +90,51 @@ def range_keys(hashes: np.ndarray, threshold: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def profiles(docs: DataFrame, id: str, text: str, size: int, threshold: int) -> DataFrame:
-    """Per row: id, ``n`` shingles, ``same`` (a hash of the set), ``point``, and ``keys`` where a task first sees a set."""
+def set_hash(hashes: np.ndarray) -> int:
+    """A 64-bit hash of a whole set."""
+    return int(mix(np.append(mix(hashes).sum(), np.uint64(len(hashes))))[0].view(np.int64))
+
+
+def profiles(docs: DataFrame, id: str, text: str, size: int) -> DataFrame:
+    """Per row: id, ``n`` shingles, ``same`` (a hash of the set) and its ``point``."""
+    def of_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = shingle_sets(batch["t"], size)
+        points = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes()
+                  for s in sets]
+        return pa.record_batch([batch["i"], pa.array(map(len, sets), pa.int64()), pa.array(map(set_hash, sets), pa.int64()),
+                                pa.array(points, pa.binary())], ["i", "n", "same", "point"])
+
+    rows = docs.select(docs[id].alias("i"), docs[text].cast("string").alias("t"))
+    return map_texts(rows, "t", of_batch,
+                     f"i {docs.schema[id].dataType.simpleString()}, n long, same long, point binary")
+
+
+def filed_sets(docs: DataFrame, text: str, size: int, threshold: int) -> DataFrame:
+    """Rows (key, same): each distinct set under its range_keys, once for each task that reads it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for part in chunks(batch, "t", 4 << 20):
-                rows = []
+            for part in chunks(batch, "t", 1 << 20):
+                keys, sames = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
                 for hashes in shingle_sets(part["t"], size):
-                    same = int(mix(np.append(mix(hashes).sum(), np.uint64(len(hashes))))[0].view(np.int64))
-                    fresh = len(hashes) > 0 and same not in seen
-                    seen.add(same)
-                    point = np.bincount((hashes % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
-                    rows.append((len(hashes), same, point.astype("<u4").tobytes() if fresh else None,
-                                 range_keys(hashes, threshold).view(np.int64) if fresh else None))
-                if rows:
-                    n, same, point, keys = zip(*rows)
-                    yield pa.record_batch([part["i"], pa.array(n, pa.int64()), pa.array(same, pa.int64()),
-                                           pa.array(point, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                                          ["i", "n", "same", "point", "keys"])
+                    same = set_hash(hashes)
+                    if len(hashes) and same not in seen:
+                        seen.add(same)
+                        keys.append(range_keys(hashes, threshold))
+                        sames.append(np.full(len(keys[-1]), same))
+                yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(sames))],
+                                      ["key", "same"])
 
-    rows = docs.select(docs[id].alias("i"), docs[text].cast("string").alias("t"))
-    return rows.mapInArrow(run, f"i {docs.schema[id].dataType.simpleString()}, n long, same long, point binary, "
-                                "keys array<long>")
+    return docs.select(docs[text].cast("string").alias("t")).mapInArrow(run, "key long, same long")
 
 
-def meeting_sets(found: DataFrame) -> DataFrame:
+def meeting_sets(filed: DataFrame) -> DataFrame:
     """Rows (meeting, same): the distinct sets that share a key, once for all keys that the same sets share."""
-    filed = found.select(F.explode("keys").alias("key"), "same").repartition("key").distinct()
-    marks = filed.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("same")).alias("x"),
-                                     F.bit_xor(F.xxhash64("same", F.lit(1))).alias("y")).filter("n > 1")
-    return filed.join(marks, "key").select(F.xxhash64("n", "x", "y").alias("meeting"), "same").distinct()
+    there = Window.partitionBy("key")
+    marks = [F.count("*").over(there).alias("n"), F.bit_xor(F.xxhash64("same")).over(there).alias("x"),
+             F.bit_xor(F.xxhash64("same", F.lit(1))).over(there).alias("y")]
+    return filed.repartition("key").distinct().select("same", *marks).filter("n > 1") \
+        .select(F.xxhash64("n", "x", "y").alias("meeting"), "same").distinct()
 
 
 def in_tiles(members: DataFrame, group: str, tile: int) -> DataFrame:
@@ -246,15 +260,17 @@ def group_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", words
     """
     if not 80 <= threshold <= 100:
         raise ValueError("threshold must be 80 to 100")     # sizes of similar sets then differ by one class at most
-    found = stored(profiles(docs, id, text, words, threshold), "shingle-profiles")
-    points = found.filter("point is not null").groupBy("same").agg(F.min("point").alias("data"))
+    found = stored(profiles(docs, id, text, words), "shingle-profiles")
+    points = found.groupBy("same").agg(F.min("point").alias("data"))
     # families: sets that a chain of possible links joins
-    members = in_tiles(meeting_sets(found), "meeting", tile).join(points, "same")
+    meetings = stored(meeting_sets(filed_sets(docs, text, words, threshold)), "meetings")
+    members = in_tiles(meetings, "meeting", tile).join(points, "same")
     families = components(by_task(members, possible_links, "<u4", threshold))
     # one row of each set in a family gives its hashes
     chosen = found.join(families.withColumnRenamed("node", "same"), "same").groupBy("same", "component") \
         .agg(F.min("i").alias("i"))
-    chosen = docs.select(docs[id].alias("i"), docs[text].cast("string").alias("t")).join(chosen, "i")
+    chosen = docs.select(docs[id].alias("i"), docs[text].cast("string").alias("t")) \
+        .join(broadcast_if_small(stored(chosen, "family-members")), "i")
 
     def hashes(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch([batch["component"], batch["same"],

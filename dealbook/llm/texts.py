@@ -40,6 +40,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 1 << 20) -> DataFrame:
+    """``df``, a stored table of narrow rows, marked for broadcast if it has at most ``rows`` of them."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def map_texts(df: DataFrame, text: str, function: Callable[[pa.RecordBatch], pa.RecordBatch],
               schema: str, chunk_bytes: int = 4 << 20) -> DataFrame:
     """Apply ``function`` to the rows in batches of about ``chunk_bytes`` of text.
@@ -106,16 +111,22 @@ def _powers_to(n: int) -> np.ndarray:
     return _powers
 
 
-def piece_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray = BYTE_VALUE) -> np.ndarray:
+def piece_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray = BYTE_VALUE,
+                 block: int = 1 << 20) -> np.ndarray:
     """A 64-bit hash of the bytes from each start to the next one.
 
     Each byte counts with a power of its place, so equal pieces get equal
-    hashes wherever they stand. Bytes of value 0 don't count.
+    hashes wherever they stand. Bytes of value 0 don't count. About ``block``
+    bytes are hashed at a time, to hold few numbers at once.
     """
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    power, inverse = _powers_to(len(data))
-    return mix(np.add.reduceat(np.take(values, data) * power[:len(data)], starts) * inverse[starts])
+    edges = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), block)), len(starts)))
+    found = [np.zeros(0, np.uint64)]
+    for a, b in zip(edges, edges[1:]):
+        start, end = starts[a], starts[b] if b < len(starts) else len(data)
+        power, inverse = _powers_to(end - start)
+        sums = np.add.reduceat(np.take(values, data[start:end]) * power[:end - start], starts[a:b] - start)
+        found.append(mix(sums * inverse[starts[a:b] - start]))
+    return np.concatenate(found)
 
 
 class Words(NamedTuple):
