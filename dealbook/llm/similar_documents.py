@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dealbook.functions.joins import broadcast_if_small
 from dealbook.llm.components import components
-from dealbook.llm.texts import broadcast_if_small, chunks, map_texts, mix, read, split_words, stored, window_hashes
+from dealbook.llm.texts import chunks, map_texts, mix, read, split_words, stored, window_hashes
 
 #: Percent of the union that two sets must share.
 THRESHOLD = 90

@@ -40,11 +40,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, rows: int = 1 << 20) -> DataFrame:
-    """``df``, a stored table of narrow rows, marked for broadcast if it has at most ``rows`` of them."""
-    return F.broadcast(df) if df.count() <= rows else df
-
-
 def map_texts(df: DataFrame, text: str, function: Callable[[pa.RecordBatch], pa.RecordBatch],
               schema: str, chunk_bytes: int = 4 << 20) -> DataFrame:
     """Apply ``function`` to the rows in batches of about ``chunk_bytes`` of text.
@@ -59,7 +54,7 @@ def map_texts(df: DataFrame, text: str, function: Callable[[pa.RecordBatch], pa.
     return df.mapInArrow(run, schema)
 
 
-def text_udf(function: Callable[[pa.Array], pa.Array], kind: str, chunk_bytes: int = 4 << 20) -> Callable:
+def text_udf(function: Callable[[pa.Array], pa.Array], kind: str, chunk_bytes: int = 1 << 20) -> Callable:
     """``function`` of an array of texts as a column function, called on about ``chunk_bytes`` at once."""
     def run(column: pa.Array) -> pa.Array:
         batch = pa.record_batch([column], ["t"])
