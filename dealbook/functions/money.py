@@ -9,8 +9,8 @@ A double ``x`` equals ``m / 2**k`` for an integer mantissa ``m`` below
 ``2**55``: ``x * 2**k`` is exact in floating point because scaling by a power
 of two only changes the exponent.  The decimal quotient ``m / 2**k`` at 21
 places is therefore exact up to 5e-22, far below a paisa.  All of this is
-native Spark arithmetic inside whole-stage code generation.  Amounts must stay
-below 1e17 in magnitude.
+native Spark arithmetic inside whole-stage code generation.  Sums add whole
+rupees and fractions apart, so that totals up to 1e27 stay exact.
 """
 
 from __future__ import annotations
@@ -38,9 +38,26 @@ def exact(c) -> Column:
     return F.when(x == 0, F.lit(0).cast(MONEY)).otherwise(value)
 
 
+def _whole(x: Column) -> Column:
+    """The whole part of a double as an exact decimal, in two parts that fit a bigint."""
+    high = (x / F.lit(2.0 ** 40)).cast("bigint")
+    low = (x - high.cast("double") * F.lit(2.0 ** 40)).cast("bigint")
+    return (high.cast(DecimalType(17, 0)) * F.lit(2 ** 40).cast(DecimalType(13, 0))
+            + low.cast(DecimalType(14, 0))).cast(DecimalType(28, 0))
+
+
 def exact_sum(c) -> Column:
-    """Exact decimal sum; NULLs skipped, NULL when no value is present."""
-    return F.sum(exact(c))
+    """Exact decimal sum; NULLs skipped, NULL when no value is present.
+
+    The sum has 10 places.  What lies beyond is cut towards zero, which never
+    changes how a total rounds to 2 places.
+    """
+    x = _col(c)
+    whole = F.sum(_whole(x))
+    fraction = F.sum(exact(x - F.when(x < 0, F.ceil(x)).otherwise(F.floor(x)).cast("double")).cast(DecimalType(28, 21)))
+    negative = (whole < 0) | ((whole == 0) & (fraction < 0))
+    cut = F.when(negative, F.ceil(fraction, F.lit(10))).otherwise(F.floor(fraction, F.lit(10)))
+    return whole.cast(DecimalType(37, 10)) + cut.cast(DecimalType(20, 10))
 
 
 def rounded(dec, unit: int = 1) -> Column:

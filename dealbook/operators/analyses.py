@@ -279,7 +279,7 @@ def snapshot_day_changes(snapshots: DataFrame) -> DataFrame:
     nexts = pairs.where(F.col("previous_date").isNotNull()).select(
         F.col("previous_date").alias("from_date"), F.col("snapshot_date").alias("to_date"))
     cur = snapshots.select("snapshot_date", "deal_id", "stage", "amount_inr")
-    prev = (snapshots.join(nexts, snapshots.snapshot_date == nexts.from_date)
+    prev = (snapshots.join(F.broadcast(nexts), snapshots.snapshot_date == nexts.from_date)
             .select(F.col("to_date").alias("snapshot_date"), "deal_id",
                     F.col("stage").alias("prev_stage"),
                     F.col("amount_inr").alias("prev_amount"),
@@ -348,7 +348,8 @@ def data_quality_report(records: DataFrame, deals_raw: DataFrame, leads: DataFra
 def campaign_performance(campaigns: DataFrame) -> DataFrame:
     """Per campaign type and status: campaigns, planned and actual cost, overrun.
 
-    Money stays in each campaign's own currency.  ``over_budget`` counts
+    The sums assume that all campaigns use one currency: the typed table has
+    the amounts as entered and no currency.  ``over_budget`` counts
     campaigns whose actual cost exceeds the budget; ``overrun`` is the exact
     actual minus budgeted total over campaigns that have both.
     """

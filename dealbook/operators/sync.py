@@ -1,19 +1,14 @@
 """Incremental sync: delta selection, upserts, soft deletes, sync state, run reports.
 
 The merge is set-based.  Instead of replaying runs one by one, the landed
-records and tombstones are summarised per key ``(module, id)`` by one
-aggregation; partial aggregation combines a key's rows inside each task
-first, so a record re-sent many times never lands whole in one task.  Per
-key the summary keeps:
+records and tombstones are summarised per key ``(module, id)``: the winning
+landed version with its arrival position ``(run_id, page_no, pos)``, and the
+sorted runs that upserted and deleted the key.  Summaries of several merges
+combine into one by the same rules, so it doesn't matter in which order, in
+which batches or how often pages are merged.
 
-* the winning landed version: the latest arrival by ``(run_id, page_no,
-  pos)`` (``max_by``), which replaces any stored row;
-* the sorted runs that upserted the key and the runs that deleted it, which
-  are bounded by the number of runs merged.
-
-The summary then meets the stored records in one full outer join on the
-key.  Stored versions are bucketed on that key, so the join reads the store
-in place and shuffles only the changes.
+Stored records whose key no page touched pass through unread but for their
+key; only touched ones are joined with the summary.
 
 From these the run semantics follow exactly: within a run upserts apply
 first and then deletes; a delete applies only to a key that exists by then;
@@ -30,9 +25,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealbook.config import DEFAULT_CONFIG, CrmConfig
+from dealbook.functions.joins import broadcast_if_small
 from dealbook.functions.parsing import iso_utc_text, utc_instant
 
 RECORD_COLUMNS = ["module", "id", "payload", "modified_time", "extracted_at", "is_deleted"]
+RECORD_KEY = ["module", "id"]
 USER_COLUMNS = ["id", "payload", "extracted_at"]
 
 
@@ -68,6 +65,11 @@ def _arrivals(current: DataFrame, landed: DataFrame, key: list[str],
     return stored.unionByName(arriving)
 
 
+def repeated_keys(records: DataFrame) -> DataFrame:
+    """Keys that stand in more than one stored row; such rows are copies."""
+    return records.groupBy(*RECORD_KEY).agg(F.count("*").alias("n")).where("n > 1").select(*RECORD_KEY)
+
+
 def upsert_records(current: DataFrame, landed: DataFrame) -> DataFrame:
     """Insert or replace landed records by ``(module, id)``; the last arrival wins.
 
@@ -75,13 +77,17 @@ def upsert_records(current: DataFrame, landed: DataFrame) -> DataFrame:
     with ``extracted_at`` as a timestamp.  A winning landed row revives a
     deleted key.  No deletes are applied here.
     """
-    arriving = landed.select("module", "id", "run_id", "page_no", "pos", "payload",
-                             "modified_time", iso_utc_text("extracted_at").alias("extracted_at"),
-                             F.lit(False).alias("is_deleted"))
-    values = ["payload", "modified_time", "extracted_at", "is_deleted"]
-    both = _arrivals(current, arriving, ["module", "id"], values)
-    return (both.groupBy("module", "id").agg(F.max_by("value", "arrival").alias("v"))
-            .select("module", "id", *[F.col("v")[c].alias(c) for c in values]))
+    value = F.struct("payload", "modified_time", iso_utc_text("extracted_at").alias("extracted_at"),
+                     F.lit(False).alias("is_deleted"))
+    arriving = (landed.groupBy(*RECORD_KEY)
+                .agg(F.max_by(value, F.struct("run_id", "page_no", "pos")).alias("v"))
+                .select(*RECORD_KEY, "v.*"))
+    copies = repeated_keys(current)
+    keys = broadcast_if_small(arriving.select(*RECORD_KEY).union(copies).distinct())
+    single = (current.join(F.broadcast(copies) if copies.isEmpty() else copies, RECORD_KEY, "left_semi")
+              .dropDuplicates(RECORD_KEY).join(arriving, RECORD_KEY, "left_anti"))
+    return (current.join(keys, RECORD_KEY, "left_anti").select(*RECORD_COLUMNS)
+            .unionByName(single.select(*RECORD_COLUMNS)).unionByName(arriving))
 
 
 def apply_deletes(records: DataFrame, tombstones: DataFrame,
@@ -117,8 +123,8 @@ def change_summary(landed: DataFrame, tombstones: DataFrame,
     """One row per changed key: its latest landed version and the runs that touched it.
 
     Columns: module, id, payload, modified_time, extracted_at (of the latest
-    upsert, NULL for delete-only keys), up_runs, del_runs (sorted run ids).
-    Only landed data is shuffled here; a key's rows are combined map-side.
+    upsert, NULL for delete-only keys), arrival (its position), up_runs,
+    del_runs (sorted run ids).  Only landed data is shuffled here; a key's rows are combined map-side.
     """
     exempt = list(config.delete_exempt)
     value = F.struct("payload", "modified_time",
@@ -133,12 +139,33 @@ def change_summary(landed: DataFrame, tombstones: DataFrame,
                        F.lit(None).cast(upserts.schema["arrival"].dataType).alias("arrival"),
                        F.lit(None).cast("long").alias("up_run"), F.col("run_id").alias("del_run")))
     return (upserts.unionByName(deletes).groupBy("module", "id")
-            .agg(F.max_by("value", "arrival").alias("v"),
+            .agg(F.max_by("value", "arrival").alias("v"), F.max("arrival").alias("arrival"),
                  F.array_sort(F.collect_set("up_run")).alias("up_runs"),
                  F.array_sort(F.collect_set("del_run")).alias("del_runs"))
             .select("module", "id", F.col("v.payload").alias("payload"),
                     F.col("v.modified_time").alias("modified_time"),
-                    F.col("v.extracted_at").alias("extracted_at"), "up_runs", "del_runs"))
+                    F.col("v.extracted_at").alias("extracted_at"), "arrival", "up_runs", "del_runs"))
+
+
+def combine_changes(changes: DataFrame) -> DataFrame:
+    """One row per key from the summaries of several merges, in any order and with repeats."""
+    def runs(name):
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
+    return (changes.groupBy(*RECORD_KEY)
+            .agg(F.max_by(F.struct("payload", "modified_time", "extracted_at"), "arrival").alias("v"),
+                 F.max("arrival").alias("arrival"), runs("up_runs"), runs("del_runs"))
+            .select(*RECORD_KEY, "v.*", "arrival", "up_runs", "del_runs"))
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame, copies: DataFrame) -> DataFrame:
+    """The current records: ``stored`` ones with a :func:`change_summary` applied.
+
+    ``copies`` are the :func:`repeated_keys` of ``stored``; one row of each stays.
+    """
+    keys = broadcast_if_small(changes.select(*RECORD_KEY).union(copies).distinct())
+    touched = stored.join(keys, RECORD_KEY, "left_semi").dropDuplicates(RECORD_KEY)
+    return (stored.join(keys, RECORD_KEY, "left_anti").select(*RECORD_COLUMNS)
+            .unionByName(merged_records(join_changes(touched, changes))))
 
 
 def join_changes(current: DataFrame, changes: DataFrame, how: str = "full_outer") -> DataFrame:
@@ -147,8 +174,7 @@ def join_changes(current: DataFrame, changes: DataFrame, how: str = "full_outer"
     Columns: module, id, payload, modified_time, extracted_at (the latest
     upsert's, else the stored row's), stored (the key was in ``current``),
     stored_deleted, up_runs, del_runs.  ``how="right"`` keeps changed keys
-    only.  When ``current`` is a store version bucketed on the key, the join
-    reads it in place and shuffles only the changes.
+    only.
     """
     stored = current.select("module", "id", "payload", "modified_time", "extracted_at",
                             F.col("is_deleted").alias("stored_deleted"),
@@ -243,9 +269,15 @@ def run_changes(history: DataFrame) -> DataFrame:
                  F.sum("newly_flagged").alias("newly_flagged")))
 
 
-def fetched_counts(landed: DataFrame) -> DataFrame:
-    """Landed record rows per run and module (repeats within a run counted)."""
-    return landed.groupBy("run_id", "module").agg(F.count(F.lit(1)).alias("fetched"))
+def page_counts(landed: DataFrame) -> DataFrame:
+    """Landed record rows per page (repeats within a run counted)."""
+    return landed.groupBy("run_id", "module", "page_no").agg(F.count(F.lit(1)).alias("records"))
+
+
+def fetched_counts(counts: DataFrame) -> DataFrame:
+    """Landed record rows per run and module, from :func:`page_counts` with or without repeats."""
+    pages = counts.groupBy("run_id", "module", "page_no").agg(F.max("records").alias("records"))
+    return pages.groupBy("run_id", "module").agg(F.sum("records").alias("fetched"))
 
 
 def sync_report(current: DataFrame, history: DataFrame, fetched: DataFrame,
@@ -260,7 +292,8 @@ def sync_report(current: DataFrame, history: DataFrame, fetched: DataFrame,
     per-run aggregates, so the windows span tiny frames.
     """
     grid = sync_runs.select("run_id", F.explode("modules").alias("module")).distinct()
-    held0 = (current.where(~F.col("is_deleted")).groupBy("module")
+    held0 = (current.select(*RECORD_KEY, "is_deleted").dropDuplicates(RECORD_KEY)
+             .where(~F.col("is_deleted")).groupBy("module")
              .agg(F.count(F.lit(1)).alias("held0")))
     changes = run_changes(history)
     marks = sync_state.select("module", F.col("watermark").isNotNull().alias("had_mark"))
@@ -296,7 +329,8 @@ def advance_sync_state(sync_state: DataFrame, sync_runs: DataFrame,
     The watermark is the last run's start (so edits made during the run are
     fetched again next time), ``last_run_at`` its end and ``records_seen`` the
     records it landed for the module (0 when none).  Modules no run synced
-    keep their stored row.  ``fetched`` holds :func:`fetched_counts`.
+    keep their stored row, as do modules whose stored watermark is newer.
+    ``fetched`` holds :func:`fetched_counts`.
     """
     synced = sync_runs.select("run_id", "started_at", "finished_at",
                               F.explode("modules").alias("module"))
@@ -309,6 +343,9 @@ def advance_sync_state(sync_state: DataFrame, sync_runs: DataFrame,
              .select("module", iso_utc_text("finished_at").alias("last_run_at"),
                      iso_utc_text("started_at").alias("watermark"),
                      F.coalesce("fetched", F.lit(0)).cast("long").alias("records_seen")))
+    marks = sync_state.select("module", utc_instant("watermark").alias("_stored"))
+    moved = (moved.join(marks, "module", "left")
+             .where(F.col("_stored").isNull() | (utc_instant("watermark") >= F.col("_stored"))).drop("_stored"))
     kept = sync_state.join(moved.select("module"), "module", "left_anti")
     return kept.select("module", "last_run_at", "watermark", "records_seen").unionByName(moved)
 

@@ -7,7 +7,6 @@ registering them again replaces the definitions and changes no result.
 
 from __future__ import annotations
 
-import re
 from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -177,20 +176,15 @@ def view_rows(views: Mapping[str, DataFrame], name: str,
     return views[name].limit(min(int(limit), MAX_ROW_LIMIT))
 
 
-_READ_ONLY = re.compile(r"^\s*(\(\s*)*(select|with|values|table|from)\b", re.IGNORECASE)
-
-
 def adhoc_sql(spark: SparkSession, views: Mapping[str, DataFrame],
               tables: Mapping[str, DataFrame], sql: str, args=None) -> DataFrame:
     """Run a user's SELECT over the views and stored tables (Spark SQL dialect).
 
-    Statements that do not start as a query are refused; the caller's own
-    rights on the data remain the real protection.
+    The text runs as a subquery, which Spark only accepts of a query, so
+    statements that write are refused before anything runs.
     """
-    if not _READ_ONLY.match(sql or ""):
-        raise ValueError("only read-only queries (SELECT / WITH) are accepted")
     register_views(spark, views, tables)
-    return spark.sql(sql, args=args)
+    return spark.sql(f"SELECT * FROM (\n{sql or ''}\n)", args=args)
 
 
 def metadata_report(row_counts: DataFrame, sync_state: DataFrame,

@@ -13,11 +13,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealbook.config import DEFAULT_CONFIG, CrmConfig
+from dealbook.functions.joins import broadcast_if_small
 from dealbook.operators import entities, snapshots as snaps, sync
 from dealbook.plans.store import TableStore
 from dealbook.sources import pages
@@ -37,6 +37,12 @@ class Landing:
     user_pages: DataFrame
     sync_runs: DataFrame
 
+    def of_modules(self, modules: Sequence[str]) -> "Landing":
+        """The pages of these modules, with runs that sync these and no others."""
+        wanted = F.array(*map(F.lit, modules))
+        return Landing(self.landed_pages.where(F.col("module").isin(list(modules))), self.user_pages,
+                       self.sync_runs.withColumn("modules", wanted))
+
     def only(self, run_ids: Sequence[int] | None) -> "Landing":
         return Landing(sync.restrict_runs(self.landed_pages, run_ids),
                        sync.restrict_runs(self.user_pages, run_ids),
@@ -79,63 +85,61 @@ def snapshot_history(store: TableStore) -> DataFrame:
             .unionByName(conform(frozen, SNAPSHOT_SCHEMA)))
 
 
-def records(store: TableStore, before: str | None = None) -> DataFrame:
-    return store.read("records", RECORDS_SCHEMA, before)
+def _seeded(store: TableStore, table: str, schema) -> DataFrame:
+    """A table as it was when the store was started."""
+    return conform(store.spark.read.parquet(store.commits(table)[0]["path"]), schema)
+
+
+def _merged(store: TableStore, table: str) -> DataFrame:
+    """What all merges have written to a table, together."""
+    return store.spark.read.parquet(*[c["path"] for c in store.commits(table)])
 
 
-RECORD_KEY = ["module", "id"]
+def records(store: TableStore) -> DataFrame:
+    """The current records: the seeded ones with the changes of all merges applied."""
+    stored = _seeded(store, "records", RECORDS_SCHEMA)
+    if store.current("record_changes") is None:
+        return stored
+    changes = sync.combine_changes(_merged(store, "record_changes"))
+    return conform(sync.apply_changes(stored, changes, store.read("repeated_keys")), RECORDS_SCHEMA)
 
 
 def merge_runs(store: TableStore, landing: Landing, full: bool = False,
-               config: CrmConfig = DEFAULT_CONFIG, version: str | None = None,
-               buckets: int | None = None) -> DataFrame:
-    """Merge every run of ``landing`` into the store's records.
-
-    Only the change summary (the size of the landed data) is cached; the
-    records are rewritten from the full join, and the report reads just the
-    changed keys with the stored ``(module, id, is_deleted)`` columns.
-
-    Writes the new ``records`` version, the per-run ``sync_report`` and then
-    the advanced ``sync_state``, and commits the three together once all are
-    written, so readers never see state ahead of its data.  Returns the
-    report.  Passing the same ``version`` again rewrites that version from
-    the same base, so a replayed merge changes nothing.
-
-    Records versions are bucketed on ``(module, id)``: the bucket count of the
-    base version is kept, so every later merge reads the store in place and
-    shuffles only the landed changes.  A base that is not bucketed (a seeded
-    input table) is shuffled once, with ``buckets`` buckets (default: the
-    session's shuffle partitions), and exact copies of a key collapse to one.
+               config: CrmConfig = DEFAULT_CONFIG, version: str | None = None) -> DataFrame:
+    """Merge every run of ``landing`` into the store; returns these runs' report.
+
+    A merge writes only what its pages change: a summary per changed key, the
+    number of records on each page and the runs.  The stored records stay as
+    they are; :func:`records` applies all summaries.  The report and the sync
+    state are then derived from all merges so far and committed last, so
+    readers never see state ahead of its data.  Pages may arrive in any order,
+    in any batches and again: the result is that of one merge of all of them.
+    Passing the same ``version`` again rewrites that version.
     """
-    base = store.current("records", before=version)
-    current = records(store, before=version)
-    spec = store.bucket_spec(base)
-    if spec is None:
-        current = current.dropDuplicates(RECORD_KEY)
-        spec = (buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions")), RECORD_KEY)
-    state = store.read("sync_state", SYNC_STATE_SCHEMA, before=version)
-    version = version or store.next_version("records")
-    rows = pages.ingest_record_pages(landing.landed_pages, with_fetched_at=True)
-    landed = pages.land_records(rows)
-    fetched = sync.fetched_counts(landed).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = _seeded(store, "records", RECORDS_SCHEMA)
+    if store.current("repeated_keys") is None:
+        store.write("repeated_keys", sync.repeated_keys(stored))
+    version = version or store.next_version("record_changes")
+    landed = pages.land_records(pages.ingest_record_pages(landing.landed_pages, with_fetched_at=True))
     tombstones = pages.ingest_delete_pages(landing.landed_pages)
-    changes = sync.change_summary(landed, tombstones, config).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        merged = sync.merged_records(sync.join_changes(current, changes))
-        changed_keys = sync.join_changes(sync.key_flags(current), changes, how="right")
-        written = [
-            store.write_uncommitted("records", merged, version, bucket_by=spec),
-            store.write_uncommitted("sync_report", sync.sync_report(
-                current, changed_keys, fetched, state, landing.sync_runs, full), version),
-            store.write_uncommitted("sync_state", sync.advance_sync_state(
-                state, landing.sync_runs, fetched), version),
-        ]
-        store.commit(written)
-    finally:
-        changes.unpersist()
-        fetched.unpersist()
-    return store.spark.read.parquet(written[1][2]).select(SYNC_REPORT_COLUMNS)
+    store.commit([
+        store.write_uncommitted("record_changes", sync.change_summary(landed, tombstones, config), version),
+        store.write_uncommitted("page_counts", sync.page_counts(landed), version),
+        store.write_uncommitted("merged_runs", landing.sync_runs, version)])
+    changes = sync.combine_changes(_merged(store, "record_changes"))
+    fetched = sync.fetched_counts(_merged(store, "page_counts"))
+    runs = _merged(store, "merged_runs").distinct()
+    state = _seeded(store, "sync_state", SYNC_STATE_SCHEMA)
+    keys = broadcast_if_small(changes.select(*sync.RECORD_KEY))
+    touched = sync.key_flags(stored.join(keys, sync.RECORD_KEY, "left_semi")).dropDuplicates(sync.RECORD_KEY)
+    history = sync.join_changes(touched, changes, how="right")
+    written = [
+        store.write_uncommitted("sync_report", sync.sync_report(stored, history, fetched, state, runs, full), version),
+        store.write_uncommitted("sync_state", sync.advance_sync_state(state, runs, fetched), version)]
+    store.commit(written)
+    own = landing.sync_runs.select("run_id", F.explode("modules").alias("module")).distinct()
+    return (store.spark.read.parquet(written[0][2]).join(own, ["run_id", "module"], "left_semi")
+            .select(SYNC_REPORT_COLUMNS).orderBy("run_id", "module"))
 
 
 def merge_users(store: TableStore, landing: Landing, version: str | None = None) -> DataFrame:
@@ -150,9 +154,7 @@ def build_typed_tables(store: TableStore, config: CrmConfig = DEFAULT_CONFIG,
                        parallelism: int = 4) -> DataFrame:
     """Write the nine typed tables from the current records and users.
 
-    Each table reads only its module's rows (the store is sorted by module
-    inside each bucket, so other modules' row groups are skipped); the tables
-    are written by concurrent Spark jobs and committed together once all
+    Each table reads only its module's rows; the tables are written by concurrent Spark jobs and committed together once all
     writes complete.  Returns ``(table_name, rows)`` per table, counted by
     the write itself.
     """
@@ -179,29 +181,39 @@ def build_typed_tables(store: TableStore, config: CrmConfig = DEFAULT_CONFIG,
                                        "table_name string, rows bigint")
 
 
-def snapshot_open_deals(store: TableStore, as_of, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+def snapshot_open_deals(store: TableStore, as_of, config: CrmConfig = DEFAULT_CONFIG,
+                        deals: DataFrame | None = None) -> DataFrame:
     """Freeze the open deals of the current records under ``as_of``; returns the history.
 
     Only the ``as_of`` date changes: its rows are replaced by this freeze,
-    which may be empty.  Running it twice gives the same history.
+    which may be empty.  Running it twice gives the same history.  ``deals``
+    are the typed deals, if they are at hand.
     """
     day = snaps.parse_as_of(as_of)
-    rows = snaps.open_deal_rows(entities.deals(records(store), config), day)
+    rows = snaps.open_deal_rows(deals if deals is not None else entities.deals(records(store), config), day)
     store.write(f"{HISTORY}/{day.isoformat()}", conform(rows, SNAPSHOT_SCHEMA))
     return snapshot_history(store)
 
 
 def daily_refresh(store: TableStore, landing: Landing, run_id: int, as_of,
-                  config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+                  config: CrmConfig = DEFAULT_CONFIG, modules: Sequence[str] | None = None,
+                  full: bool = False) -> DataFrame:
     """The daily job for one run: users, records and deletes, state, typed tables, snapshot.
 
+    ``modules`` limits records, deletes and state to the named modules, which
+    then count as synced even if the run landed nothing for them; ``full``
+    reports them as full pulls.  Unknown names are refused before any write.
     Steps run in order and stop at the first failure.  Returns the run's
     sync report.
     """
     day = snaps.parse_as_of(as_of)
     run = landing.only([run_id])
+    if modules is not None:
+        if unknown := sorted(set(modules) - set(config.modules)):
+            raise ValueError(f"unknown modules: {', '.join(unknown)}")
+        run = run.of_modules(modules)
     merge_users(store, run)
-    report = merge_runs(store, run, config=config)
+    report = merge_runs(store, run, full, config)
     build_typed_tables(store, config)
-    snapshot_open_deals(store, day, config)
+    snapshot_open_deals(store, day, config, store.read("typed_deals"))
     return report

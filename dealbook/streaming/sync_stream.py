@@ -2,17 +2,12 @@
 
 Landed page files are read as a file stream with ``trigger(availableNow)``;
 the checkpoint records which files were merged, so a restart reads only new
-files.  Each micro-batch runs the same set-based merge as the batch job and
-writes a records version named after the batch id, based on the newest
-version *older* than that id.  A replayed batch therefore rewrites its own
-version from the same base and changes nothing.  Pages already merged by an
-earlier batch (a page landed again later) are dropped against a ledger of
-the newest run's merged pages and, for older runs, by run id, so a late
-copy can never roll a record back.
-
-No event-time watermark is used: a late record is never dropped.  Pages of
-one run should land together (one file or one atomic directory move), so a
-run's upserts and deletes reach the same batch.
+files.  Each micro-batch writes the changes of its pages as a version named
+after the batch id, so a replayed batch rewrites its own version.  The order
+of a run's events is kept with the changes: pages may arrive late, again, or
+split over batches, and the records are those of one merge of all pages.
+
+No event-time watermark is used: a late record is never dropped.
 """
 
 from __future__ import annotations
@@ -20,7 +15,6 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealbook.config import DEFAULT_CONFIG, CrmConfig
 from dealbook.operators import entities, reports
@@ -28,48 +22,16 @@ from dealbook.plans import refresh
 from dealbook.plans.store import TableStore
 from dealbook.sources.tables import LANDED_PAGES_SCHEMA, conform
 
-PAGE_KEY = ["run_id", "module", "kind", "page_no"]
-
-
 def _batch_version(batch_id: int) -> str:
     return f"{batch_id + 1:010d}"
 
 
-def _new_pages(store: TableStore, batch: DataFrame, version: str) -> DataFrame:
-    """Pages of the batch not merged by an earlier batch; updates the ledger.
-
-    Runs land in order, so a page of a run older than the newest merged run
-    is a late copy and is dropped by its run id; only the newest run's page
-    keys are kept in the ledger, which bounds it by one run's pages.
-    """
-    keys = batch.select(*PAGE_KEY).distinct()
-    if store.current("merged_pages", before=version) is not None:
-        seen = store.read("merged_pages", before=version)
-        newest = seen.agg(F.max("run_id")).first()[0]
-        fresh = batch.join(seen, PAGE_KEY, "left_anti")
-        if newest is not None:
-            fresh = fresh.where(F.col("run_id") >= newest)
-        ledger = seen.unionByName(fresh.select(*PAGE_KEY).distinct())
-    else:
-        fresh = batch
-        ledger = keys
-    last = ledger.agg(F.max("run_id").alias("last"))
-    kept = ledger.join(last, ledger.run_id == last["last"], "left_semi")
-    store.write("merged_pages", kept.distinct(), version)
-    return fresh
-
-
-def merge_batch(store: TableStore, sync_runs: DataFrame, user_pages: DataFrame | None,
-                config: CrmConfig, after_merge: Callable[[TableStore, str], None] | None):
+def merge_batch(store: TableStore, sync_runs: DataFrame, config: CrmConfig,
+                after_merge: Callable[[TableStore, str], None] | None):
     """The ``foreachBatch`` function: merge one micro-batch of landed pages."""
     def run(batch: DataFrame, batch_id: int) -> None:
         version = _batch_version(batch_id)
-        pages = _new_pages(store, conform(batch, LANDED_PAGES_SCHEMA), version)
-        runs = pages.select("run_id").distinct()
-        batch_runs = sync_runs.join(runs, "run_id", "left_semi")
-        users = (user_pages.join(runs, "run_id", "left_semi")
-                 if user_pages is not None else None)
-        landing = refresh.Landing(pages, users, batch_runs)
+        landing = refresh.Landing(conform(batch, LANDED_PAGES_SCHEMA), None, sync_runs)
         refresh.merge_runs(store, landing, config=config, version=version)
         if after_merge is not None:
             after_merge(store, version)
@@ -84,7 +46,8 @@ def stream_sync(spark: SparkSession, landing_folder: str, store: TableStore,
 
     ``store`` must already hold ``records`` and ``sync_state`` (see
     :func:`dealbook.plans.refresh.seed_store`) and be advanced only by this
-    stream and its checkpoint, since batch ids name the versions.  Runs until
+    stream and its checkpoint, since batch ids name the versions.  ``sync_runs``
+    is the log of the runs whose pages land here.  Runs until
     the files present at start are merged, then stops; call again to pick up
     new files.
     """
@@ -92,7 +55,7 @@ def stream_sync(spark: SparkSession, landing_folder: str, store: TableStore,
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     query = (reader.parquet(landing_folder).writeStream
-             .foreachBatch(merge_batch(store, sync_runs, None, config, after_merge))
+             .foreachBatch(merge_batch(store, sync_runs, config, after_merge))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())

@@ -5,10 +5,8 @@ import re
 
 import pytest
 
-from dealbook.operators import sync
 from dealbook.plans import jobs, refresh
 from dealbook.plans.store import TableStore
-from dealbook.sources import pages
 from tests.oracle import data_dir
 
 
@@ -44,14 +42,14 @@ def test_report_parses_only_the_keys_it_reads(spark, folder):
     assert "Deal_Name" not in parse and "Next_Step" not in parse
 
 
-def test_merge_over_a_bucketed_version_shuffles_only_changes(spark, folder, scratch):
+def test_merge_leaves_untouched_records_in_place(spark, folder, scratch):
     store = refresh.seed_store(TableStore(spark, os.path.join(scratch, "plan-store")), folder)
-    landing = refresh.Landing.from_folder(spark, folder)
-    refresh.merge_runs(store, landing.only([1]))
-    current = refresh.records(store)
-    run = landing.only([2])
-    landed = pages.land_records(pages.ingest_record_pages(run.landed_pages, with_fetched_at=True))
-    history = sync.key_history(current, landed, pages.ingest_delete_pages(run.landed_pages))
-    plan = plan_of(history)
-    assert "Bucketed: true" in plan
-    assert len(re.findall(r"Exchange hashpartitioning\(module#\d+, id#\d+", plan)) == 1
+    refresh.merge_runs(store, refresh.Landing.from_folder(spark, folder).only([1]))
+    plan = plan_of(refresh.records(store))
+    untouched = plan[plan.index("Union"):plan.index("LeftAnti") + 600].split("BroadcastExchange")[0]
+    assert "BroadcastHashJoin" in untouched and "Sort" not in untouched and "Exchange hash" not in untouched
+
+
+def test_snapshot_dates_are_joined_without_a_shuffle_on_the_date(spark, folder):
+    plan = plan_of(jobs.snapshot_day_changes(spark, folder))
+    assert re.search(r"BroadcastHashJoin \[snapshot_date", plan)

@@ -3,6 +3,9 @@
 Every deal, name and amount below is made up for the test.
 """
 
+import pytest
+import os
+from decimal import Decimal
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -159,3 +162,28 @@ def test_deleted_rows_are_not_typed(spark):
     recs = records_frame(spark, [("Deals", "1", {"id": "1"}, None, True),
                                  ("Deals", "2", {"id": "2"}, None, False)])
     assert [r.id for r in entities.deals(recs).collect()] == ["2"]
+
+
+def test_large_money_sums_stay_exact(spark):
+    from dealbook.functions.money import as_money, exact_sum
+    amounts = [1e18, 0.25, 2.0 ** 70, -3.5, 1e17]
+    df = spark.createDataFrame([(x,) for x in amounts], "x double")
+    assert df.agg(exact_sum("x")).first()[0] == sum(map(Decimal, amounts))
+    small = spark.createDataFrame([(0.125,), (10.0,), (-0.25,)], "x double")
+    assert small.agg(as_money(exact_sum("x"))).first()[0] == 9.88
+
+
+def test_trailing_newline_is_no_date(spark):
+    from dealbook.functions.parsing import utc_date
+    df = spark.createDataFrame([("2026-05-01\n",), ("2026-05-01",)], "d string")
+    assert [r[0] is None for r in df.select(utc_date("d")).collect()] == [True, False]
+
+
+def test_adhoc_sql_refuses_statements_that_write(spark, scratch):
+    from pyspark.errors import ParseException
+    from dealbook.plans.catalog import adhoc_sql
+    assert adhoc_sql(spark, {}, {}, "WITH a AS (SELECT 1 AS x) SELECT x FROM a ORDER BY x -- done").first().x == 1
+    for start in ("WITH a AS (SELECT 1 AS x)", "FROM (SELECT 1 AS x) a"):
+        with pytest.raises(ParseException):
+            adhoc_sql(spark, {}, {}, f"{start} INSERT OVERWRITE DIRECTORY '{scratch}/none' USING parquet SELECT 1 AS x")
+    assert not os.path.exists(f"{scratch}/none")
