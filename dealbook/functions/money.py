@@ -54,7 +54,9 @@ def exact_sum(c) -> Column:
     """
     x = _col(c)
     whole = F.sum(_whole(x))
-    fraction = F.sum(exact(x - F.when(x < 0, F.ceil(x)).otherwise(F.floor(x)).cast("double")).cast(DecimalType(28, 21)))
+    # a double of 2**53 or more is whole
+    part = F.when(F.abs(x) < 2.0 ** 53, x - x.try_cast("bigint").cast("double")).otherwise(F.lit(0.0))
+    fraction = F.sum(exact(part).cast(DecimalType(28, 21)))
     negative = (whole < 0) | ((whole == 0) & (fraction < 0))
     cut = F.when(negative, F.ceil(fraction, F.lit(10))).otherwise(F.floor(fraction, F.lit(10)))
     return whole.cast(DecimalType(37, 10)) + cut.cast(DecimalType(20, 10))

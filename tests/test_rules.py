@@ -3,11 +3,11 @@
 Every deal, name and amount below is made up for the test.
 """
 
-import pytest
+import datetime as dt
 import os
 from decimal import Decimal
-import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from dealbook.functions import fiscal_year, utc_date, utc_timestamp
