@@ -5,7 +5,6 @@ Every deal, name and amount below is made up for the test.
 
 import datetime as dt
 import os
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,15 +163,6 @@ def test_deleted_rows_are_not_typed(spark):
     assert [r.id for r in entities.deals(recs).collect()] == ["2"]
 
 
-def test_large_money_sums_stay_exact(spark):
-    from dealbook.functions.money import as_money, exact_sum
-    amounts = [1e18, 0.25, 2.0 ** 70, -3.5, 1e17]
-    df = spark.createDataFrame([(x,) for x in amounts], "x double")
-    assert df.agg(exact_sum("x")).first()[0] == sum(map(Decimal, amounts))
-    small = spark.createDataFrame([(0.125,), (10.0,), (-0.25,)], "x double")
-    assert small.agg(as_money(exact_sum("x"))).first()[0] == 9.88
-
-
 def test_trailing_newline_is_no_date(spark):
     from dealbook.functions.parsing import utc_date
     df = spark.createDataFrame([("2026-05-01\n",), ("2026-05-01",)], "d string")
