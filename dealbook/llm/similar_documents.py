@@ -8,9 +8,9 @@ texts that may be similar. Only within families of such texts are the
 sets themselves compared.
 
 The points are dealt to tasks so that no pair is missed. Texts that differ in
-at most d shingles agree in at least one of d + 1 ranges of the hashes. So each
-text is filed once under each of its ranges, and one tree is built per set of
-texts that meet in a range.
+at most d shingles have the same shingles in all but d ranges of the hashes. So
+each text is filed under each range in which it has shingles, and one tree is
+built per set of texts that meet in a range.
 """
 
 from __future__ import annotations
@@ -70,12 +70,20 @@ def size_class(size: int) -> int:
     return number
 
 
+def most_differences(size: int, other: int, threshold: int) -> int:
+    """Hashes that only one of two similar sets can have, for sets of ``size`` and at most ``other`` hashes."""
+    other = min(other, 100 * size // threshold)         # a larger set isn't similar
+    return (size + other) * (100 - threshold) // (100 + threshold)
+
+
 def range_keys(hashes: np.ndarray, threshold: int) -> np.ndarray:
     """Keys under which every similar set shares at least one with this set.
 
-    Similar sets meet in the class of the larger one. Its sets have at most
-    ``d`` hashes that only one of them has, so the hashes are cut into
-    d + 1 ranges; the key is the range and all hashes in it.
+    Similar sets meet in the class of the larger one, which cuts the hashes
+    into ranges; a key is a range and all hashes in it. Each hash that only one
+    set has spoils one range at most. So a set with hashes in more ranges than
+    that shares one of these with any similar set. The few sets whose hashes
+    lie in fewer ranges are filed under their empty ranges too.
     """
     keys, own = [], size_class(len(hashes))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes))])
@@ -83,11 +91,15 @@ def range_keys(hashes: np.ndarray, threshold: int) -> np.ndarray:
         if number > own and 100 * len(hashes) < threshold * class_start(number):
             break                           # too small for any set of the next class
         largest = class_start(number + 1) - 1
-        ranges = (100 - threshold) * largest // threshold + 1
+        spoilt = most_differences(largest, largest, threshold)
+        ranges = spoilt + spoilt // 16 + 4  # some more, as a few stay empty
         starts = (np.arange(ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges))
         edges = np.append(np.searchsorted(hashes, starts), len(hashes))
         place = np.uint64(number << 40) + np.arange(ranges, dtype=np.uint64)
-        keys.append(mix(sums[edges[1:]] - sums[edges[:-1]] + mix(place)))
+        found = mix(sums[edges[1:]] - sums[edges[:-1]] + mix(place))
+        filled = edges[1:] > edges[:-1]
+        enough = filled.sum() > most_differences(len(hashes), largest, threshold)
+        keys.append(found[filled] if enough else found)
     return np.concatenate(keys)
 
 
@@ -267,19 +279,19 @@ def group_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", words
     meetings = stored(meeting_sets(filed_sets(docs, text, words, threshold)), "meetings")
     members = in_tiles(meetings, "meeting", tile).join(points, "same")
     families = components(by_task(members, possible_links, "<u4", threshold))
-    # one row of each set in a family gives its hashes
+    # one row of each set in a family gives its hashes, to each task that compares it
     chosen = found.join(families.withColumnRenamed("node", "same"), "same").groupBy("same", "component") \
         .agg(F.min("i").alias("i"))
-    chosen = docs.select(docs[id].alias("i"), docs[text].cast("string").alias("t")) \
-        .join(broadcast_if_small(stored(chosen, "family-members")), "i")
+    chosen = stored(in_tiles(stored(chosen, "family-members"), "component", tile).select("i", "task", "same"), "family-tasks")
+    chosen = docs.select(docs[id].alias("i"), docs[text].cast("string").alias("t")).join(broadcast_if_small(chosen), "i")
 
     def hashes(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch([batch["component"], batch["same"],
+        return pa.record_batch([batch["task"], batch["same"],
                                 pa.array([s.tobytes() for s in shingle_sets(batch["t"], words)], pa.binary())],
-                               ["component", "same", "data"])
+                               ["task", "same", "data"])
 
-    sets = map_texts(chosen, "t", hashes, "component long, same long, data binary")
-    linked = components(by_task(in_tiles(sets, "component", tile), true_links, "<u8", threshold))
+    sets = map_texts(chosen, "t", hashes, "task long, same long, data binary")
+    linked = components(by_task(sets, true_links, "<u8", threshold))
     least = found.filter("n > 0").groupBy("same").agg(F.min("i").alias("least"))
     classes = least.join(linked.withColumnRenamed("node", "same"), "same", "left") \
         .withColumn("component", F.coalesce("component", "same"))

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from dealbook.llm.components import components
 from dealbook.llm.conversations import format_chats
 from dealbook.llm.language_model import score
 from dealbook.llm.mixing import mix_sources, parts, schedule
-from dealbook.llm.similar_documents import group_similar
+from dealbook.llm.similar_documents import group_similar, range_keys
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -90,3 +91,16 @@ def test_snapshots_of_chats_go(spark):
     assert found.keys() == {2, 4, 5}
     assert found[2].text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n<|im_start|>user\nbye<|im_end|>\n"
     assert found[4].turns == 3
+
+
+@pytest.mark.parametrize("threshold", [80, 90, 97])
+def test_similar_sets_share_a_key(threshold):
+    rng = np.random.default_rng(threshold)
+    for size in [*range(1, 60), *rng.integers(60, 3000, 60)]:
+        other = int(rng.integers(size, 100 * size // threshold + 1))
+        common = min(size, -(-threshold * (size + other) // (100 + threshold)))     # the least that similar sets share
+        if 100 * common < threshold * (size + other - common):
+            continue
+        values = rng.integers(0, 1 << 64, size + other, dtype=np.uint64)
+        a, b = np.unique(values[:size]), np.unique(np.concatenate([values[:common], values[size:size + other - common]]))
+        assert len(np.intersect1d(range_keys(a, threshold), range_keys(b, threshold)))
