@@ -410,3 +410,40 @@ def stale_open_deals(deals: DataFrame, as_of, days: int = 30) -> DataFrame:
                  F.count_if(last.isNull()).alias("no_activity"),
                  money_sum("amount_inr").alias("value_inr"))
             .orderBy("owner_name", "stage"))
+
+
+def lead_source_revenue(leads: DataFrame, deals: DataFrame) -> DataFrame:
+    """Per lead source: leads, converted leads, and the deals and won value they led to.
+
+    A deal counts once per source, however many of its leads became that deal.
+    """
+    sources = leads.groupBy("lead_source").agg(
+        F.count(F.lit(1)).alias("leads"), F.count_if("is_converted").alias("converted"))
+    links = leads.where("converted_deal_id is not null") \
+        .select("lead_source", F.col("converted_deal_id").alias("id")).distinct()
+    value = (links.join(deals.dropDuplicates(["id"]), "id")
+             .groupBy(F.col("lead_source").alias("source"))
+             .agg(F.count(F.lit(1)).alias("deals"), F.count_if("is_won").alias("won_deals"),
+                  money_sum(F.when(F.col("is_won"), F.col("amount_inr"))).alias("won_inr")))
+    return (sources.join(value, F.col("lead_source").eqNullSafe(F.col("source")), "left")
+            .select("lead_source", "leads", "converted",
+                    F.coalesce("deals", F.lit(0).cast("long")).alias("deals"),
+                    F.coalesce("won_deals", F.lit(0).cast("long")).alias("won_deals"), "won_inr"))
+
+
+def snapshot_outcomes(snapshots: DataFrame, deals: DataFrame) -> DataFrame:
+    """Per snapshot date and track: what the deals open then have become, and the value expected then.
+
+    A deal that is no longer live, or has no stage, counts as gone.
+    """
+    now = deals.dropDuplicates(["id"]).select(
+        F.col("id").alias("deal_id"), "is_won", "is_lost", "is_open", F.col("amount_inr").alias("amount_now"))
+    known = F.coalesce(F.col("is_won") | F.col("is_lost") | F.col("is_open"), F.lit(False))
+    return snapshots.join(now, "deal_id", "left").groupBy("snapshot_date", "pipeline").agg(
+        F.count(F.lit(1)).alias("open_deals"),
+        F.count_if("is_won").alias("now_won"),
+        F.count_if("is_lost").alias("now_lost"),
+        F.count_if("is_open").alias("now_open"),
+        F.count_if(~known).alias("now_gone"),
+        money_sum(weighted_value("amount_inr", "probability")).alias("weighted_inr"),
+        money_sum(F.when(F.col("is_won"), F.col("amount_now"))).alias("won_inr"))

@@ -231,3 +231,30 @@ WHERE is_open AND (last_activity_time IS NULL
                    OR last_activity_time < TIMESTAMP '2027-01-05 00:00:00' - INTERVAL 30 DAY)
 GROUP BY owner_name, stage
 """)
+
+LEAD_SOURCE_REVENUE_SQL = with_deals(f"""
+, leads AS ({TYPED_LEADS_SQL}),
+won AS (
+  SELECT lead_source, count(*) AS deals, count(*) FILTER (WHERE is_won) AS won_deals,
+    {money('CASE WHEN is_won THEN amount_inr END')} AS won_inr
+  FROM (SELECT DISTINCT l.lead_source, d.id, d.is_won, d.amount_inr
+        FROM leads l JOIN deals d ON d.id = l.converted_deal_id)
+  GROUP BY 1)
+SELECT s.lead_source, s.leads, s.converted, coalesce(w.deals, 0), coalesce(w.won_deals, 0), w.won_inr
+FROM (SELECT lead_source, count(*) AS leads, count(*) FILTER (WHERE is_converted) AS converted
+      FROM leads GROUP BY 1) s
+LEFT JOIN won w ON w.lead_source IS NOT DISTINCT FROM s.lead_source
+""")
+
+SNAPSHOT_OUTCOMES_SQL = with_deals(f"""
+SELECT snapshot_date, pipeline, count(*) AS open_deals,
+  count(*) FILTER (WHERE is_won) AS now_won, count(*) FILTER (WHERE is_lost) AS now_lost,
+  count(*) FILTER (WHERE is_open) AS now_open,
+  count(*) FILTER (WHERE (is_won OR is_lost OR is_open) IS NOT TRUE) AS now_gone,
+  {money(WEIGHTED)} AS weighted_inr, {money('CASE WHEN is_won THEN amount_now END')} AS won_inr
+FROM (SELECT s.snapshot_date, s.pipeline, s.amount_inr, s.probability,
+        d.is_won, d.is_lost, d.is_open, d.amount_inr AS amount_now
+      FROM pipeline_snapshots s
+      LEFT JOIN (SELECT DISTINCT id, is_won, is_lost, is_open, amount_inr FROM deals) d ON d.id = s.deal_id)
+GROUP BY 1, 2
+""")

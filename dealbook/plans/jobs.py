@@ -287,6 +287,16 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # Landed pages
 
+def lead_source_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.lead_source_revenue(typed_leads(spark, folder),
+                                        _deals(spark, folder, ["id", "is_won", "amount_inr"]))
+
+
+def snapshot_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    deals = _deals(spark, folder, ["id", "is_won", "is_lost", "is_open", "amount_inr"])
+    return analyses.snapshot_outcomes(_tables(spark, folder).snapshots, deals)
+
+
 def ingest_record_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pages.ingest_record_pages(_tables(spark, folder).landed_pages)
 
