@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dealbook.functions import (
-    as_money, exact_sum, json_number, money_sum, month_label, utc_date, weighted_value,
+    as_money, exact, exact_sum, json_number, money_sum, month_label, utc_date, weighted_value,
 )
 from dealbook.operators.entities import parse_once
 from dealbook.operators.reports import booked, bookings_monthly_total_exact, seasonality
@@ -447,3 +447,33 @@ def snapshot_outcomes(snapshots: DataFrame, deals: DataFrame) -> DataFrame:
         F.count_if(~known).alias("now_gone"),
         money_sum(weighted_value("amount_inr", "probability")).alias("weighted_inr"),
         money_sum(F.when(F.col("is_won"), F.col("amount_now"))).alias("won_inr"))
+
+
+def active_subscriptions(deals: DataFrame) -> DataFrame:
+    """Per month: won deals whose subscription is active, starts or ends, and the active ones' value.
+
+    Each subscription adds to the month it starts in and leaves after the
+    month it ends in, so running totals over the months give the active ones.
+    """
+    first, last = F.col("subscription_start_date"), F.col("subscription_end_date")
+    amount, zero = exact("amount_inr"), F.lit(0).cast("decimal(38,21)")
+    ends = [F.struct(F.trunc(day, "month").alias("day"), F.lit(i).alias("ends"), amount.alias("amount"))
+            for i, day in enumerate((first, last))]
+    changes = deals.where(F.col("is_won") & (first <= last)).select(F.inline(F.array(*ends)))
+    measures = {"n": F.count_if, "priced": lambda own: F.count_if(own & F.col("amount").isNotNull()),
+                "value": lambda own: F.coalesce(F.sum(F.when(own, F.col("amount"))), zero)}
+    monthly = changes.groupBy("day").agg(*[measure(F.col("ends") == i).alias(f"{name}_{i}")
+                                           for name, measure in measures.items() for i in (0, 1)])
+    span = monthly.agg(F.min("day").alias("a"), F.max("day").alias("z"))
+    months = span.select(F.explode(F.expr("sequence(a, z, interval 1 month)")).alias("day"))
+    monthly = months.join(monthly, "day", "left").na.fill(0)
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+
+    def active(name: str):
+        started, ended = F.coalesce(f"{name}_0", F.lit(0)), F.coalesce(f"{name}_1", F.lit(0))
+        return F.sum(started).over(so_far) - F.sum(ended).over(so_far) + ended
+
+    return monthly.select(
+        F.date_format("day", "yyyy-MM").alias("month"), active("n").alias("active"),
+        F.col("n_0").alias("started"), F.col("n_1").alias("ending"),
+        F.when(active("priced") > 0, as_money(active("value"))).alias("value_inr"))

@@ -258,3 +258,13 @@ FROM (SELECT s.snapshot_date, s.pipeline, s.amount_inr, s.probability,
       LEFT JOIN (SELECT DISTINCT id, is_won, is_lost, is_open, amount_inr FROM deals) d ON d.id = s.deal_id)
 GROUP BY 1, 2
 """)
+
+ACTIVE_SUBSCRIPTIONS_SQL = with_deals(f"""
+, subs AS (
+  SELECT date_trunc('month', subscription_start_date) AS a, date_trunc('month', subscription_end_date) AS z, amount_inr
+  FROM deals WHERE is_won AND subscription_start_date <= subscription_end_date),
+months AS (SELECT unnest(generate_series(min(a)::TIMESTAMP, max(z)::TIMESTAMP, INTERVAL 1 MONTH)) AS m FROM subs)
+SELECT strftime(m, '%Y-%m') AS month, count(a) AS active, count(*) FILTER (WHERE a = m) AS started,
+  count(*) FILTER (WHERE z = m) AS ending, {money('amount_inr')} AS value_inr
+FROM months LEFT JOIN subs ON m BETWEEN a AND z GROUP BY m
+""")

@@ -297,6 +297,11 @@ def snapshot_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.snapshot_outcomes(_tables(spark, folder).snapshots, deals)
 
 
+def active_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.active_subscriptions(_deals(spark, folder, [
+        "is_won", "subscription_start_date", "subscription_end_date", "amount_inr"]))
+
+
 def ingest_record_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pages.ingest_record_pages(_tables(spark, folder).landed_pages)
 

@@ -25,7 +25,7 @@ CHECKED = [
     "field_catalog", "field_profile", "ingest_record_pages", "ingest_delete_pages",
     "ingest_user_pages", "land_records_envelope", "campaign_performance",
     "expense_by_channel", "stage_mix_history", "stale_open_deals",
-    "lead_source_revenue", "snapshot_outcomes",
+    "lead_source_revenue", "snapshot_outcomes", "active_subscriptions",
 ]
 
 ORDERED = {"bookings_fiscal", "bookings_monthly_total", "bookings_monthly_one_track",
