@@ -41,7 +41,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_texts(df: DataFrame, text: str, function: Callable[[pa.RecordBatch], pa.RecordBatch],
-              schema: str, chunk_bytes: int = 4 << 20) -> DataFrame:
+              schema: str, chunk_bytes: int = 1 << 20) -> DataFrame:
     """Apply ``function`` to the rows in batches of about ``chunk_bytes`` of text.
 
     A batch holds whole rows, so one longer text makes a larger batch.
