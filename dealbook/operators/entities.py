@@ -6,10 +6,16 @@ schema.  Every field is read as text (numbers and nested values keep their JSON
 text) and converted with the strict rules of :mod:`dealbook.functions.parsing`;
 lookups such as ``Owner`` are read as ``{id, name}`` structs.  No view joins:
 references carry their names with them.
+
+Every table takes ``columns``, which limits the output to those columns and the
+parse to the JSON keys they read; parsing is most of the cost of a report over
+raw payloads.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -83,269 +89,237 @@ def parse_once(df: DataFrame, schema: StructType, column: str = "payload") -> Da
     return df.select("*", F.explode(F.array(F.from_json(column, schema))).alias("p"))
 
 
-def _parsed(records: DataFrame, modules: list[str], schema: StructType,
-            config: CrmConfig) -> DataFrame:
-    return parse_once(live_records(records, modules, config), schema)
-
-
-def _p(field: str) -> Column:
-    return F.col("p")[field]
-
-
-DEAL_COLUMNS = ["id", "deal_name", "stage", "stage_raw", "stage_order", "is_won", "is_lost",
-                "is_open", "pipeline", "owner_name", "owner_id", "account_name", "account_id",
-                "contact_name", "currency", "amount_original", "exchange_rate", "amount_inr",
-                "probability", "closing_date", "closing_month", "fiscal_year",
-                "fiscal_year_field", "lead_source", "opportunity_type", "trial_status",
-                "trial_end_date", "subscription_start_date", "subscription_end_date",
-                "proposal_sent_date", "expected_closure_date", "sales_cycle_days",
-                "overall_sales_days", "hold_reason", "lost_reason_misused", "next_step",
-                "last_activity_time", "modified_time", "extracted_at"]
-
-# Output column -> payload keys it reads (envelope columns read none).
-DEAL_COLUMN_KEYS = {
-    "deal_name": ["Deal_Name"], "stage": ["Stage"], "stage_raw": ["Stage"],
-    "stage_order": ["Stage"], "is_won": ["Stage"], "is_lost": ["Stage"], "is_open": ["Stage"],
-    "pipeline": ["Pipeline"], "owner_name": ["Owner"], "owner_id": ["Owner"],
-    "account_name": ["Account_Name"], "account_id": ["Account_Name"],
-    "contact_name": ["Contact_Name"], "currency": ["Currency"], "amount_original": ["Amount"],
-    "exchange_rate": ["Exchange_Rate"], "amount_inr": ["Amount", "Exchange_Rate"],
-    "probability": ["Probability"], "closing_date": ["Closing_Date"],
-    "closing_month": ["Closing_Date"], "fiscal_year": ["Closing_Date"],
-    "fiscal_year_field": ["Financial_Year"], "lead_source": ["Lead_Source"],
-    "opportunity_type": ["Opportunity_Type"], "trial_status": ["Trial_Status"],
-    "trial_end_date": ["Trial_End_Date"], "subscription_start_date": ["Subscription_Start_Date"],
-    "subscription_end_date": ["Subscription_End_Date"],
-    "proposal_sent_date": ["Proposal_Sent_Date"],
-    "expected_closure_date": ["Expected_Closure_Date"],
-    "sales_cycle_days": ["Sales_Cycle_Duration"],
-    "overall_sales_days": ["Overall_Sales_Duration"], "hold_reason": ["Hold_Reason"],
-    "lost_reason_misused": ["Lost_Reason"], "next_step": ["Next_Step"],
-    "last_activity_time": ["Last_Activity_Time"], "closing_date_text": ["Closing_Date"],
-}
+def _typed(records: DataFrame, modules: list[str], payload: StructType, made: dict[str, str | tuple],
+           columns: Sequence[str] | None, config: CrmConfig) -> DataFrame:
+    """The live rows of ``modules`` with the ``columns`` of ``made``, or all of them.
+
+    Each output column is made from a payload key or a column of the stored
+    row, or is a tuple of a function and the keys that it takes.
+    """
+    names = list(made if columns is None else columns)
+    if unknown := [name for name in names if name not in made]:
+        raise ValueError(f"unknown column(s) {unknown}")
+    sources = {name: made[name] if isinstance(made[name], tuple) else (lambda c: c, made[name]) for name in names}
+    read = {path.split(".")[0] for _, *paths in sources.values() for path in paths}
+    schema = StructType([f for f in payload.fields if f.name in read] or payload.fields[:1])
+
+    def column(path: str) -> Column:
+        return F.col(f"p.{path}" if path.split(".")[0] in payload.names else path)
+
+    return parse_once(live_records(records, modules, config), schema).select(
+        [function(*map(column, paths)).alias(name) for name, (function, *paths) in sources.items()])
 
 
-def deal_expressions(config: CrmConfig = DEFAULT_CONFIG) -> dict[str, Column]:
-    """Each typed deal column as an expression over the parsed payload ``p``."""
-    stage_raw = _p("Stage")
-    is_won, is_lost, is_open = stage_flags(stage_raw, config)
-    amount = json_number(_p("Amount"))
-    rate = json_number(_p("Exchange_Rate"))
-    closing = utc_date(_p("Closing_Date"))
+def _home_amount(amount: Column, rate: Column) -> Column:
+    return to_home_currency(json_number(amount), json_number(rate))
+
+
+def _deal_columns(config: CrmConfig) -> dict[str, str | tuple]:
     return {
-        "id": F.col("id"),
-        "deal_name": _p("Deal_Name"),
-        "stage": clean_stage(stage_raw, config),
-        "stage_raw": stage_raw,
-        "stage_order": stage_order(stage_raw, config),
-        "is_won": is_won,
-        "is_lost": is_lost,
-        "is_open": is_open,
-        "pipeline": _p("Pipeline"),
-        "owner_name": _p("Owner")["name"],
-        "owner_id": _p("Owner")["id"],
-        "account_name": _p("Account_Name")["name"],
-        "account_id": _p("Account_Name")["id"],
-        "contact_name": _p("Contact_Name")["name"],
-        "currency": _p("Currency"),
-        "amount_original": amount,
-        "exchange_rate": rate,
-        "amount_inr": to_home_currency(amount, rate),
-        "probability": json_number(_p("Probability")),
-        "closing_date": closing,
-        "closing_month": month_label(closing),
-        "fiscal_year": fiscal_year(closing, config.fiscal_start_month),
-        "fiscal_year_field": _p("Financial_Year"),
-        "lead_source": _p("Lead_Source"),
-        "opportunity_type": _p("Opportunity_Type"),
-        "trial_status": _p("Trial_Status"),
-        "trial_end_date": utc_date(_p("Trial_End_Date")),
-        "subscription_start_date": utc_date(_p("Subscription_Start_Date")),
-        "subscription_end_date": utc_date(_p("Subscription_End_Date")),
-        "proposal_sent_date": utc_date(_p("Proposal_Sent_Date")),
-        "expected_closure_date": utc_date(_p("Expected_Closure_Date")),
-        "sales_cycle_days": json_whole_number(_p("Sales_Cycle_Duration")),
-        "overall_sales_days": json_whole_number(_p("Overall_Sales_Duration")),
-        "hold_reason": _p("Hold_Reason"),
-        "lost_reason_misused": _p("Lost_Reason"),
-        "next_step": _p("Next_Step"),
-        "last_activity_time": utc_timestamp(_p("Last_Activity_Time")),
-        "modified_time": F.col("modified_time"),
-        "extracted_at": F.col("extracted_at"),
-        "closing_date_text": _p("Closing_Date"),
+        "id": "id",
+        "deal_name": "Deal_Name",
+        "stage": (lambda stage: clean_stage(stage, config), "Stage"),
+        "stage_raw": "Stage",
+        "stage_order": (lambda stage: stage_order(stage, config), "Stage"),
+        "is_won": (lambda stage: stage_flags(stage, config)[0], "Stage"),
+        "is_lost": (lambda stage: stage_flags(stage, config)[1], "Stage"),
+        "is_open": (lambda stage: stage_flags(stage, config)[2], "Stage"),
+        "pipeline": "Pipeline",
+        "owner_name": "Owner.name",
+        "owner_id": "Owner.id",
+        "account_name": "Account_Name.name",
+        "account_id": "Account_Name.id",
+        "contact_name": "Contact_Name.name",
+        "currency": "Currency",
+        "amount_original": (json_number, "Amount"),
+        "exchange_rate": (json_number, "Exchange_Rate"),
+        "amount_inr": (_home_amount, "Amount", "Exchange_Rate"),
+        "probability": (json_number, "Probability"),
+        "closing_date": (utc_date, "Closing_Date"),
+        "closing_month": (lambda day: month_label(utc_date(day)), "Closing_Date"),
+        "fiscal_year": (lambda day: fiscal_year(utc_date(day), config.fiscal_start_month), "Closing_Date"),
+        "fiscal_year_field": "Financial_Year",
+        "lead_source": "Lead_Source",
+        "opportunity_type": "Opportunity_Type",
+        "trial_status": "Trial_Status",
+        "trial_end_date": (utc_date, "Trial_End_Date"),
+        "subscription_start_date": (utc_date, "Subscription_Start_Date"),
+        "subscription_end_date": (utc_date, "Subscription_End_Date"),
+        "proposal_sent_date": (utc_date, "Proposal_Sent_Date"),
+        "expected_closure_date": (utc_date, "Expected_Closure_Date"),
+        "sales_cycle_days": (json_whole_number, "Sales_Cycle_Duration"),
+        "overall_sales_days": (json_whole_number, "Overall_Sales_Duration"),
+        "hold_reason": "Hold_Reason",
+        "lost_reason_misused": "Lost_Reason",
+        "next_step": "Next_Step",
+        "last_activity_time": (utc_timestamp, "Last_Activity_Time"),
+        "modified_time": "modified_time",
+        "extracted_at": "extracted_at",
     }
 
 
 def deals(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG,
-          with_raw_closing_date: bool = False, columns=None) -> DataFrame:
+          columns: Sequence[str] | None = None) -> DataFrame:
     """Typed deals: cleaned stage, funnel order, flags, rupee amount, fiscal year.
 
     ``Created_Time`` is left out on purpose (a migration stamp), and
     ``Lost_Reason`` is exposed as ``lost_reason_misused`` because it holds the
-    billing frequency.  ``columns`` limits the output to those columns and the
-    payload parse to the JSON keys they read; parsing is most of the cost of a
-    report over raw payloads.
+    billing frequency.  ``closing_date_text``, the closing date as stored, is
+    there only if ``columns`` names it.
     """
-    names = list(columns) if columns is not None else list(DEAL_COLUMNS)
-    if with_raw_closing_date and "closing_date_text" not in names:
-        names.append("closing_date_text")
-    exprs = deal_expressions(config)
-    unknown = [c for c in names if c not in exprs]
-    if unknown:
-        raise ValueError(f"unknown deal column(s) {unknown}")
-    keys = {k for c in names for k in DEAL_COLUMN_KEYS.get(c, [])}
-    schema = StructType([f for f in DEALS_PAYLOAD.fields if f.name in keys]
-                        or DEALS_PAYLOAD.fields[:1])
-    return _parsed(records, ["Deals"], schema, config).select(
-        [exprs[n].alias(n) for n in names])
-
-
-def deal_history(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Stage-change history; stages are not cleaned, the year comes from the change time."""
-    amount = json_number(_p("Amount"))
-    rate = json_number(_p("Exchange_Rate"))
-    changed_at = utc_timestamp(_p("Modified_Time"))
-    return _parsed(records, ["DealHistory"], DEAL_HISTORY_PAYLOAD, config).select(
-        "id",
-        _p("Potential_Name")["id"].alias("deal_id"),
-        _p("Potential_Name")["name"].alias("deal_name"),
-        _p("Stage").alias("stage_raw"),
-        json_whole_number(_p("Stage_Duration_Calendar_Days")).alias("stage_duration_days"),
-        amount.alias("amount_original"),
-        rate.alias("exchange_rate"),
-        to_home_currency(amount, rate).alias("amount_inr"),
-        json_number(_p("Probability")).alias("probability"),
-        utc_date(_p("Closing_Date")).alias("closing_date"),
-        _p("Moved_To__s").alias("moved_to"),
-        _p("Modified_By")["name"].alias("changed_by"),
-        changed_at.alias("changed_at"),
-        fiscal_year(changed_at.cast("date"), config.fiscal_start_month).alias("fiscal_year"),
-    )
+    made = _deal_columns(config)
+    columns = list(made) if columns is None else columns
+    return _typed(records, ["Deals"], DEALS_PAYLOAD, made | {"closing_date_text": "Closing_Date"}, columns, config)
 
 
-def leads(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+def deal_history(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG,
+                 columns: Sequence[str] | None = None) -> DataFrame:
+    """Stage-change history; stages are not cleaned, the year comes from the change time."""
+    def year_of(changed_at: Column) -> Column:
+        return fiscal_year(utc_timestamp(changed_at).cast("date"), config.fiscal_start_month)
+
+    return _typed(records, ["DealHistory"], DEAL_HISTORY_PAYLOAD, {
+        "id": "id",
+        "deal_id": "Potential_Name.id",
+        "deal_name": "Potential_Name.name",
+        "stage_raw": "Stage",
+        "stage_duration_days": (json_whole_number, "Stage_Duration_Calendar_Days"),
+        "amount_original": (json_number, "Amount"),
+        "exchange_rate": (json_number, "Exchange_Rate"),
+        "amount_inr": (_home_amount, "Amount", "Exchange_Rate"),
+        "probability": (json_number, "Probability"),
+        "closing_date": (utc_date, "Closing_Date"),
+        "moved_to": "Moved_To__s",
+        "changed_by": "Modified_By.name",
+        "changed_at": (utc_timestamp, "Modified_Time"),
+        "fiscal_year": (year_of, "Modified_Time"),
+    }, columns, config)
+
+
+def leads(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG,
+          columns: Sequence[str] | None = None) -> DataFrame:
     """Typed leads with conversion links and the month of creation."""
-    created = utc_timestamp(_p("Created_Time"))
-    return _parsed(records, ["Leads"], LEADS_PAYLOAD, config).select(
-        "id",
-        _p("Full_Name").alias("full_name"),
-        _p("Company").alias("company"),
-        _p("Email").alias("email"),
-        _p("Lead_Status").alias("lead_status"),
-        _p("Lead_Source").alias("lead_source"),
-        _p("Industry").alias("industry"),
-        _p("City").alias("city"),
-        _p("Country").alias("country"),
-        _p("Owner")["name"].alias("owner_name"),
-        _p("Owner")["id"].alias("owner_id"),
-        json_boolean(_p("Converted__s"), default=False).alias("is_converted"),
-        utc_date(_p("Converted_Date_Time")).alias("converted_date"),
-        _p("Converted_Deal")["id"].alias("converted_deal_id"),
-        _p("Converted_Account")["id"].alias("converted_account_id"),
-        _p("Converted_Contact")["id"].alias("converted_contact_id"),
-        created.alias("created_time"),
-        month_label(created).alias("created_month"),
-        "modified_time",
-        "extracted_at",
-    )
-
-
-def accounts(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+    return _typed(records, ["Leads"], LEADS_PAYLOAD, {
+        "id": "id",
+        "full_name": "Full_Name",
+        "company": "Company",
+        "email": "Email",
+        "lead_status": "Lead_Status",
+        "lead_source": "Lead_Source",
+        "industry": "Industry",
+        "city": "City",
+        "country": "Country",
+        "owner_name": "Owner.name",
+        "owner_id": "Owner.id",
+        "is_converted": (lambda flag: json_boolean(flag, default=False), "Converted__s"),
+        "converted_date": (utc_date, "Converted_Date_Time"),
+        "converted_deal_id": "Converted_Deal.id",
+        "converted_account_id": "Converted_Account.id",
+        "converted_contact_id": "Converted_Contact.id",
+        "created_time": (utc_timestamp, "Created_Time"),
+        "created_month": (lambda time: month_label(utc_timestamp(time)), "Created_Time"),
+        "modified_time": "modified_time",
+        "extracted_at": "extracted_at",
+    }, columns, config)
+
+
+def accounts(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG,
+             columns: Sequence[str] | None = None) -> DataFrame:
     """Typed accounts; ``Account_Name`` is plain text in this module."""
-    return _parsed(records, ["Accounts"], ACCOUNTS_PAYLOAD, config).select(
-        "id",
-        _p("Account_Name").alias("account_name"),
-        _p("Industry").alias("industry"),
-        _p("Account_Type").alias("account_type"),
-        _p("Billing_City").alias("billing_city"),
-        _p("Billing_Country").alias("billing_country"),
-        _p("Website").alias("website"),
-        _p("Owner")["name"].alias("owner_name"),
-        _p("Owner")["id"].alias("owner_id"),
-        utc_timestamp(_p("Created_Time")).alias("created_time"),
-        "modified_time",
-        "extracted_at",
-    )
-
-
-def contacts(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+    return _typed(records, ["Accounts"], ACCOUNTS_PAYLOAD, {
+        "id": "id",
+        "account_name": "Account_Name",
+        "industry": "Industry",
+        "account_type": "Account_Type",
+        "billing_city": "Billing_City",
+        "billing_country": "Billing_Country",
+        "website": "Website",
+        "owner_name": "Owner.name",
+        "owner_id": "Owner.id",
+        "created_time": (utc_timestamp, "Created_Time"),
+        "modified_time": "modified_time",
+        "extracted_at": "extracted_at",
+    }, columns, config)
+
+
+def contacts(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG,
+             columns: Sequence[str] | None = None) -> DataFrame:
     """Typed contacts with their account lookup."""
-    return _parsed(records, ["Contacts"], CONTACTS_PAYLOAD, config).select(
-        "id",
-        _p("Full_Name").alias("full_name"),
-        _p("Email").alias("email"),
-        _p("Title").alias("title"),
-        _p("Department").alias("department"),
-        _p("Account_Name")["name"].alias("account_name"),
-        _p("Account_Name")["id"].alias("account_id"),
-        _p("Lead_Source").alias("lead_source"),
-        _p("Owner")["name"].alias("owner_name"),
-        utc_timestamp(_p("Created_Time")).alias("created_time"),
-        "modified_time",
-        "extracted_at",
-    )
-
-
-def activities(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+    return _typed(records, ["Contacts"], CONTACTS_PAYLOAD, {
+        "id": "id",
+        "full_name": "Full_Name",
+        "email": "Email",
+        "title": "Title",
+        "department": "Department",
+        "account_name": "Account_Name.name",
+        "account_id": "Account_Name.id",
+        "lead_source": "Lead_Source",
+        "owner_name": "Owner.name",
+        "created_time": (utc_timestamp, "Created_Time"),
+        "modified_time": "modified_time",
+        "extracted_at": "extracted_at",
+    }, columns, config)
+
+
+def activities(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG,
+               columns: Sequence[str] | None = None) -> DataFrame:
     """Tasks, calls and events in one table, read in one scan.
 
     ``subject`` falls back from ``Subject`` to ``Event_Title`` (an empty
     subject is kept); ``activity_date`` is the first non-NULL date of
     ``Due_Date``, ``Call_Start_Time`` and ``Start_DateTime``.
     """
-    return _parsed(records, list(config.activity_modules), ACTIVITIES_PAYLOAD, config).select(
-        F.col("module").alias("activity_type"),
-        "id",
-        field_fallback(_p("Subject"), _p("Event_Title")).alias("subject"),
-        _p("Status").alias("status"),
-        _p("Owner")["name"].alias("owner_name"),
-        _p("Who_Id")["name"].alias("related_contact"),
-        _p("What_Id")["name"].alias("related_record"),
-        field_fallback(utc_date(_p("Due_Date")), utc_date(_p("Call_Start_Time")),
-                       utc_date(_p("Start_DateTime"))).alias("activity_date"),
-        _p("Call_Duration").alias("call_duration"),
-        utc_timestamp(_p("Created_Time")).alias("created_time"),
-        "modified_time",
-    )
-
-
-def campaigns(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+    return _typed(records, list(config.activity_modules), ACTIVITIES_PAYLOAD, {
+        "activity_type": "module",
+        "id": "id",
+        "subject": (field_fallback, "Subject", "Event_Title"),
+        "status": "Status",
+        "owner_name": "Owner.name",
+        "related_contact": "Who_Id.name",
+        "related_record": "What_Id.name",
+        "activity_date": (lambda *days: field_fallback(*map(utc_date, days)),
+                          "Due_Date", "Call_Start_Time", "Start_DateTime"),
+        "call_duration": "Call_Duration",
+        "created_time": (utc_timestamp, "Created_Time"),
+        "modified_time": "modified_time",
+    }, columns, config)
+
+
+def campaigns(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG,
+              columns: Sequence[str] | None = None) -> DataFrame:
     """Typed campaigns; money stays in the campaign's own currency."""
-    return _parsed(records, ["Campaigns"], CAMPAIGNS_PAYLOAD, config).select(
-        "id",
-        _p("Campaign_Name").alias("campaign_name"),
-        _p("Type").alias("campaign_type"),
-        _p("Status").alias("status"),
-        json_number(_p("Expected_Revenue")).alias("expected_revenue"),
-        json_number(_p("Budgeted_Cost")).alias("budgeted_cost"),
-        json_number(_p("Actual_Cost")).alias("actual_cost"),
-        utc_date(_p("Start_Date")).alias("start_date"),
-        utc_date(_p("End_Date")).alias("end_date"),
-        _p("Owner")["name"].alias("owner_name"),
-        "modified_time",
-    )
-
-
-def marketing_expense(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+    return _typed(records, ["Campaigns"], CAMPAIGNS_PAYLOAD, {
+        "id": "id",
+        "campaign_name": "Campaign_Name",
+        "campaign_type": "Type",
+        "status": "Status",
+        "expected_revenue": (json_number, "Expected_Revenue"),
+        "budgeted_cost": (json_number, "Budgeted_Cost"),
+        "actual_cost": (json_number, "Actual_Cost"),
+        "start_date": (utc_date, "Start_Date"),
+        "end_date": (utc_date, "End_Date"),
+        "owner_name": "Owner.name",
+        "modified_time": "modified_time",
+    }, columns, config)
+
+
+def marketing_expense(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG,
+                      columns: Sequence[str] | None = None) -> DataFrame:
     """Marketing expenses; the whole payload is kept for fields with no column."""
-    return _parsed(records, ["Marketing_Expense"], MARKETING_EXPENSE_PAYLOAD, config).select(
-        "id",
-        _p("Name").alias("name"),
-        _p("Owner")["name"].alias("owner_name"),
-        F.col("payload").alias("raw_payload"),
-        "modified_time",
-    )
+    return _typed(records, ["Marketing_Expense"], MARKETING_EXPENSE_PAYLOAD, {
+        "id": "id",
+        "name": "Name",
+        "owner_name": "Owner.name",
+        "raw_payload": "payload",
+        "modified_time": "modified_time",
+    }, columns, config)
 
 
 def users(raw_users: DataFrame) -> DataFrame:
     """Typed users from the stored user payloads (lower-case keys), any status."""
     return parse_once(raw_users.select("id", "payload"), USERS_PAYLOAD).select(
-        "id",
-        _p("full_name").alias("full_name"),
-        _p("email").alias("email"),
-        _p("role")["name"].alias("role"),
-        _p("profile")["name"].alias("profile"),
-        _p("status").alias("status"),
+        "id", "p.full_name", "p.email", F.col("p.role.name").alias("role"),
+        F.col("p.profile.name").alias("profile"), "p.status",
     )
 
 

@@ -15,6 +15,9 @@ from dealbook.functions import (
     CRORE, as_money, exact, exact_avg, exact_sum, flag_sum, money_sum, rounded, weighted_value,
 )
 
+#: The typed deal columns that the reports on bookings read.
+BOOKED = ["is_won", "closing_date", "closing_month", "fiscal_year", "pipeline", "amount_inr"]
+
 
 def booked(deals: DataFrame) -> DataFrame:
     """Won deals with a usable closing date."""

@@ -12,6 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: The typed deal columns that a snapshot is made from.
+DEAL_COLUMNS = ["id", "is_open", "deal_name", "stage", "pipeline", "amount_inr", "probability",
+                "closing_date", "owner_name"]
 
 
 def parse_as_of(as_of) -> dt.date:

@@ -10,11 +10,11 @@ Keyword arguments carry the report parameters with their usual defaults.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from dealbook.config import DEFAULT_CONFIG
 from dealbook.operators import analyses, entities, reports, sync
+from dealbook.operators.reports import BOOKED
 from dealbook.operators.snapshots import parse_as_of
 from dealbook.plans import catalog, exports, refresh
 from dealbook.plans.store import TableStore, new_run_folder
@@ -34,7 +34,6 @@ def _tables(spark: SparkSession, folder: str) -> CrmTables:
 
 
 # Deal columns each report reads; the payload parse is limited to their keys.
-BOOKED = ["is_won", "closing_date", "closing_month", "fiscal_year", "pipeline", "amount_inr"]
 OPEN_FUNNEL = ["is_open", "pipeline", "stage", "stage_order", "amount_inr", "probability"]
 TRACKS = ["pipeline", "is_won", "is_open", "amount_inr"]
 REPS = ["owner_name", "fiscal_year", "is_won", "is_open", "amount_inr"]
@@ -215,34 +214,39 @@ def deal_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def account_industry_mix(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return analyses.account_industry_mix(entities.deals(t.records, columns=ACCOUNTS),
-                                         entities.accounts(t.records))
+                                         entities.accounts(t.records, columns=["id", "industry"]))
 
 
 def account_bookings(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return analyses.account_bookings(entities.deals(t.records, columns=ACCOUNTS),
-                                     entities.accounts(t.records))
+                                     entities.accounts(t.records, columns=["id", "account_name"]))
 
 
 def stage_velocity(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.stage_velocity(entities.deal_history(_tables(spark, folder).records))
+    return analyses.stage_velocity(entities.deal_history(
+        _tables(spark, folder).records, columns=["deal_id", "stage_raw", "stage_duration_days"]))
 
 
 def stage_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.stage_transition_counts(entities.deal_history(_tables(spark, folder).records))
+    return analyses.stage_transition_counts(entities.deal_history(
+        _tables(spark, folder).records, columns=["deal_id", "stage_raw", "moved_to"]))
 
 
 def lead_quality(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.lead_quality(entities.leads(_tables(spark, folder).records))
+    return analyses.lead_quality(entities.leads(
+        _tables(spark, folder).records, columns=["lead_source", "lead_status", "is_converted"]))
 
 
 def lead_conversion_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.lead_conversion_by_month(entities.leads(_tables(spark, folder).records))
+    return analyses.lead_conversion_by_month(entities.leads(
+        _tables(spark, folder).records, columns=["created_month", "is_converted"]))
 
 
 def activity_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return analyses.activity_coverage(entities.activities(t.records), entities.users(t.users))
+    return analyses.activity_coverage(entities.activities(t.records, columns=["owner_name", "activity_type"]),
+                                      entities.users(t.users))
 
 
 def resolve_owners(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,14 +286,15 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         entities.deals(t.records, columns=["stage", "stage_order", "closing_date",
                                            "closing_date_text", "amount_original", "amount_inr",
                                            "fiscal_year_field", "fiscal_year"]),
-        entities.leads(t.records))
+        entities.leads(t.records, columns=["lead_status"]))
 
 
 # Landed pages
 
 def lead_source_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.lead_source_revenue(typed_leads(spark, folder),
-                                        _deals(spark, folder, ["id", "is_won", "amount_inr"]))
+    leads = entities.leads(_tables(spark, folder).records,
+                           columns=["lead_source", "is_converted", "converted_deal_id"])
+    return analyses.lead_source_revenue(leads, _deals(spark, folder, ["id", "is_won", "amount_inr"]))
 
 
 def snapshot_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,7 +407,8 @@ def stream_sync(spark: SparkSession, folder: str, output: str | None = None) ->
     store = _store(spark, folder, "stream_sync", output)
     return sync_stream.stream_sync(spark, folder, store, f"{store.root}/_checkpoint",
                                   _tables(spark, folder).sync_runs,
-                                  file_glob="landed_pages.parquet")
+                                  file_glob="landed_pages.parquet",
+                                  user_pages=_tables(spark, folder).user_pages)
 
 
 def stream_bookings_fiscal(spark: SparkSession, folder: str,
@@ -421,18 +427,11 @@ def _views(spark, folder, deals=None):
     return catalog.build_views(t.records, t.users, t.snapshots, deals=deals)
 
 
-class _cached_deals:
-    """The folder's typed deals, parsed once and cached while several outputs use them."""
-
-    def __init__(self, spark, folder):
-        self.df = entities.deals(_tables(spark, folder).records).persist(
-            StorageLevel.MEMORY_AND_DISK)
-
-    def __enter__(self):
-        return self.df
-
-    def __exit__(self, *exc):
-        self.df.unpersist()
+def _written_deals(spark, folder, output):
+    """The folder's typed deals, parsed once and written for several outputs to read."""
+    deals, path = _deals(spark, folder), new_run_folder(spark, "typed_deals", output)
+    deals.write.parquet(path)
+    return spark.read.schema(deals.schema).parquet(path)
 
 
 def _stored(spark, folder):
@@ -479,17 +478,15 @@ def metadata_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_views_csv(spark: SparkSession, folder: str, names=None,
                      output: str | None = None) -> DataFrame:
-    with _cached_deals(spark, folder) as deals:
-        return exports.export_csv(_views(spark, folder, deals),
-                                  new_run_folder(spark, "export_csv", output), names)
+    return exports.export_csv(_views(spark, folder, _written_deals(spark, folder, output)),
+                              new_run_folder(spark, "export_csv", output), names)
 
 
 def export_reports_json(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    t = _tables(spark, folder)
-    with _cached_deals(spark, folder) as deals:
-        return exports.export_json(_views(spark, folder, deals), t.snapshots,
-                                   new_run_folder(spark, "export_json", output),
-                                   _row_counts(spark, folder, deals))
+    deals = _written_deals(spark, folder, output)
+    return exports.export_json(_views(spark, folder, deals), _tables(spark, folder).snapshots,
+                               new_run_folder(spark, "export_json", output),
+                               _row_counts(spark, folder, deals))
 
 
 def export_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

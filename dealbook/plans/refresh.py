@@ -190,7 +190,9 @@ def snapshot_open_deals(store: TableStore, as_of, config: CrmConfig = DEFAULT_CO
     are the typed deals, if they are at hand.
     """
     day = snaps.parse_as_of(as_of)
-    rows = snaps.open_deal_rows(deals if deals is not None else entities.deals(records(store), config), day)
+    if deals is None:
+        deals = entities.deals(records(store), config, columns=snaps.DEAL_COLUMNS)
+    rows = snaps.open_deal_rows(deals, day)
     store.write(f"{HISTORY}/{day.isoformat()}", conform(rows, SNAPSHOT_SCHEMA))
     return snapshot_history(store)
 

@@ -22,6 +22,7 @@ from dealbook.plans import refresh
 from dealbook.plans.store import TableStore
 from dealbook.sources.tables import LANDED_PAGES_SCHEMA, conform
 
+
 def _batch_version(batch_id: int) -> str:
     return f"{batch_id + 1:010d}"
 
@@ -41,16 +42,19 @@ def merge_batch(store: TableStore, sync_runs: DataFrame, config: CrmConfig,
 def stream_sync(spark: SparkSession, landing_folder: str, store: TableStore,
                 checkpoint: str, sync_runs: DataFrame, file_glob: str | None = None,
                 config: CrmConfig = DEFAULT_CONFIG,
-                after_merge: Callable[[TableStore, str], None] | None = None) -> DataFrame:
+                after_merge: Callable[[TableStore, str], None] | None = None,
+                user_pages: DataFrame | None = None) -> DataFrame:
     """Merge every landed page file not merged yet; returns the current records.
 
     ``store`` must already hold ``records`` and ``sync_state`` (see
     :func:`dealbook.plans.refresh.seed_store`) and be advanced only by this
     stream and its checkpoint, since batch ids name the versions.  ``sync_runs``
-    is the log of the runs whose pages land here.  Runs until
-    the files present at start are merged, then stops; call again to pick up
-    new files.
+    is the log of the runs whose pages land here.  ``user_pages``, if given,
+    are merged into the store's users first.  Runs until the files present at
+    start are merged, then stops; call again to pick up new files.
     """
+    if user_pages is not None:
+        refresh.merge_users(store, refresh.Landing(None, user_pages, sync_runs))
     reader = spark.readStream.schema(LANDED_PAGES_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -66,7 +70,7 @@ def stream_sync(spark: SparkSession, landing_folder: str, store: TableStore,
 def bookings_after_merge(config: CrmConfig = DEFAULT_CONFIG):
     """An ``after_merge`` step that keeps fiscal-year bookings current per batch."""
     def step(store: TableStore, version: str) -> None:
-        deals = entities.deals(refresh.records(store), config)
+        deals = entities.deals(refresh.records(store), config, columns=reports.BOOKED)
         store.write("bookings_fiscal", reports.bookings_fiscal(deals), version)
     return step
 
@@ -78,5 +82,5 @@ def stream_bookings_fiscal(spark: SparkSession, landing_folder: str, store: Tabl
     stream_sync(spark, landing_folder, store, checkpoint, sync_runs, file_glob, config,
                 after_merge=bookings_after_merge(config))
     if store.current("bookings_fiscal") is None:
-        return reports.bookings_fiscal(entities.deals(refresh.records(store), config))
+        return reports.bookings_fiscal(entities.deals(refresh.records(store), config, columns=reports.BOOKED))
     return store.read("bookings_fiscal").orderBy("fiscal_year")

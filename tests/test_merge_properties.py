@@ -16,7 +16,8 @@ import pyarrow.parquet as pq
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from dealbook.plans import jobs
+from dealbook.plans import jobs, refresh
+from dealbook.plans.store import TableStore, new_run_folder
 from tests import merge_model
 
 MODULES = ["Deals", "DealHistory"]
@@ -95,3 +96,23 @@ def test_merge_equals_replay(spark, stored, evs, dup):
            for r in jobs.delta_merge(spark, folder).collect()}
     assert got == {k: (v["payload"], v["is_deleted"]) for k, v in records.items()}
     assert sorted(tuple(r) for r in jobs.sync_report(spark, folder).collect()) == sorted(report)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(stored=stored_rows, evs=events, dup=copies, order=st.randoms(use_true_random=False))
+def test_pages_may_arrive_in_any_order_and_batches(spark, stored, evs, dup, order):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(folder, stored, evs, dup)
+    expected, _, _ = merge_model.replay(folder)
+    whole = refresh.Landing.from_folder(spark, folder)
+    pages = whole.landed_pages.collect()
+    order.shuffle(pages)
+    store = refresh.seed_store(TableStore(spark, new_run_folder(spark, "any-order")), folder)
+    for batch in (pages[::2], pages[1::2], pages[:1]):      # the last batch repeats a page
+        landed = spark.createDataFrame(batch, whole.landed_pages.schema)
+        refresh.merge_runs(store, refresh.Landing(landed, whole.user_pages, whole.sync_runs))
+    got = {(r.module, r.id): (json.loads(r.payload), r.is_deleted) for r in refresh.records(store).collect()}
+    assert got == {k: (v["payload"], v["is_deleted"]) for k, v in expected.items()}
+    merged, _ = jobs._merged(spark, folder, "one-merge", None)
+    for table in ("sync_state", "sync_report"):
+        assert sorted(map(str, store.read(table).collect())) == sorted(map(str, merged.read(table).collect()))

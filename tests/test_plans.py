@@ -34,12 +34,15 @@ def test_filters_reach_the_scan_and_payload_is_parsed_once(spark, folder):
     assert plan.count("from_json(") == 1
 
 
-def test_report_parses_only_the_keys_it_reads(spark, folder):
-    plan = plan_of(jobs.bookings_fiscal(spark, folder))
-    parse = plan[plan.index("from_json("):]
-    parse = parse[:parse.index("payload")]
-    assert "Closing_Date" in parse and "Amount" in parse
-    assert "Deal_Name" not in parse and "Next_Step" not in parse
+@pytest.mark.parametrize("name, keys", [
+    ("bookings_fiscal", {"Stage", "Pipeline", "Closing_Date", "Amount", "Exchange_Rate"}),
+    ("stage_velocity", {"Stage", "Stage_Duration_Calendar_Days", "Potential_Name"}),
+    ("lead_quality", {"Lead_Source", "Lead_Status", "Converted__s"}),
+])
+def test_report_parses_only_the_keys_it_reads(spark, folder, name, keys):
+    plan = plan_of(getattr(jobs, name)(spark, folder))
+    parsed = re.findall(r"StructField\((\w+),", plan[plan.index("from_json("):].split("payload")[0])
+    assert set(parsed) - {"id", "name"} == keys
 
 
 def test_merge_leaves_untouched_records_in_place(spark, folder, scratch):

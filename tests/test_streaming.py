@@ -5,7 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from dealbook.plans import refresh
+from dealbook.plans import jobs, refresh
 from dealbook.plans.store import TableStore
 from dealbook.sources.tables import CrmTables
 from dealbook.streaming.sync_stream import stream_bookings_fiscal, stream_sync
@@ -59,3 +59,14 @@ def test_stream_bookings_equal_batch_bookings_after_merge(spark, scratch):
                                  file_glob="landed_pages.parquet")
     want = reports.bookings_fiscal(entities.deals(refresh.records(store)))
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+
+
+def test_stream_merges_users_too(spark, scratch):
+    folder = data_dir("odd")
+    store = refresh.seed_store(TableStore(spark, os.path.join(scratch, "store-u")), folder)
+    tables = CrmTables(spark, folder)
+    stream_sync(spark, folder, store, os.path.join(scratch, "cp-u"), tables.sync_runs,
+                file_glob="landed_pages.parquet", user_pages=tables.user_pages)
+    want = jobs.upsert_users(spark, folder)
+    got = store.read("users").select(want.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
