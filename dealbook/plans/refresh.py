@@ -97,7 +97,7 @@ def _merged(store: TableStore, table: str) -> DataFrame:
 
 def records(store: TableStore) -> DataFrame:
     """The current records: the seeded ones with the changes of all merges applied."""
-    stored = _seeded(store, "records", RECORDS_SCHEMA)
+    stored = store.read("records", RECORDS_SCHEMA)
     if store.current("record_changes") is None:
         return stored
     changes = sync.combine_changes(_merged(store, "record_changes"))
@@ -116,7 +116,7 @@ def merge_runs(store: TableStore, landing: Landing, full: bool = False,
     in any batches and again: the result is that of one merge of all of them.
     Passing the same ``version`` again rewrites that version.
     """
-    stored = _seeded(store, "records", RECORDS_SCHEMA)
+    stored = store.read("records", RECORDS_SCHEMA)
     if store.current("repeated_keys") is None:
         store.write("repeated_keys", sync.repeated_keys(stored))
     version = version or store.next_version("record_changes")
