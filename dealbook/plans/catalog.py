@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from typing import Mapping
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,10 +182,13 @@ def adhoc_sql(spark: SparkSession, views: Mapping[str, DataFrame],
     """Run a user's SELECT over the views and stored tables (Spark SQL dialect).
 
     The text runs as a subquery, which Spark only accepts of a query, so
-    statements that write are refused before anything runs.
+    statements that write raise a ValueError before anything runs.
     """
     register_views(spark, views, tables)
-    return spark.sql(f"SELECT * FROM (\n{sql or ''}\n)", args=args)
+    try:
+        return spark.sql(f"SELECT * FROM (\n{sql or ''}\n)", args=args)
+    except ParseException as error:
+        raise ValueError(f"not a query: {error}") from error
 
 
 def metadata_report(row_counts: DataFrame, sync_state: DataFrame,

@@ -478,6 +478,8 @@ def metadata_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_views_csv(spark: SparkSession, folder: str, names=None,
                      output: str | None = None) -> DataFrame:
+    if names is not None:
+        catalog.check_view_names(catalog.VIEW_NAMES, names)
     return exports.export_csv(_views(spark, folder, _written_deals(spark, folder, output)),
                               new_run_folder(spark, "export_csv", output), names)
 

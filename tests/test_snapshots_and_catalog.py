@@ -128,9 +128,13 @@ def test_register_views_is_repeatable(spark, folder):
     assert n == jobs.typed_deals(spark, folder).count()
 
 
-def test_adhoc_sql_refuses_statements(spark, folder):
-    with pytest.raises(ValueError):
-        jobs.adhoc_sql(spark, folder, sql="DROP VIEW v_deals")
+def test_adhoc_sql_refuses_statements(spark, folder, scratch):
+    out = os.path.join(scratch, "written-by-sql")
+    write = f"INSERT OVERWRITE DIRECTORY '{out}' USING parquet SELECT 1 AS a"
+    for sql in ("DROP VIEW v_deals", f"WITH x AS (SELECT 1) {write}", f"FROM v_users {write}", ""):
+        with pytest.raises(ValueError):
+            jobs.adhoc_sql(spark, folder, sql=sql)
+    assert not os.path.exists(out)
     rows = jobs.adhoc_sql(spark, folder, sql="SELECT count(*) AS n FROM crm_records").first()
     assert rows.n == CrmTables(spark, folder).records.count()
 
