@@ -82,6 +82,19 @@ def test_mixing_keeps_all_rows_and_weights(spark):
     assert found[-1].source is None
 
 
+@pytest.mark.parametrize("given", [True, False])
+def test_sources_beyond_those_with_own_blocks_are_mixed_too(spark, given):
+    sizes = {f"s{i:02}": 400 if i < 8 else 20 + 4 * i for i in range(60)}
+    rows = [(f"{s}-{k}", "x" * 99, s) for s, n in sizes.items() for k in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    found = mix_sources(docs, sizes if given else None, flatten=1, block_chars=2000, period=16).collect()
+    assert Counter(r.doc_id for r in found) == Counter(r[0] for r in rows)
+    small = sorted((r.slot, r.source) for r in found if sizes[r.source] < 400)
+    half = Counter(s for _, s in small[:len(small) // 2])
+    assert all(abs(half[s] - n / 2) <= 20 for s, n in sizes.items() if n < 400)     # 20 rows are a block
+    assert small[0][0] < 16
+
+
 def test_snapshots_of_chats_go(spark):
     # Invented chats: 2 continues 1, 3 repeats 2, 4 differs in its last turn.
     chats = {1: ["hi", "hello"], 2: ["hi", "hello", "bye"], 3: ["hi", "hello", "bye"], 4: ["hi", "hello", None], 5: ["x"]}
