@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dealbook.llm.texts import read, stored
 
-#: Slots after which the schedule repeats; weights are rounded to so many parts.
+#: Slots after which the schedule repeats.
 PERIOD = 1 << 12
 BLOCK_CHARS = 1 << 18
 Key = TypeVar("Key", str, int)
@@ -37,6 +37,16 @@ def parts(weights: Mapping[Key, float], period: int = PERIOD) -> dict[Key, int]:
     return whole
 
 
+def block_sizes(weights: Mapping[Key, float], counts: Mapping[Key, int], most: int) -> dict[Key, float]:
+    """Characters in a block of each source, ``most`` at most.
+
+    They make up for the rounding of ``counts``: in every period each source
+    gets exactly its weight, so that no error adds up.
+    """
+    unit = most * (sum(counts.values()) - len(counts)) / sum(weights[k] for k in counts)
+    return {k: unit * weights[k] / n for k, n in counts.items()}
+
+
 def schedule(counts: Mapping[Key, int]) -> list[Key]:
     """The source of each slot of one period: the earliest deadline among the released blocks."""
     period = sum(counts.values())
@@ -117,12 +127,14 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, id:
         entries = {i: w for i, (_, w) in enumerate(heaviest[:shared])}
         entry, weight = F.col("_entry"), F.col("_weight")
     common = float(f"{common:.9g}")     # the last digits of a sum depend on its order, and slots mustn't
-    slots = schedule(counts := parts(entries | {shared: common}, period))
+    entries[shared] = common
+    slots = schedule(counts := parts(entries, period))
     offsets: dict[int, list[int]] = {e: [] for e in counts}
     for i, e in enumerate(slots):
         offsets[e].append(i)
     # `period` numbers in all
-    table = spark.createDataFrame(list(offsets.items()), "_entry int, _offsets array<int>")
+    table = spark.createDataFrame([(e, offsets[e], chars) for e, chars in block_sizes(entries, counts, block_chars).items()],
+                                  "_entry int, _offsets array<int>, _block_chars double")
     # A row of a shared block stands at a random place of its own length; else all sources would start in the first one.
     chance = F.shiftrightunsigned(F.xxhash64("_source", "_place"), 11) / float(1 << 53)
     at = F.when(F.col("_entry") < shared, F.col("_before")).otherwise(
@@ -131,7 +143,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, id:
     slot = F.floor(F.col("_block") / n) * period + F.expr("get(_offsets, cast(_block % size(_offsets) as int))")
     last = F.lit(1 << 62) + F.floor(F.col("_before") / block_chars)
     return placed.join(F.broadcast(listed), "_source", "left").withColumns({"_entry": entry, "_weight": weight}) \
-        .join(F.broadcast(table), "_entry", "left").withColumn("_block", F.floor(at / block_chars)).select(
+        .join(F.broadcast(table), "_entry", "left").withColumn("_block", F.floor(at / F.col("_block_chars"))).select(
         *(F.col(f"`{c}`") for c in names), F.coalesce(slot, last).alias(name))
 
 

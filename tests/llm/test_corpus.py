@@ -82,6 +82,19 @@ def test_mixing_keeps_all_rows_and_weights(spark):
     assert found[-1].source is None
 
 
+def test_sources_keep_their_exact_weights_over_many_periods(spark):
+    sizes = {"a": 3000, "b": 1700, **{f"s{i}": 60 + 7 * i for i in range(12)}}
+    rows = [(f"{s}-{k}", "x" * 99, s) for s, n in sizes.items() for k in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    found = mix_sources(docs, flatten=1, block_chars=1000, period=32).orderBy("slot").collect()
+    assert found[-1].slot > 10 * 32
+    done = Counter()
+    for i, r in enumerate(found, 1):
+        done[r.source] += 1
+        share = i / len(found)
+        assert all(abs(done[s] - n * share) <= 2 * 10 for s, n in sizes.items()), i     # 10 rows are a block
+
+
 @pytest.mark.parametrize("given", [True, False])
 def test_sources_beyond_those_with_own_blocks_are_mixed_too(spark, given):
     sizes = {f"s{i:02}": 400 if i < 8 else 20 + 4 * i for i in range(60)}
