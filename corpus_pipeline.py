@@ -47,8 +47,14 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents' tokens in training sequences."""
-    return pack(docs, tokenizer_text())
+    """All documents' tokens in training sequences, which follow the order in which ``docs`` was written.
+
+    Spark reads files by size, so their rows are first put back in order.
+    """
+    file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    # part files are numbered, with more digits from the 100,000th on
+    placed = docs.select("*", F.struct(F.length(file), file, row).alias("_written"))
+    return pack(placed.repartitionByRange("_written").sortWithinPartitions("_written"), tokenizer_text())
 
 
 STAGES = [

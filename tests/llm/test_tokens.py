@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from corpus_pipeline import packed
 from dealbook.llm.byte_pairs import vocabulary
 from dealbook.llm.packing import pack
 from dealbook.llm.token_counts import TOKENIZER_FILE, count_tokens, tokenizer_text
@@ -62,6 +63,19 @@ def test_packed_sequences_hold_every_id_once(documents, texts_by_id, library, si
         assert at <= size and at & (at - 1) == 0        # full or as long as a power of two
 
 
+def test_sequences_follow_the_written_order(spark, scratch):
+    # Later files are larger, and Spark reads large files first.
+    rows = [(i, " ".join(str(i * k) for k in range(1000 + 200 * i))) for i in range(40)]
+    path = os.path.join(scratch, "in-order")
+    spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id") \
+        .write.parquet(path)
+    first = {}
+    for r in packed(spark, spark.read.parquet(path), "").filter("length = 2048").collect():
+        first[r.doc_id] = min(r.sequence_id, first.get(r.doc_id, r.sequence_id))
+    assert len(first) > 30
+    assert sorted(first, key=first.get) == sorted(first)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert count_tokens(none, tokenizer_text()).count() == 0
