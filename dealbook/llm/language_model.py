@@ -28,7 +28,7 @@ GROUP_BYTES = 8 << 20
 SMOOTHING = 0.1
 #: Contexts are bucketed by powers of 4 of their counts; bucket 0 is for unseen ones.
 BUCKETS = 16
-#: Steps of ln(1 + ratio) in which the ratio of both estimates is kept, and their number.
+#: Least width of the steps of ln(1 + ratio) in which the ratio of both estimates is kept, and their number.
 STEP, STEPS = 0.006, 4096
 
 
@@ -93,11 +93,16 @@ def _totals(part: pa.Table) -> pa.Table:
                      "tokens": first * int(total.sum() * single), "types": first * int((total > 0).sum() * single)})
 
 
+def step_width(scale: float) -> float:
+    """Width of the steps, so that the largest ratio, which is below ``scale``, has one too."""
+    return max(STEP, float(np.log1p(scale)) / (STEPS - 1))
+
+
 def _codes(pair: np.ndarray, context: np.ndarray, word: np.ndarray, scale: float) -> np.ndarray:
     """Bucket of the context's count and step of the ratio of both estimates, in one number."""
     bucket = np.where(context > 0, 1 + np.log2(np.maximum(context, 1)).astype(np.int64) // 2, 0)
     ratio = np.where(context > 0, pair / np.maximum(context, 1), 0) / (word + SMOOTHING) * scale
-    steps = np.minimum(np.rint(np.log1p(ratio) / STEP), STEPS - 1).astype(np.int64)
+    steps = np.minimum(np.rint(np.log1p(ratio) / step_width(scale)), STEPS - 1).astype(np.int64)
     return np.minimum(bucket, BUCKETS - 1) * STEPS + steps
 
 
@@ -158,9 +163,9 @@ def estimates(docs: DataFrame, train: Column, id: str, text: str, group_bytes: i
     return stored(found, "language-model"), scale
 
 
-def ratios(factor: float) -> np.ndarray:
-    """The ratio of both estimates for each step."""
-    return np.expm1(np.arange(STEPS) * STEP) * factor
+def ratios(total: float, scale: float) -> np.ndarray:
+    """The ratio of both estimates for each step, with ``total`` tokens."""
+    return np.expm1(np.arange(STEPS) * step_width(scale)) * (total / scale)
 
 
 def learn_weights(held: np.ndarray, ratio: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -193,7 +198,7 @@ def score(docs: DataFrame, train: Column, id: str = "doc_id", text: str = "text"
     pairs = found.select(F.inline(F.arrays_zip("held", "held_counts"))).groupBy("held").agg(F.sum("held_counts"))
     for code, n in pairs.collect():         # BUCKETS * STEPS rows at most
         held[code] = n
-    ratio = ratios(total / scale)
+    ratio = ratios(total, scale)
     weights = learn_weights(held.reshape(BUCKETS, STEPS), ratio)
     gain = np.log10(1 - weights[:, None] + weights[:, None] * ratio).ravel()
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dealbook.llm.components import components
 from dealbook.llm.conversations import format_chats
-from dealbook.llm.language_model import score
+from dealbook.llm.language_model import STEPS, _codes, ratios, score
 from dealbook.llm.mixing import mix_sources, parts, schedule
 from dealbook.llm.similar_documents import group_similar, range_keys
 
@@ -63,6 +63,13 @@ def test_language_model(documents, texts_by_id):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+@pytest.mark.parametrize("size", [1e6, 3e10, 1e12, 1e15])
+def test_ratios_of_rare_words_are_kept_at_any_size(size):
+    one, scale = np.array([1]), size / 8        # a word that occurs once, after another that does
+    step = _codes(one, one, one, scale)[0] % STEPS
+    assert math.isclose(ratios(size / 6, scale)[step], size / 6 / 1.1, rel_tol=0.006)
+
+
 def test_schedule_keeps_each_source_within_a_block():
     counts = parts({"a": 0.5, "b": 0.3, **{f"s{i}": 0.01 for i in range(20)}}, 1000)
     done = Counter()
