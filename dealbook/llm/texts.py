@@ -20,6 +20,8 @@ from dealbook.plans.store import new_run_folder
 #: ASCII white space: the characters that separate words.
 BLANKS = (9, 10, 11, 12, 13, 32)
 IS_BLANK = np.isin(np.arange(256), BLANKS)
+#: What separates runs of letters: ASCII characters that aren't letters.
+NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -143,12 +145,16 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.texts) - 1), self.counts)
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """The words of each text, with A-Z in lower case if ``lower``."""
+def split_words(column: pa.Array, lower: bool = False, gaps: np.ndarray = IS_BLANK) -> Words:
+    """The words of each text, with A-Z in lower case if ``lower``.
+
+    ``gaps`` says of each byte whether it separates words; with NO_LETTER,
+    words are runs of letters.
+    """
     data, texts = text_bytes(column)
     if lower:
         data = np.take(LOWER, data)
-    blank = np.take(IS_BLANK, data)
+    blank = np.take(gaps, data)
     edge = np.ones(len(data) + 1, bool)     # a word can start here: the byte before is no part of it
     edge[1:-1] = blank[:-1]
     edge[texts] = True
@@ -157,7 +163,7 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     edge[texts] = True
     ends = np.flatnonzero(edge[1:] & ~blank) + 1
     return Words(data, texts, starts, ends, np.searchsorted(starts, texts),
-                 piece_hashes(data, starts, WORD_BYTE_VALUE))
+                 piece_hashes(data, starts, np.where(gaps, np.uint64(0), BYTE_VALUE)))
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
