@@ -52,22 +52,17 @@ def select_delta(landed: DataFrame, sync_state: DataFrame, full: bool = False) -
     return kept.select(*landed.columns)
 
 
-def _arrivals(current: DataFrame, landed: DataFrame, key: list[str],
-              value_cols: list[str]) -> DataFrame:
-    """Stored and landed rows of one key space with a comparable arrival order."""
-    stored = current.select(
-        *key, F.struct(*value_cols).alias("value"),
-        F.struct(F.lit(0).alias("src"), F.lit(0).cast("long").alias("run_id"),
-                 F.lit(0).cast("long").alias("page_no"), F.lit(0).alias("pos")).alias("arrival"))
-    arriving = landed.select(
-        *key, F.struct(*value_cols).alias("value"),
-        F.struct(F.lit(1).alias("src"), "run_id", "page_no", "pos").alias("arrival"))
-    return stored.unionByName(arriving)
+def repeated_keys(records: DataFrame) -> DataFrame:
+    """Keys that stand in more than one stored row, with the number ``n``; such rows are copies."""
+    return (records.groupBy(*RECORD_KEY)
+            .agg(F.count("*").alias("n"), F.max("is_deleted").alias("is_deleted")).where("n > 1"))
 
 
-def repeated_keys(records: DataFrame) -> DataFrame:
-    """Keys that stand in more than one stored row; such rows are copies."""
-    return records.groupBy(*RECORD_KEY).agg(F.count("*").alias("n")).where("n > 1").select(*RECORD_KEY)
+def live_counts(records: DataFrame, copies: DataFrame) -> DataFrame:
+    """Live keys per module (``held0``): all live rows less the :func:`repeated_keys`' further copies."""
+    rows = records.where(~F.col("is_deleted")).groupBy("module").agg(F.count("*").alias("n"))
+    extra = copies.where(~F.col("is_deleted")).groupBy("module").agg((F.count("*") - F.sum("n")).alias("n"))
+    return rows.unionByName(extra).groupBy("module").agg(F.sum("n").alias("held0"))
 
 
 def upsert_records(current: DataFrame, landed: DataFrame) -> DataFrame:
@@ -82,7 +77,7 @@ def upsert_records(current: DataFrame, landed: DataFrame) -> DataFrame:
     arriving = (landed.groupBy(*RECORD_KEY)
                 .agg(F.max_by(value, F.struct("run_id", "page_no", "pos")).alias("v"))
                 .select(*RECORD_KEY, "v.*"))
-    copies = repeated_keys(current)
+    copies = repeated_keys(current).select(*RECORD_KEY)
     keys = broadcast_if_small(arriving.select(*RECORD_KEY).union(copies).distinct())
     single = (current.join(F.broadcast(copies) if copies.isEmpty() else copies, RECORD_KEY, "left_semi")
               .dropDuplicates(RECORD_KEY).join(arriving, RECORD_KEY, "left_anti"))
@@ -108,14 +103,18 @@ def upsert_users(current: DataFrame, landed_users: DataFrame) -> DataFrame:
     """Insert or replace users by id; the last arrival wins and nothing is deleted.
 
     ``landed_users`` are rows of :func:`dealbook.sources.pages.ingest_user_pages`
-    with ``fetched_at``.
+    with ``fetched_at``. The result keeps each user's position of arrival
+    (``arrival``, NULL for stored ones). With it as ``current``, pages may be
+    merged in any order and again.
     """
-    arriving = landed_users.select("id", "run_id", "page_no", "pos", "payload",
-                                   iso_utc_text("fetched_at").alias("extracted_at"))
-    both = _arrivals(current, arriving, ["id"], ["payload", "extracted_at"])
-    return (both.groupBy("id").agg(F.max_by("value", "arrival").alias("v"))
-            .select("id", F.col("v.payload").alias("payload"),
-                    F.col("v.extracted_at").alias("extracted_at")))
+    position = F.struct("run_id", "page_no", "pos")
+    arriving = landed_users.select("id", "payload", iso_utc_text("fetched_at").alias("extracted_at"),
+                                   position.alias("arrival"))
+    if "arrival" not in current.columns:
+        current = current.withColumn("arrival", F.lit(None).cast(arriving.schema["arrival"].dataType))
+    first = F.struct(F.col("arrival").isNotNull(), "arrival")       # a landed user replaces a stored one
+    return (current.select(*USER_COLUMNS, "arrival").unionByName(arriving).groupBy("id")
+            .agg(F.max_by(F.struct("payload", "extracted_at", "arrival"), first).alias("v")).select("id", "v.*"))
 
 
 def change_summary(landed: DataFrame, tombstones: DataFrame,
@@ -162,7 +161,7 @@ def apply_changes(stored: DataFrame, changes: DataFrame, copies: DataFrame) -> D
 
     ``copies`` are the :func:`repeated_keys` of ``stored``; one row of each stays.
     """
-    keys = broadcast_if_small(changes.select(*RECORD_KEY).union(copies).distinct())
+    keys = broadcast_if_small(changes.select(*RECORD_KEY).union(copies.select(*RECORD_KEY)).distinct())
     touched = stored.join(keys, RECORD_KEY, "left_semi").dropDuplicates(RECORD_KEY)
     return (stored.join(keys, RECORD_KEY, "left_anti").select(*RECORD_COLUMNS)
             .unionByName(merged_records(join_changes(touched, changes))))
@@ -199,15 +198,6 @@ def key_flags(current: DataFrame) -> DataFrame:
                           F.lit(None).cast("string").alias("extracted_at"), "is_deleted")
 
 
-def key_history(current: DataFrame, landed: DataFrame, tombstones: DataFrame,
-                config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every stored or changed key with its winning version and the runs that touched it.
-
-    ``current`` holds one row per key; see :func:`join_changes` for the columns.
-    """
-    return join_changes(current, change_summary(landed, tombstones, config))
-
-
 def touched(history: DataFrame) -> DataFrame:
     """Keys some merged run upserted or deleted."""
     return history.where((F.size("up_runs") > 0) | (F.size("del_runs") > 0))
@@ -269,32 +259,52 @@ def run_changes(history: DataFrame) -> DataFrame:
                  F.sum("newly_flagged").alias("newly_flagged")))
 
 
-def page_counts(landed: DataFrame) -> DataFrame:
-    """Landed record rows per page (repeats within a run counted)."""
-    return landed.groupBy("run_id", "module", "page_no").agg(F.count(F.lit(1)).alias("records"))
+def progress(sync_runs: DataFrame, landed_pages: DataFrame) -> DataFrame:
+    """What was merged: a row per run and module synced, and one per record page.
+
+    Columns: run_id, module, page_no (NULL for the run itself), records (on
+    the page), started_at, finished_at (of the run).
+    """
+    runs = sync_runs.select("run_id", F.explode("modules").alias("module"), F.lit(None).cast("bigint").alias("page_no"),
+                            F.lit(0).alias("records"), "started_at", "finished_at")
+    size = F.coalesce(F.json_array_length(F.get_json_object("body", "$.data")), F.lit(0))
+    no_time = F.lit(None).cast("timestamp")
+    pages = landed_pages.where(F.col("kind") == "upsert").select(
+        "run_id", "module", "page_no", size.alias("records"), no_time.alias("started_at"), no_time.alias("finished_at"))
+    return combine_progress(runs.unionByName(pages))
+
+
+def combine_progress(rows: DataFrame) -> DataFrame:
+    """One row per run, module and page from the :func:`progress` of several merges."""
+    return rows.groupBy("run_id", "module", "page_no").agg(
+        *(F.max(c).alias(c) for c in ("records", "started_at", "finished_at")))
+
+
+def merged_runs(progress: DataFrame) -> DataFrame:
+    """The runs merged so far, like a log of runs."""
+    return progress.where(F.col("page_no").isNull()).groupBy("run_id").agg(
+        F.max("started_at").alias("started_at"), F.max("finished_at").alias("finished_at"),
+        F.collect_set("module").alias("modules"))
 
 
-def fetched_counts(counts: DataFrame) -> DataFrame:
-    """Landed record rows per run and module, from :func:`page_counts` with or without repeats."""
-    pages = counts.groupBy("run_id", "module", "page_no").agg(F.max("records").alias("records"))
-    return pages.groupBy("run_id", "module").agg(F.sum("records").alias("fetched"))
+def fetched_counts(progress: DataFrame) -> DataFrame:
+    """Landed record rows per run and module (repeats within a run counted)."""
+    return progress.groupBy("run_id", "module").agg(F.sum("records").alias("fetched"))
 
 
-def sync_report(current: DataFrame, history: DataFrame, fetched: DataFrame,
+def sync_report(held0: DataFrame, history: DataFrame, fetched: DataFrame,
                 sync_state: DataFrame, sync_runs: DataFrame, full: bool = False) -> DataFrame:
     """Per run and synced module: mode, fetched, held live afterwards, flagged.
 
-    ``history`` has :func:`join_changes` rows; only changed keys are read, so
-    the changed keys alone (a right join) suffice.  ``fetched`` holds
-    :func:`fetched_counts` of the landed records.  ``mode`` is ``full`` when the module had no watermark before the run
-    (none stored and no earlier run synced it), else ``delta``; ``full=True``
-    reports every row as a full pull.  All inputs here are per-module or
+    ``held0`` has the :func:`live_counts` before the first run, ``history``
+    :func:`join_changes` rows; only changed keys are read, so these alone (a
+    right join) suffice.  ``fetched`` holds :func:`fetched_counts` of the
+    merged pages.  ``mode`` is ``full`` when the module had no watermark before
+    the run (none stored and no earlier run synced it), else ``delta``;
+    ``full=True`` reports every row as a full pull.  All inputs here are per-module or
     per-run aggregates, so the windows span tiny frames.
     """
     grid = sync_runs.select("run_id", F.explode("modules").alias("module")).distinct()
-    held0 = (current.select(*RECORD_KEY, "is_deleted").dropDuplicates(RECORD_KEY)
-             .where(~F.col("is_deleted")).groupBy("module")
-             .agg(F.count(F.lit(1)).alias("held0")))
     changes = run_changes(history)
     marks = sync_state.select("module", F.col("watermark").isNotNull().alias("had_mark"))
     per_run = (grid.withColumn("in_run", F.lit(True))

@@ -182,11 +182,13 @@ def adhoc_sql(spark: SparkSession, views: Mapping[str, DataFrame],
     """Run a user's SELECT over the views and stored tables (Spark SQL dialect).
 
     The text runs as a subquery, which Spark only accepts of a query, so
-    statements that write raise a ValueError before anything runs.
+    statements that write raise a ValueError before anything runs.  A closing
+    semicolon is accepted.
     """
     register_views(spark, views, tables)
+    query = (sql or "").rstrip().removesuffix(";")
     try:
-        return spark.sql(f"SELECT * FROM (\n{sql or ''}\n)", args=args)
+        return spark.sql(f"SELECT * FROM (\n{query}\n)", args=args)
     except ParseException as error:
         raise ValueError(f"not a query: {error}") from error
 

@@ -345,7 +345,7 @@ def apply_deletes(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return sync.upsert_users(t.users, pages.ingest_user_pages(t.user_pages, with_fetched_at=True))
+    return sync.upsert_users(t.users, pages.ingest_user_pages(t.user_pages, with_fetched_at=True)).drop("arrival")
 
 
 # Jobs that write
@@ -355,31 +355,31 @@ def _store(spark: SparkSession, folder: str, job: str, output: str | None):
     return refresh.seed_store(store, folder)
 
 
-def _merged(spark, folder, job, output, full=False):
+def merged_store(spark: SparkSession, folder: str, job: str, output: str | None = None) -> TableStore:
+    """A new store with every landed run merged into the stored records."""
     store = _store(spark, folder, job, output)
-    report = refresh.merge_runs(store, refresh.Landing.from_folder(spark, folder), full=full)
-    return store, report
+    refresh.merge_runs(store, refresh.Landing.from_folder(spark, folder))
+    return store
 
 
 def delta_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge every landed run into the stored records; returns the new records version."""
-    store, _ = _merged(spark, folder, "delta_merge", output)
-    return refresh.records(store)
+    return refresh.records(merged_store(spark, folder, "delta_merge", output))
 
 
 def sync_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge every landed run; returns the per-run, per-module report."""
-    return _merged(spark, folder, "sync_report", output)[1]
+    return refresh.run_report(merged_store(spark, folder, "sync_report", output))
 
 
 def full_resync(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Re-merge every landed run ignoring watermarks; every module reports as a full pull."""
-    return _merged(spark, folder, "full_resync", output, full=True)[1]
+    return refresh.run_report(merged_store(spark, folder, "full_resync", output), full=True)
 
 
 def advance_sync_state(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge every landed run (data first), then return the advanced sync state."""
-    store, _ = _merged(spark, folder, "advance_sync_state", output)
+    store = merged_store(spark, folder, "advance_sync_state", output)
     return store.read("sync_state", SYNC_STATE_SCHEMA).orderBy("module")
 
 
@@ -403,21 +403,26 @@ def build_typed_tables(spark: SparkSession, folder: str, output: str | None = No
 
 
 def stream_sync(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge the landed pages read as a stream; returns the merged records."""
+    """Merge the landed record and user pages, read as a stream; returns the merged records."""
     store = _store(spark, folder, "stream_sync", output)
-    return sync_stream.stream_sync(spark, folder, store, f"{store.root}/_checkpoint",
-                                  _tables(spark, folder).sync_runs,
-                                  file_glob="landed_pages.parquet",
-                                  user_pages=_tables(spark, folder).user_pages)
+    sync_stream.merge_stream(store, folder, f"{store.root}/_checkpoint", _tables(spark, folder).sync_runs)
+    return refresh.records(store)
+
+
+def stream_deal_owners(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every live deal with its owner's current details, while records and users both stream in."""
+    store = _store(spark, folder, "stream_deal_owners", output)
+    sync_stream.merge_stream(store, folder, f"{store.root}/_checkpoint", _tables(spark, folder).sync_runs)
+    return sync_stream.deal_owners(store)
 
 
 def stream_bookings_fiscal(spark: SparkSession, folder: str,
                            output: str | None = None) -> DataFrame:
     """Fiscal-year bookings kept current while landed pages stream in."""
     store = _store(spark, folder, "stream_bookings_fiscal", output)
-    return sync_stream.stream_bookings_fiscal(spark, folder, store, f"{store.root}/_checkpoint",
-                                              _tables(spark, folder).sync_runs,
-                                              file_glob="landed_pages.parquet")
+    sync_stream.merge_stream(store, folder, f"{store.root}/_checkpoint", _tables(spark, folder).sync_runs,
+                             after_merge=sync_stream.update_bookings)
+    return sync_stream.bookings_fiscal(store)
 
 
 # View catalog and query surface

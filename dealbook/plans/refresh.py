@@ -2,10 +2,9 @@
 freeze the open pipeline.
 
 State lives in a :class:`~dealbook.plans.store.TableStore`: ``records``,
-``users``, ``sync_state``, ``sync_report`` and the typed tables are versioned;
-the snapshot history is one folder partitioned by date, where a run replaces
-only its own date.  Every job writes data first and sync state last, and a
-failing step raises before anything after it runs.
+``users``, ``sync_state`` and the typed tables are versioned, plain Parquet
+tables; a snapshot run writes only its own date.  Every job writes data first
+and sync state last, and a failing step raises before anything after it runs.
 """
 
 from __future__ import annotations
@@ -56,97 +55,90 @@ class Landing:
 
 
 HISTORY = "pipeline_snapshots"
+FROZEN = "frozen_days"
 
 
 def seed_store(store: TableStore, folder: str) -> TableStore:
-    """Start a store from a table folder: stored tables are registered, not copied."""
-    store.register({"records": table_path(folder, "crm_records"),
-                    "users": table_path(folder, "crm_users"),
-                    "sync_state": table_path(folder, "sync_state"),
-                    HISTORY: table_path(folder, "pipeline_snapshots")}, SEED_VERSION)
+    """Start a store from the tables of a folder, which stay where they are."""
+    store.start = {"records": table_path(folder, "crm_records"), "users": table_path(folder, "crm_users"),
+                   "sync_state": table_path(folder, "sync_state"), HISTORY: table_path(folder, "pipeline_snapshots")}
     return store
 
 
 def snapshot_history(store: TableStore) -> DataFrame:
-    """The snapshot history: the seeded table, with each re-frozen date replaced.
+    """The snapshot history: the stored table, with each date frozen since replaced.
 
-    A snapshot run stores its date as table ``pipeline_snapshots/<date>``; the
-    newest version of each such date replaces that date of the seed.  The
-    list of dates is one entry per calendar day.
+    A snapshot run writes its date as table ``frozen_days/<date>``.  The list
+    of dates is one entry per calendar day.
     """
     base = store.read(HISTORY, SNAPSHOT_SCHEMA)
-    days = store.tables(prefix=f"{HISTORY}/")
+    days = store.members(FROZEN)
     if not days:
         return base
-    replaced = [snaps.parse_as_of(d.split("/", 1)[1]) for d in days]
-    frozen = store.spark.read.schema(SNAPSHOT_SCHEMA).parquet(
-        *[store.current(d)["path"] for d in days])
-    return (base.where(~F.col("snapshot_date").isin(replaced))
+    frozen = store.spark.read.schema(SNAPSHOT_SCHEMA).parquet(*[store.path(f"{FROZEN}/{d}") for d in days])
+    return (base.where(~F.col("snapshot_date").isin([snaps.parse_as_of(d) for d in days]))
             .unionByName(conform(frozen, SNAPSHOT_SCHEMA)))
 
 
-def _seeded(store: TableStore, table: str, schema) -> DataFrame:
-    """A table as it was when the store was started."""
-    return conform(store.spark.read.parquet(store.commits(table)[0]["path"]), schema)
-
+def records(store: TableStore) -> DataFrame:
+    """The current records."""
+    return store.read("records", RECORDS_SCHEMA)
 
-def _merged(store: TableStore, table: str) -> DataFrame:
-    """What all merges have written to a table, together."""
-    return store.spark.read.parquet(*[c["path"] for c in store.commits(table)])
 
+def merge_runs(store: TableStore, landing: Landing, config: CrmConfig = DEFAULT_CONFIG,
+               version: str | None = None) -> None:
+    """Merge the pages of ``landing`` into the store's records and advance the sync state.
 
-def records(store: TableStore) -> DataFrame:
-    """The current records: the seeded ones with the changes of all merges applied."""
-    stored = store.read("records", RECORDS_SCHEMA)
-    if store.current("record_changes") is None:
-        return stored
-    changes = sync.combine_changes(_merged(store, "record_changes"))
-    return conform(sync.apply_changes(stored, changes, store.read("repeated_keys")), RECORDS_SCHEMA)
-
-
-def merge_runs(store: TableStore, landing: Landing, full: bool = False,
-               config: CrmConfig = DEFAULT_CONFIG, version: str | None = None) -> DataFrame:
-    """Merge every run of ``landing`` into the store; returns these runs' report.
-
-    A merge writes only what its pages change: a summary per changed key, the
-    number of records on each page and the runs.  The stored records stay as
-    they are; :func:`records` applies all summaries.  The report and the sync
-    state are then derived from all merges so far and committed last, so
-    readers never see state ahead of its data.  Pages may arrive in any order,
-    in any batches and again: the result is that of one merge of all of them.
-    Passing the same ``version`` again rewrites that version.
+    Writes a new version of four tables, in this order: ``record_changes``
+    (one row per key that any merge so far has changed), ``records``,
+    ``sync_progress`` (runs and pages merged) and ``sync_state``.  Records and
+    state follow from the changes and the starting tables alone.  So pages may
+    arrive in any order, in any batches and again: the result is that of one
+    merge of all of them.
     """
-    stored = store.read("records", RECORDS_SCHEMA)
-    if store.current("repeated_keys") is None:
+    version = version or store.next_version("sync_state")
+    stored = store.read_start("records", RECORDS_SCHEMA)
+    if not store.has("repeated_keys"):
         store.write("repeated_keys", sync.repeated_keys(stored))
-    version = version or store.next_version("record_changes")
     landed = pages.land_records(pages.ingest_record_pages(landing.landed_pages, with_fetched_at=True))
-    tombstones = pages.ingest_delete_pages(landing.landed_pages)
-    store.commit([
-        store.write_uncommitted("record_changes", sync.change_summary(landed, tombstones, config), version),
-        store.write_uncommitted("page_counts", sync.page_counts(landed), version),
-        store.write_uncommitted("merged_runs", landing.sync_runs, version)])
-    changes = sync.combine_changes(_merged(store, "record_changes"))
-    fetched = sync.fetched_counts(_merged(store, "page_counts"))
-    runs = _merged(store, "merged_runs").distinct()
-    state = _seeded(store, "sync_state", SYNC_STATE_SCHEMA)
+    changes = sync.change_summary(landed, pages.ingest_delete_pages(landing.landed_pages), config)
+    if store.has("record_changes"):
+        changes = sync.combine_changes(store.read("record_changes").unionByName(changes))
+    store.write("record_changes", changes, version)
+    store.write("records", conform(sync.apply_changes(
+        stored, store.read("record_changes"), store.read("repeated_keys")), RECORDS_SCHEMA), version)
+    progress = sync.progress(landing.sync_runs, landing.landed_pages)
+    if store.has("sync_progress"):
+        progress = sync.combine_progress(store.read("sync_progress").unionByName(progress))
+    store.write("sync_progress", progress, version)
+    progress = store.read("sync_progress")
+    store.write("sync_state", sync.advance_sync_state(
+        store.read_start("sync_state", SYNC_STATE_SCHEMA), sync.merged_runs(progress), sync.fetched_counts(progress)),
+        version)
+
+
+def run_report(store: TableStore, sync_runs: DataFrame | None = None, full: bool = False) -> DataFrame:
+    """The sync report of the merged runs, or of those in ``sync_runs``, per run and module.
+
+    Only the changed keys are looked up in the stored records.
+    """
+    stored, changes = store.read_start("records", RECORDS_SCHEMA), store.read("record_changes")
+    copies, progress = store.read("repeated_keys"), store.read("sync_progress")
     keys = broadcast_if_small(changes.select(*sync.RECORD_KEY))
     touched = sync.key_flags(stored.join(keys, sync.RECORD_KEY, "left_semi")).dropDuplicates(sync.RECORD_KEY)
-    history = sync.join_changes(touched, changes, how="right")
-    written = [
-        store.write_uncommitted("sync_report", sync.sync_report(stored, history, fetched, state, runs, full), version),
-        store.write_uncommitted("sync_state", sync.advance_sync_state(state, runs, fetched), version)]
-    store.commit(written)
-    own = landing.sync_runs.select("run_id", F.explode("modules").alias("module")).distinct()
-    return (store.spark.read.parquet(written[0][2]).join(own, ["run_id", "module"], "left_semi")
-            .select(SYNC_REPORT_COLUMNS).orderBy("run_id", "module"))
-
-
-def merge_users(store: TableStore, landing: Landing, version: str | None = None) -> DataFrame:
-    """Merge the landed user pages into the store's users; returns them as written."""
-    current = store.read("users", USERS_SCHEMA, before=version)
-    landed = pages.ingest_user_pages(landing.user_pages, with_fetched_at=True)
-    version = store.write("users", sync.upsert_users(current, landed), version)
+    report = sync.sync_report(sync.live_counts(stored, copies), sync.join_changes(touched, changes, how="right"),
+                              sync.fetched_counts(progress), store.read_start("sync_state", SYNC_STATE_SCHEMA),
+                              sync.merged_runs(progress), full)
+    if sync_runs is not None:
+        own = sync_runs.select("run_id", F.explode("modules").alias("module")).distinct()
+        report = report.join(own, ["run_id", "module"], "left_semi")
+    return report.select(SYNC_REPORT_COLUMNS).orderBy("run_id", "module")
+
+
+def merge_users(store: TableStore, user_pages: DataFrame, version: str | None = None) -> DataFrame:
+    """Merge landed user pages, in any order, into the store's users; returns them as written."""
+    store.write("users", sync.upsert_users(
+        store.read("users"), pages.ingest_user_pages(user_pages, with_fetched_at=True)), version)
     return store.read("users", USERS_SCHEMA)
 
 
@@ -154,9 +146,9 @@ def build_typed_tables(store: TableStore, config: CrmConfig = DEFAULT_CONFIG,
                        parallelism: int = 4) -> DataFrame:
     """Write the nine typed tables from the current records and users.
 
-    Each table reads only its module's rows; the tables are written by concurrent Spark jobs and committed together once all
-    writes complete.  Returns ``(table_name, rows)`` per table, counted by
-    the write itself.
+    Each table reads only its module's rows; the tables are written by
+    concurrent Spark jobs.  Returns ``(table_name, rows)`` per table, counted
+    by the write itself.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -170,15 +162,12 @@ def build_typed_tables(store: TableStore, config: CrmConfig = DEFAULT_CONFIG,
     def write(item):
         name, frame = item
         seen = Observation(name)
-        entry = store.write_uncommitted(
-            name, frame.observe(seen, F.count(F.lit(1)).alias("rows")), version)
-        return name, entry[2], int(seen.get["rows"])
+        store.write(name, frame.observe(seen, F.count(F.lit(1)).alias("rows")), version)
+        return name, int(seen.get["rows"])
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         written = list(pool.map(write, frames.items()))
-    store.commit([(name, version, path, None) for name, path, _ in written])
-    return store.spark.createDataFrame([(n, rows) for n, _, rows in written],
-                                       "table_name string, rows bigint")
+    return store.spark.createDataFrame(written, "table_name string, rows bigint")
 
 
 def snapshot_open_deals(store: TableStore, as_of, config: CrmConfig = DEFAULT_CONFIG,
@@ -193,7 +182,7 @@ def snapshot_open_deals(store: TableStore, as_of, config: CrmConfig = DEFAULT_CO
     if deals is None:
         deals = entities.deals(records(store), config, columns=snaps.DEAL_COLUMNS)
     rows = snaps.open_deal_rows(deals, day)
-    store.write(f"{HISTORY}/{day.isoformat()}", conform(rows, SNAPSHOT_SCHEMA))
+    store.write(f"{FROZEN}/{day.isoformat()}", conform(rows, SNAPSHOT_SCHEMA))
     return snapshot_history(store)
 
 
@@ -214,8 +203,8 @@ def daily_refresh(store: TableStore, landing: Landing, run_id: int, as_of,
         if unknown := sorted(set(modules) - set(config.modules)):
             raise ValueError(f"unknown modules: {', '.join(unknown)}")
         run = run.of_modules(modules)
-    merge_users(store, run)
-    report = merge_runs(store, run, full, config)
+    merge_users(store, run.user_pages)
+    merge_runs(store, run, config)
     build_typed_tables(store, config)
     snapshot_open_deals(store, day, config, store.read("typed_deals"))
-    return report
+    return run_report(store, run.sync_runs, full)

@@ -1,28 +1,18 @@
-"""Versioned tables on plain Parquet.
-
-Parquet has no atomic replace: overwriting a path that a query still reads
-fails and loses the data.  A table here is a sequence of immutable version
-directories plus a commit log.  Every write goes to a directory of its own
-that did not exist before (a rewrite of the same version, such as a replayed
-stream batch, gets a fresh directory and the later commit wins), so nothing
-is ever deleted or overwritten.  A version becomes current only when its
-commit record is written, after the data write has finished, so readers see
-either the old version or the complete new one.  Each commit record is one
-small JSON file appended to ``<root>/_commits``, and any version may point
-at an existing path (for example a table folder given as input), so seeding
-a store copies nothing.
-
-A store assumes one writer at a time (one job run).  The log is read once
-per ``TableStore`` and kept current in memory as the writer commits, so a job
-does not pay a Spark read for every version lookup.
-
-A table format with transactions (Delta Lake, Iceberg) would replace this
-module; the merge and report functions only ever see DataFrames.
+"""Tables of a store as plain Parquet folders, one per version.
+
+A version of a table is the folder ``<root>/<table>/<version>-<time>``, which
+any tool can read. Spark marks a folder as complete when a write has finished,
+so readers see the old version or the whole new one. Nothing is overwritten:
+a repeated write of a version, such as that of a replayed stream batch, gets a
+folder of its own. Tables that a store starts from stay where they are.
+
+A store assumes one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +20,6 @@ from pyspark.sql.types import StructType
 
 from dealbook.sources.tables import conform
 
-COMMIT_SCHEMA = "table string, version string, path string, partition_by string, committed_at string"
-
 
 def shared_root(spark: SparkSession, path: str | None = None) -> str:
     """The folder for job outputs: ``path``, else the session's checkpoint folder.
@@ -55,88 +43,61 @@ def new_run_folder(spark: SparkSession, job: str, path: str | None = None) -> st
 
 
 class TableStore:
-    """Versioned tables under one root folder."""
+    """Versioned tables under one root folder; ``start`` has the paths of tables that exist already."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, start: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log_rows: list[dict] | None = None
-
-    @property
-    def _log(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _load_log(self) -> list[dict]:
-        if self._log_rows is None:
-            try:
-                rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._log).collect()
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-                rows = []
-            self._log_rows = [r.asDict() for r in rows]
-        return self._log_rows
-
-    def commits(self, table: str) -> list[dict]:
-        """Committed versions of a table, oldest first; a rewritten version's last commit."""
-        latest = {}
-        for row in sorted(self._load_log(), key=lambda r: r["committed_at"]):
-            if row["table"] == table:
-                latest[row["version"]] = row
-        return [latest[v] for v in sorted(latest)]
-
-    def tables(self, prefix: str = "") -> list[str]:
-        """Names of the tables with at least one commit, optionally by prefix."""
-        return sorted({r["table"] for r in self._load_log() if r["table"].startswith(prefix)})
-
-    def commit(self, records: list[tuple]) -> None:
-        """Record ``(table, version, path, partition_by)`` entries as committed."""
-        stamp = datetime.now(timezone.utc).isoformat()
-        rows = [(t, v, p, part or "", stamp) for t, v, p, part in records]
-        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").json(self._log))
-        log = self._load_log()
-        log.extend(dict(zip(["table", "version", "path", "partition_by", "committed_at"], r))
-                   for r in rows)
+        self.start = dict(start or {})
+
+    def _folders(self, path: str) -> list[str]:
+        """Names of the folders in a folder, in order."""
+        where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = where.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(where):
+            return []
+        return sorted(f.getPath().getName() for f in files.listStatus(where) if f.isDirectory())
+
+    def _complete(self, path: str) -> bool:
+        mark = self.spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        return mark.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(mark)
+
+    def members(self, group: str) -> list[str]:
+        """Names of the tables ``<group>/<name>``."""
+        return [name for name in self._folders(f"{self.root}/{group}") if self.version(f"{group}/{name}")]
+
+    def version(self, table: str, version: str = "") -> str | None:
+        """The newest complete version, or write of ``version``, as ``<version>-<time>``; None if there is none."""
+        return next((name for name in reversed(self._folders(f"{self.root}/{table}"))
+                     if name.startswith(version) and self._complete(f"{self.root}/{table}/{name}")), None)
 
     def next_version(self, table: str) -> str:
-        done = self.commits(table)
-        last = int(done[-1]["version"]) if done else 0
-        return f"{last + 1:010d}"
-
-    def register(self, tables: dict[str, str], version: str) -> None:
-        """Make existing Parquet paths versions of tables, in one commit, copying nothing."""
-        self.commit([(table, version, path, None) for table, path in tables.items()])
-
-    def write_uncommitted(self, table: str, df: DataFrame, version: str,
-                          partition_by: str | None = None) -> tuple:
-        """Write a version's files without committing; returns its commit entry."""
-        path = f"{self.root}/{table}/v{version}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
-        return (table, version, path, partition_by)
-
-    def write(self, table: str, df: DataFrame, version: str | None = None,
-              partition_by: str | None = None) -> str:
-        """Write ``df`` as a new version (or rewrite ``version``) and commit it."""
-        version = version or self.next_version(table)
-        self.commit([self.write_uncommitted(table, df, version, partition_by)])
-        return version
-
-    def current(self, table: str, before: str | None = None):
-        done = [c for c in self.commits(table) if before is None or c["version"] < before]
-        return done[-1] if done else None
-
-    def read(self, table: str, schema: StructType | None = None,
-             before: str | None = None) -> DataFrame:
-        """The newest committed version (older than ``before`` when given)."""
-        commit = self.current(table, before)
-        if commit is None:
-            raise ValueError(f"table {table!r} has no committed version in {self.root}")
-        reader = self.spark.read
-        if schema is not None and commit["partition_by"]:
-            reader = reader.schema(schema)
-        df = reader.parquet(commit["path"])
+        newest = self.version(table)
+        return f"{int(newest.split('-')[0]) + 1 if newest else 1:010d}"
+
+    def write(self, table: str, df: DataFrame, version: str | None = None) -> str:
+        """Write ``df`` as a new version, or again as ``version``; returns the folder."""
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        path = f"{self.root}/{table}/{version or self.next_version(table)}-{stamp}"
+        df.write.parquet(path)
+        return path
+
+    def path(self, table: str, version: str | None = None) -> str | None:
+        """The folder of a version, by default of the newest; the starting table if there is none."""
+        version = version or self.version(table)
+        return f"{self.root}/{table}/{version}" if version else self.start.get(table)
+
+    def has(self, table: str) -> bool:
+        return self.path(table) is not None
+
+    def read(self, table: str, schema: StructType | None = None, version: str | None = None) -> DataFrame:
+        """A version of a table, by default the newest."""
+        path = self.path(table, version)
+        if path is None:
+            raise ValueError(f"no table {table!r} in {self.root}")
+        df = self.spark.read.parquet(path)
         return conform(df, schema) if schema is not None else df
+
+    def read_start(self, table: str, schema: StructType) -> DataFrame:
+        """A table as it was before this store wrote any version."""
+        return conform(self.spark.read.parquet(self.start[table]), schema)

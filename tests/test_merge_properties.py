@@ -113,6 +113,6 @@ def test_pages_may_arrive_in_any_order_and_batches(spark, stored, evs, dup, orde
         refresh.merge_runs(store, refresh.Landing(landed, whole.user_pages, whole.sync_runs))
     got = {(r.module, r.id): (json.loads(r.payload), r.is_deleted) for r in refresh.records(store).collect()}
     assert got == {k: (v["payload"], v["is_deleted"]) for k, v in expected.items()}
-    merged, _ = jobs._merged(spark, folder, "one-merge", None)
-    for table in ("sync_state", "sync_report"):
-        assert sorted(map(str, store.read(table).collect())) == sorted(map(str, merged.read(table).collect()))
+    merged = jobs.merged_store(spark, folder, "one-merge")
+    for read in (refresh.run_report, lambda s: s.read("sync_state")):
+        assert sorted(map(str, read(store).collect())) == sorted(map(str, read(merged).collect()))

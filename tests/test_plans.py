@@ -5,8 +5,10 @@ import re
 
 import pytest
 
+from dealbook.operators import sync
 from dealbook.plans import jobs, refresh
 from dealbook.plans.store import TableStore
+from dealbook.sources.tables import RECORDS_SCHEMA
 from tests.oracle import data_dir
 
 
@@ -48,11 +50,20 @@ def test_report_parses_only_the_keys_it_reads(spark, folder, name, keys):
 def test_merge_leaves_untouched_records_in_place(spark, folder, scratch):
     store = refresh.seed_store(TableStore(spark, os.path.join(scratch, "plan-store")), folder)
     refresh.merge_runs(store, refresh.Landing.from_folder(spark, folder).only([1]))
-    plan = plan_of(refresh.records(store))
+    plan = plan_of(sync.apply_changes(store.read_start("records", RECORDS_SCHEMA), store.read("record_changes"),
+                                      store.read("repeated_keys")))
     untouched = plan[plan.index("Union"):plan.index("LeftAnti") + 600].split("BroadcastExchange")[0]
     assert "BroadcastHashJoin" in untouched and "Sort" not in untouched and "Exchange hash" not in untouched
 
 
+def test_run_report_shuffles_no_stored_keys(spark, folder):
+    """Stored records are counted per module; only keys that a page changed are joined and exchanged."""
+    store = jobs.merged_store(spark, folder, "report-plan")
+    stored = store.read_start("records", RECORDS_SCHEMA)
+    plan = plan_of(sync.live_counts(stored, store.read("repeated_keys")))
+    assert not re.search(r"hashpartitioning\([^)]*\bid#", plan)
+
+
 def test_snapshot_dates_are_joined_without_a_shuffle_on_the_date(spark, folder):
     plan = plan_of(jobs.snapshot_day_changes(spark, folder))
     assert re.search(r"BroadcastHashJoin \[snapshot_date", plan)

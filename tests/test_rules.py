@@ -170,10 +170,10 @@ def test_trailing_newline_is_no_date(spark):
 
 
 def test_adhoc_sql_refuses_statements_that_write(spark, scratch):
-    from pyspark.errors import ParseException
     from dealbook.plans.catalog import adhoc_sql
     assert adhoc_sql(spark, {}, {}, "WITH a AS (SELECT 1 AS x) SELECT x FROM a ORDER BY x -- done").first().x == 1
+    assert adhoc_sql(spark, {}, {}, "SELECT ';' AS x;\n").first().x == ";"
     for start in ("WITH a AS (SELECT 1 AS x)", "FROM (SELECT 1 AS x) a"):
-        with pytest.raises(ParseException):
+        with pytest.raises(ValueError):
             adhoc_sql(spark, {}, {}, f"{start} INSERT OVERWRITE DIRECTORY '{scratch}/none' USING parquet SELECT 1 AS x")
     assert not os.path.exists(f"{scratch}/none")
