@@ -267,7 +267,8 @@ def activities(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG,
 
     ``subject`` falls back from ``Subject`` to ``Event_Title`` (an empty
     subject is kept); ``activity_date`` is the first non-NULL date of
-    ``Due_Date``, ``Call_Start_Time`` and ``Start_DateTime``.
+    ``Due_Date``, ``Call_Start_Time`` and ``Start_DateTime``.  ``related_id``,
+    the id of the related record, is there if ``columns`` name it.
     """
     return _typed(records, list(config.activity_modules), ACTIVITIES_PAYLOAD, {
         "activity_type": "module",
@@ -282,6 +283,7 @@ def activities(records: DataFrame, config: CrmConfig = DEFAULT_CONFIG,
         "call_duration": "Call_Duration",
         "created_time": (utc_timestamp, "Created_Time"),
         "modified_time": "modified_time",
+        **({} if columns is None else {"related_id": "What_Id.id"}),
     }, columns, config)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealbook.config import DEFAULT_CONFIG
-from dealbook.operators import analyses, entities, reports, sync
+from dealbook.operators import analyses, entities, history, links, people, reports, sync
 from dealbook.operators.reports import BOOKED
 from dealbook.operators.snapshots import parse_as_of
 from dealbook.plans import catalog, exports, refresh
@@ -390,6 +390,62 @@ def daily_refresh(spark: SparkSession, folder: str, run_id: int = 1, as_of: str
     return refresh.daily_refresh(store, refresh.Landing.from_folder(spark, folder), run_id, as_of)
 
 
+def refresh_modules(spark: SparkSession, folder: str, run_id: int = 1, as_of: str = "2027-01-05",
+                    modules=("Accounts", "Deals", "Notes"), full: bool = True, output: str | None = None) -> DataFrame:
+    """The daily job for some modules only; returns the state of every module afterwards."""
+    store = _store(spark, folder, "refresh_modules", output)
+    report = refresh.daily_refresh(store, refresh.Landing.from_folder(spark, folder), run_id, as_of,
+                                   modules=modules, full=full)
+    return refresh.module_status(store, report)
+
+
+def _versions(spark, folder, job, output) -> TableStore:
+    store = _store(spark, folder, job, output)
+    refresh.keep_versions(store, refresh.Landing.from_folder(spark, folder))
+    return store
+
+
+def record_versions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every version that records had across the landed runs, written as a table."""
+    return _versions(spark, folder, "record_versions", output).read("record_versions").select(history.VERSION_COLUMNS)
+
+
+def field_changes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Which field of which record each landed run changed, written as a table."""
+    store = _versions(spark, folder, "field_changes", output)
+    store.write("field_changes", history.field_changes(store.read("record_versions")))
+    return store.read("field_changes")
+
+
+def bookings_bridge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """How the landed runs changed each fiscal year's bookings: deals added, removed and revalued."""
+    return history.bookings_bridge(_versions(spark, folder, "bookings_bridge", output).read("record_versions"))
+
+
+def backfill_snapshots(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Add the open deals of each landed run's day to the snapshot history, where the day is missing."""
+    store = _versions(spark, folder, "backfill_snapshots", output)
+    return refresh.backfill_snapshots(store, _tables(spark, folder).sync_runs)
+
+
+def duplicate_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Leads and contacts, each with the person it is."""
+    records = _tables(spark, folder).records
+    return people.duplicate_people(entities.leads(records, columns=["id", "email", "converted_contact_id"]),
+                                   entities.contacts(records, columns=["id", "email"]))
+
+
+def account_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """What happened with each account, date by date."""
+    return links.account_timeline(_tables(spark, folder).records)
+
+
+def lookup_integrity(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """After all landed runs: references to records and users that are deleted, missing or renamed."""
+    store = merged_store(spark, folder, "lookup_integrity", output)
+    return links.lookup_integrity(refresh.records(store), upsert_users(spark, folder))
+
+
 def snapshot_open_deals(spark: SparkSession, folder: str, as_of: str = "2027-01-05",
                         output: str | None = None) -> DataFrame:
     """Freeze the open deals under ``as_of``; returns the whole snapshot history."""

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from dealbook.config import DEFAULT_CONFIG, CrmConfig
 from dealbook.functions.joins import broadcast_if_small
-from dealbook.operators import entities, snapshots as snaps, sync
+from dealbook.functions.parsing import utc_instant
+from dealbook.operators import entities, history, snapshots as snaps, sync
 from dealbook.plans.store import TableStore
 from dealbook.sources import pages
 from dealbook.sources.tables import (
@@ -142,6 +143,49 @@ def merge_users(store: TableStore, user_pages: DataFrame, version: str | None =
     return store.read("users", USERS_SCHEMA)
 
 
+def keep_versions(store: TableStore, landing: Landing, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add what the runs of ``landing`` did to the store's ``record_versions``; returns all versions.
+
+    The first call starts from the stored records.  Adding runs again changes nothing.
+    """
+    stored = store.read_start("records", RECORDS_SCHEMA)
+    if not store.has("repeated_keys"):
+        store.write("repeated_keys", sync.repeated_keys(stored))
+    landed = pages.land_records(pages.ingest_record_pages(landing.landed_pages, with_fetched_at=True))
+    store.write("run_events", history.run_events(landed, pages.ingest_delete_pages(landing.landed_pages), config))
+    known = store.read("record_versions") if store.has("record_versions") else history.first_versions(stored)
+    store.write("record_versions", history.add_versions(known, store.read("run_events"), store.read("repeated_keys")))
+    return store.read("record_versions")
+
+
+def backfill_snapshots(store: TableStore, sync_runs: DataFrame, config: CrmConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Freeze the open deals after each run whose day has no snapshot; returns the history.
+
+    Deals are taken from the store's ``record_versions``, as they were after
+    the day's last run.  Days that are in the history stay as they are.  The
+    loop is over days, of which each has one write.
+    """
+    utc_day = F.to_utc_timestamp("started_at", F.current_timezone()).cast("date")
+    last = sync_runs.groupBy(utc_day.alias("day")).agg(F.max("run_id").alias("run_id"))
+    known = snapshot_history(store).select(F.col("snapshot_date").alias("day")).distinct()
+    for day, run_id in last.join(known, "day", "left_anti").orderBy("day").collect():
+        then = history.records_after(store.read("record_versions"), run_id).withColumn("extracted_at", F.lit(""))
+        rows = snaps.open_deal_rows(entities.deals(then, config, columns=snaps.DEAL_COLUMNS), day)
+        store.write(f"{FROZEN}/{day.isoformat()}", conform(rows, SNAPSHOT_SCHEMA))
+    return snapshot_history(store)
+
+
+def module_status(store: TableStore, report: DataFrame) -> DataFrame:
+    """Each module after a refresh: its line of the ``report``, or the records it holds if it was left out."""
+    stored = sync.live_counts(store.read_start("records", RECORDS_SCHEMA), store.read("repeated_keys"))
+    state = store.read("sync_state", SYNC_STATE_SCHEMA).select("module", utc_instant("watermark").alias("watermark"))
+    zero = F.lit(0).cast("bigint")
+    return (state.join(report, "module", "full_outer").join(stored, "module", "left")
+            .select("module", "mode", F.coalesce("fetched", zero).alias("fetched"), F.coalesce("held", "held0", zero).alias("held"),
+                    F.coalesce("flagged", zero).alias("flagged"), F.coalesce("newly_flagged", zero).alias("newly_flagged"),
+                    "watermark").orderBy("module"))
+
+
 def build_typed_tables(store: TableStore, config: CrmConfig = DEFAULT_CONFIG,
                        parallelism: int = 4) -> DataFrame:
     """Write the nine typed tables from the current records and users.
