@@ -161,7 +161,7 @@ class BytePairs:
         data, texts = text_bytes(column)
         if not len(data):
             return Encoded(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros_like(texts))
-        special = self._special_places(data)
+        special = self._special_places(data, texts)
         starts = pre_token_starts(data, np.unique(np.concatenate([texts, *([s, e] for s, e, _ in special)])))
         for start, end, _ in special:
             starts = starts[(starts <= start) | (starts >= end)]
@@ -176,13 +176,17 @@ class BytePairs:
             ids = np.append(ids, np.int32(token))
         return Encoded(ids, first, length, pieces)
 
-    def _special_places(self, data: np.ndarray) -> list[tuple[int, int, int]]:
+    def _special_places(self, data: np.ndarray, texts: np.ndarray) -> list[tuple[int, int, int]]:
+        """Start, end and id of each special string that lies within one text."""
         raw, found = data.tobytes(), []
         for content, token in self.special.items():
             at = raw.find(content)
             while at >= 0:
-                found.append((at, at + len(content), token))
-                at = raw.find(content, at + len(content))
+                end = at + len(content)
+                inside = end <= texts[np.searchsorted(texts, at, "right")]
+                if inside:
+                    found.append((at, end, token))
+                at = raw.find(content, end if inside else at + 1)
         return sorted(found)
 
 

@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealbook.functions.joins import broadcast_if_small
@@ -32,6 +32,8 @@ THRESHOLD = 90
 GROUPS = 64
 #: Texts that one task compares with one another, at most about; larger sets are cut into tiles.
 TILE = 4096
+#: Shingles of the texts whose sets one task compares, at most about, unless two longer texts meet.
+TILE_SHINGLES = 1 << 20
 #: Each size class reaches up to this many times its least size.
 CLASS_RATIO = 1.25
 
@@ -150,12 +152,13 @@ def meeting_sets(filed: DataFrame) -> DataFrame:
         .select(F.xxhash64("n", "x", "y").alias("meeting"), "same").distinct()
 
 
-def in_tiles(members: DataFrame, group: str, tile: int) -> DataFrame:
+def in_tiles(members: DataFrame, group: str, tile: int, size: Column | None = None) -> DataFrame:
     """``members`` with the column ``task``, such that each pair of a group meets in one task at least.
 
-    A group of more than ``tile`` rows is cut into tiles, and each pair of tiles is a task.
+    A group whose rows add up to more than ``tile`` is cut into tiles, and each
+    pair of tiles is a task. A row counts as its ``size``, 1 by default.
     """
-    sizes = members.groupBy(group).agg(F.count("*").alias("_n"))
+    sizes = members.groupBy(group).agg(F.sum(F.lit(1) if size is None else size).alias("_n"))
     members = members.join(sizes, group).withColumn("_tiles", F.ceil(F.col("_n") / tile).cast("long"))
     own = F.pmod(F.xxhash64("same", F.lit(7)), F.col("_tiles"))
     others = F.expr("sequence(0L, _tiles - 1)")
@@ -180,12 +183,12 @@ def by_task(members: DataFrame, link: Callable[[list[np.ndarray], int], list[tup
 
         for batch in batches:
             found: list[tuple[int, int]] = []
-            for t, s, d in zip(*(batch[c].to_pylist() for c in ("task", "same", "data"))):
+            for t, s, d in zip(batch["task"].to_pylist(), batch["same"].to_pylist(), batch["data"]):
                 if t != task:
                     found += edges()
                     task, same, data = t, [], []
                 same.append(s)
-                data.append(d)
+                data.append(d.as_buffer())
             yield _edge_batch(found)
         yield _edge_batch(list(edges()))
 
@@ -243,7 +246,7 @@ def possible_links(points: list[np.ndarray], threshold: int, leaf: int = 32) ->
 def true_links(sets: list[np.ndarray], threshold: int) -> list[tuple[int, int]]:
     """Edges joining all sets that are similar, from the sets themselves."""
     size = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), size)
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), size)
     hashes = np.concatenate(sets)
     order = np.argsort(hashes, kind="stable")
     hashes, owner = hashes[order], owner[order]
@@ -254,9 +257,13 @@ def true_links(sets: list[np.ndarray], threshold: int) -> list[tuple[int, int]]:
         else:
             starts = np.searchsorted(hashes, sets[item])
             ends = np.searchsorted(hashes, sets[item], "right")
-            lengths = ends - starts
-            at = np.repeat(ends - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
-            common = np.bincount(owner[at], minlength=len(sets))[left]
+            common = np.zeros(len(sets), np.int64)
+            parts = np.flatnonzero(np.diff(np.cumsum(ends - starts) >> 18)) + 1      # few places at a time
+            for a, b in zip([0, *parts], [*parts, len(starts)]):
+                lengths = ends[a:b] - starts[a:b]
+                at = np.repeat(ends[a:b] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+                common += np.bincount(owner[at], minlength=len(sets))
+            common = common[left]
         return 100 * common >= threshold * (size[item] + size[left] - common)
 
     return spanning_edges(len(sets), near)
@@ -281,8 +288,9 @@ def group_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", words
     families = components(by_task(members, possible_links, "<u4", threshold))
     # one row of each set in a family gives its hashes, to each task that compares it
     chosen = found.join(families.withColumnRenamed("node", "same"), "same").groupBy("same", "component") \
-        .agg(F.min("i").alias("i"))
-    chosen = stored(in_tiles(stored(chosen, "family-members"), "component", tile).select("i", "task", "same"), "family-tasks")
+        .agg(F.min("i").alias("i"), F.max("n").alias("n"))
+    size = F.col("n") / TILE_SHINGLES + F.lit(1 / tile)
+    chosen = stored(in_tiles(stored(chosen, "family-members"), "component", 1, size).select("i", "task", "same"), "family-tasks")
     chosen = docs.select(docs[id].alias("i"), docs[text].cast("string").alias("t")).join(broadcast_if_small(chosen), "i")
 
     def hashes(batch: pa.RecordBatch) -> pa.RecordBatch:

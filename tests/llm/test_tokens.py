@@ -80,3 +80,10 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert count_tokens(none, tokenizer_text()).count() == 0
     assert pack(none, tokenizer_text()).count() == 0
+
+
+def test_special_string_split_over_two_texts(library):
+    texts = ["a<|end", "oftext|>b", "<|endoftext|", "", ">", "<|endoftext|<|endoftext|>", "x"]
+    encoded = vocabulary(tokenizer_text()).encode(pa.array(texts))
+    for row, text in enumerate(texts):
+        assert encoded.of(row).tolist() == library.encode(text, add_special_tokens=False).ids
