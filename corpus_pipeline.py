@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealbook.functions.joins import broadcast_if_small
 from dealbook.llm.mixing import mix_sources
 from dealbook.llm.packing import pack
 from dealbook.llm.quality_rules import judge
@@ -35,9 +36,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     Similar texts share 80 % of their distinct shingles of five words.
     Of rows that share an id one stays; rows without an id stay as they are.
     """
-    first = group_similar(docs, words=5, threshold=80).filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.filter("doc_id is null"))
+    first = F.max(F.col("doc_id") == F.col("component_id")).alias("first")
+    groups = group_similar(docs, words=5, threshold=80).filter("doc_id is not null")
+    other = stored(groups.groupBy("doc_id").agg(first, F.count("*").alias("n")).filter("not first or n > 1"), "copies")
+    kept = docs.join(broadcast_if_small(other.select("doc_id")), "doc_id", "left_anti")
+    again = other.filter("first").select("doc_id")      # ids of several rows
+    if again.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(broadcast_if_small(again), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
