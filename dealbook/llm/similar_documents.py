@@ -34,6 +34,8 @@ GROUPS = 64
 TILE = 4096
 #: Shingles of the texts whose sets one task compares, at most about, unless two longer texts meet.
 TILE_SHINGLES = 1 << 20
+#: Hashes of a set that one row carries to the task that compares them.
+PART = 128
 #: Each size class reaches up to this many times its least size.
 CLASS_RATIO = 1.25
 
@@ -172,13 +174,15 @@ def by_task(members: DataFrame, link: Callable[[list[np.ndarray], int], list[tup
     """Edges (a, b) between sets that ``link`` finds for the rows of each task.
 
     ``members`` has the columns task, same and data, of numbers of ``dtype``.
+    Data may come in several rows, so that batches of rows stay small.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, same, data = None, [], []
 
         def edges() -> Iterator[tuple[int, int]]:
             if len(same) > 1:
-                for a, b in link([np.frombuffer(d, dtype) for d in data], threshold):
+                for a, b in link([np.frombuffer(d[0], dtype) if len(d) == 1 else
+                                  np.unique(np.concatenate([np.frombuffer(part, dtype) for part in d])) for d in data], threshold):
                     yield same[a], same[b]
 
         for batch in batches:
@@ -187,8 +191,10 @@ def by_task(members: DataFrame, link: Callable[[list[np.ndarray], int], list[tup
                 if t != task:
                     found += edges()
                     task, same, data = t, [], []
-                same.append(s)
-                data.append(d.as_buffer())
+                if not same or s != same[-1]:
+                    same.append(s)
+                    data.append([])
+                data[-1].append(d.as_buffer())
             yield _edge_batch(found)
         yield _edge_batch(list(edges()))
 
@@ -250,21 +256,23 @@ def true_links(sets: list[np.ndarray], threshold: int) -> list[tuple[int, int]]:
     hashes = np.concatenate(sets)
     order = np.argsort(hashes, kind="stable")
     hashes, owner = hashes[order], owner[order]
+    held = len(sets)                # sets that hashes and owner are of
 
     def near(item: int, left: np.ndarray) -> np.ndarray:
-        if len(left) <= 8:
-            common = np.array([len(np.intersect1d(sets[item], sets[o], assume_unique=True)) for o in left])
-        else:
-            starts = np.searchsorted(hashes, sets[item])
-            ends = np.searchsorted(hashes, sets[item], "right")
-            common = np.zeros(len(sets), np.int64)
-            parts = np.flatnonzero(np.diff(np.cumsum(ends - starts) >> 18)) + 1      # few places at a time
-            for a, b in zip([0, *parts], [*parts, len(starts)]):
-                lengths = ends[a:b] - starts[a:b]
-                at = np.repeat(ends[a:b] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
-                common += np.bincount(owner[at], minlength=len(sets))
-            common = common[left]
-        return 100 * common >= threshold * (size[item] + size[left] - common)
+        nonlocal hashes, owner, held
+        if 2 * len(left) < held:    # those that have found their place are no longer searched
+            open_ = np.zeros(len(sets), bool)
+            open_[left] = True
+            hashes, owner, held = hashes[open_[owner]], owner[open_[owner]], len(left)
+        starts = np.searchsorted(hashes, sets[item])
+        ends = np.searchsorted(hashes, sets[item], "right")
+        common = np.zeros(len(sets), np.int64)
+        parts = np.flatnonzero(np.diff(np.cumsum(ends - starts) >> 18)) + 1      # few places at a time
+        for a, b in zip([0, *parts], [*parts, len(starts)]):
+            lengths = ends[a:b] - starts[a:b]
+            at = np.repeat(ends[a:b] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+            common += np.bincount(owner[at], minlength=len(sets))
+        return 100 * common[left] >= threshold * (size[item] + size[left] - common[left])
 
     return spanning_edges(len(sets), near)
 
@@ -294,8 +302,14 @@ def group_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", words
     chosen = docs.select(docs[id].alias("i"), docs[text].cast("string").alias("t")).join(broadcast_if_small(chosen), "i")
 
     def hashes(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch([batch["task"], batch["same"],
-                                pa.array([s.tobytes() for s in shingle_sets(batch["t"], words)], pa.binary())],
+        tasks, sames, data = [], [], []
+        for task, same, found in zip(batch["task"].to_pylist(), batch["same"].to_pylist(), shingle_sets(batch["t"], words)):
+            if set_hash(found) == same:     # not another text under the same id
+                parts = [found[i:i + PART].tobytes() for i in range(0, len(found), PART)]
+                tasks += [task] * len(parts)
+                sames += [same] * len(parts)
+                data += parts
+        return pa.record_batch([pa.array(tasks, pa.int64()), pa.array(sames, pa.int64()), pa.array(data, pa.binary())],
                                ["task", "same", "data"])
 
     sets = map_texts(chosen, "t", hashes, "task long, same long, data binary")
