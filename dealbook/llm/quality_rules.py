@@ -22,6 +22,8 @@ CAPITAL = np.isin(np.arange(256), np.arange(65, 91))
 LINE_VALUE = np.where(np.arange(256) == 10, np.uint64(0), BYTE_VALUE)
 WINDOW = 8
 
+#: Documents that the prior of a host's rates counts as.
+LEAST_WEIGHT, MOST_WEIGHT = 10.0, 1000.0
 #: What fails a document, as SQL over its measures.
 RULES = {
     "few_words": "n_words < 20",
@@ -62,22 +64,38 @@ def _measures(column: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(m, pa.int64()) for m in measure(column)], MEASURES)
 
 
+def prior_weight(mean: float, by_host: float, hosts: int, n: float, squares: float) -> float:
+    """How many documents the prior counts as, from moments of a beta-binomial distribution.
+
+    ``mean`` is the failing share of ``n`` documents, ``by_host`` the sum of
+    each host's squared failures over its documents, ``squares`` that of the
+    hosts' squared sizes.
+    """
+    chance, spread = mean * (1 - mean), n - squares / n - (hosts - 1)
+    if not chance or spread <= 0:
+        return LEAST_WEIGHT
+    likeness = ((by_host - n * mean ** 2) / chance - (hosts - 1)) / spread     # of documents of one host, 0 by chance
+    return min(MOST_WEIGHT, max(LEAST_WEIGHT, 1 / likeness - 1)) if likeness > 0 else MOST_WEIGHT
+
+
 def host_rates(measured: DataFrame) -> DataFrame:
     """Each host's worst rate of failure (``rate``) over the rules, from rows of a ``host`` and its MEASURES.
 
-    Rates are drawn towards those of all hosts by a beta prior with the mean
-    and the variance of the hosts' own rates, so a host of few documents is
-    judged mostly by what is usual elsewhere.
+    Rates are drawn towards those of all documents by a beta prior. Its weight
+    follows from how much more the hosts' rates differ than they would by
+    chance, given the hosts' sizes. So a host of few documents is judged mostly
+    by what is usual elsewhere.
     """
     hosts = stored(measured.groupBy("host").agg(
         F.count("*").alias("n"), *(F.sum(F.expr(sql).cast("long")).alias(rule) for rule, sql in RULES.items())),
         "host-failures")
-    found = hosts.agg(*(f(F.expr(f"{rule} / n")).alias(f"{rule}_{name}")
-                        for rule in RULES for name, f in (("mean", F.avg), ("var", F.var_samp)))).first()
+    n = F.col("n").cast("double")
+    sums = hosts.agg(F.count("*").alias("hosts"), F.sum(n).alias("n"), F.sum(n * n).alias("squares"),
+                     *(F.sum(rule).alias(rule) for rule in RULES), *(F.sum(F.col(rule) ** 2 / n).alias(f"{rule}_by_host") for rule in RULES)).first()
     rates = []
     for rule in RULES:
-        mean, var = found[f"{rule}_mean"] or 0.0, found[f"{rule}_var"] or 0.0
-        weight = min(1e4, max(1.0, mean * (1 - mean) / var - 1)) if var else 1.0
+        mean = (sums[rule] or 0) / (sums["n"] or 1)
+        weight = prior_weight(mean, sums[f"{rule}_by_host"] or 0.0, sums["hosts"], sums["n"] or 1.0, sums["squares"] or 0.0)
         rates.append((F.col(rule) + F.lit(mean * weight)) / (F.col("n") + F.lit(weight)))
     return hosts.select("host", F.greatest(*rates).alias("rate"))
 

@@ -89,3 +89,15 @@ def test_fingerprints(spark):
         docs.filter("name = 'long'").select(F.col("print").alias("b")), F.lit(True))
     row = pair.select(containment("a", "b").alias("c"), likeness("a", "b").alias("l"), merged("a", "b").alias("m")).first()
     assert row.c == 1 and abs(row.l - 0.2) < 0.05 and row.m == prints["long"]
+
+
+def test_hosts_are_judged_by_what_few_documents_can_tell(spark):
+    """Made-up hosts: many of one document, one of three with two bad ones, and a large bad one."""
+    rng = random.Random(8)
+    good = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(400)]
+    rows = [(good[i] if i % 10 < 9 else "too short", f"single{i}") for i in range(300)]
+    rows += [(good[300], "small"), ("too short", "small"), ("too short", "small")]
+    rows += [(good[301 + i], "bad") for i in range(10)] + [("too short", "bad")] * 90
+    judged = judge(spark.createDataFrame(rows, "text string, source string"), name="q").collect()
+    kept = {r.source: r.q.kept for r in judged if r.text != "too short"}
+    assert kept.pop("bad") is False and all(kept.values())
