@@ -29,11 +29,11 @@ from dealbook.llm.texts import chunks, map_texts, mix, read, split_words, stored
 #: Percent of the union that two sets must share.
 THRESHOLD = 90
 #: Groups that shingles are counted in.
-GROUPS = 64
+GROUPS = 256
 #: Texts that one task compares with one another, at most about; larger sets are cut into tiles.
 TILE = 4096
 #: Shingles of the texts whose sets one task compares, at most about, unless two longer texts meet.
-TILE_SHINGLES = 1 << 20
+TILE_SHINGLES = 1 << 21
 #: Hashes of a set that one row carries to the task that compares them.
 PART = 128
 #: Each size class reaches up to this many times its least size.
