@@ -4,7 +4,8 @@ A page is cut at its block-level tags. The first pass judges each block by its
 length, its share of stop words and its share of link text: good, bad, or
 undecided because it is short. The second pass gives undecided blocks the
 label of their nearest decided neighbours. Elements that never hold the
-article (menus, forms, comment sections, adverts) are left out beforehand.
+article (menus, comment sections, adverts) are left out beforehand, and so are
+forms, unless a form holds most of the page's good text.
 """
 
 from __future__ import annotations
@@ -31,9 +32,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Roles and parts of class names and ids that mark elements as no part of the article.
 LEFT_OUT_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 LEFT_OUT_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|breadcrumbs?|comments?|replies|respond|disqus|cookies?|consent|"
+    r"(?<![a-z])(?<!with[-_])(?<!has[-_])(?<!no[-_])(ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|breadcrumbs?|comments?|replies|respond|disqus|cookies?|consent|"
     r"gdpr|notice|newsletter|subscribe|signup|login|menu|nav\w*|sidebar|footer|header|masthead|related|share|sharing|"
     r"social|popup|modal|overlay|widget|pagination|toolbar)(?![a-z])", re.I)
+#: Words beside such names that only say what kind of element it is. With others, an id in the article is a topic.
+PLAIN_NAMES = frozenset("""area bar block bottom box buttons container content inner item items left links list main
+page post posts right section site top wrap wrapper""".split())
+#: Elements that may hold teasers, which are articles of their own.
+WITH_TEASERS = frozenset("aside dialog footer header menu nav".split())
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""a an and are as at be by for from has he in is it its not of on or she that the they this to
 was were which with you als auch auf aus bei das dem den der des die du ein eine einen er es für hat ich im ist mit
@@ -56,20 +62,39 @@ class Block(NamedTuple):
     article: bool       #: within <article> or <main>
 
 
-def names_left_out(attributes: str) -> bool:
+def is_left_out_name(value: str, kind: str, in_article: bool) -> bool:
+    """Whether a class or id (``kind``) names an element that is no part of the article.
+
+    Within the article, headers are its own, and ids are often anchors made
+    from headlines: such an id counts only if nothing in it tells a topic.
+    """
+    value = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value)
+    names = {m[1].lower() for m in LEFT_OUT_NAMES.finditer(value)} - ({"header"} if in_article else set())
+    if in_article and kind == "id":
+        return bool(names) and set(re.findall(r"[^\W\d_]+", value.lower())) <= names | PLAIN_NAMES
+    return bool(names)
+
+
+def names_left_out(attributes: str, in_article: bool) -> bool:
     """Whether a start tag's attributes say that it holds no part of the article, or hide it."""
     for match in ATTRIBUTE.finditer(attributes):
         name, value = match[1].lower(), (match[2] or match[3] or match[4] or "")
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true" \
                 or name == "role" and value.lower() in LEFT_OUT_ROLES \
                 or name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I) \
-                or name in ("class", "id") and LEFT_OUT_NAMES.search(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value)):
+                or name in ("class", "id") and is_left_out_name(value, name, in_article):
             return True
     return False
 
 
-def blocks(page: str) -> list[Block]:
-    """The page's blocks of text in order, without elements that are left out.
+def ends_later(page: str, tag: str, at: int) -> bool:
+    """Whether the element ``tag`` that is open at ``at`` has its end tag before another one starts."""
+    following = re.compile(rf"<(/?){tag}\b", re.I).search(page, at)
+    return bool(following and following[1])
+
+
+def blocks(page: str, forms: bool = False) -> list[Block]:
+    """The page's blocks of text in order, without elements that are left out; with ``forms``, those are read too.
 
     A left-out element whose end tag is missing ends where the page's body or
     first article starts.
@@ -100,6 +125,8 @@ def blocks(page: str) -> list[Block]:
             continue
         step = -1 if match[2] else 1
         first_body = step > 0 and tag in ("body", "main", "article") and tag not in seen
+        if first_body and tag == "article" and depth and skipped in WITH_TEASERS and ends_later(page, skipped, at):
+            continue
         if first_body:
             seen.add(tag)
             depth = 0
@@ -109,7 +136,8 @@ def blocks(page: str) -> list[Block]:
         if tag in BLOCK_TAGS:
             end_block()
         if step > 0 and tag not in VOID and not first_body and (
-                tag in LEFT_OUT or match[4].strip() and names_left_out(match[4])):
+                tag in LEFT_OUT and not (forms and tag == "form" or articles and tag == "header")
+                or match[4].strip() and names_left_out(match[4], articles > 0)):
             skipped, depth = tag, 1
         elif tag == "a":
             links = max(0, links + step)
@@ -154,7 +182,14 @@ def labels(found: list[Block]) -> list[bool]:
 
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by spaces; empty if there are none."""
+    def good_chars(found: list[Block]) -> int:
+        return sum(len(b.text) for b in found if first_label(b))
+
     found = blocks(page or "")
+    if re.search("<form", page or "", re.I):
+        # some sites wrap the whole page in a form
+        whole = blocks(page, forms=True)
+        found = whole if good_chars(whole) > 2 * good_chars(found) else found
     return " ".join(b.text for b, good in zip(found, labels(found)) if good)
 
 
