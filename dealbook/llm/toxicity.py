@@ -25,8 +25,6 @@ FIT_ROWS = 40_000
 LIMIT = 0.7
 #: Characters of the word beginnings that serve as patterns.
 PATTERN_CHARS = (3, 4, 5, 6)
-#: Voters, at most; of the signs found, those that tell most.
-MAX_VOTERS = 256
 PUNCTUATION = np.isin(np.arange(256), [b for b in range(33, 127) if not chr(b).isalnum()])
 
 
@@ -59,62 +57,85 @@ def signs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows[one], hashes[one]
 
 
-class Model(NamedTuple):
-    """A linear classifier over signs."""
+class Voters(NamedTuple):
+    """Signs that tell, those that mark the same documents together as one voter."""
 
     signs: np.ndarray       #: sorted hashes
+    of: np.ndarray          #: each sign's voter
+    n: int                  #: voters
+
+    def votes(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and the voters that speak up for them, each pair once."""
+        if not self.n or not len(column):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        rows, hashes = signs(column)
+        at = np.minimum(np.searchsorted(self.signs, hashes), len(self.signs) - 1)
+        found = self.signs[at] == hashes
+        return np.divmod(np.unique(rows[found] * self.n + self.of[at[found]]), self.n)
+
+
+class Model(NamedTuple):
+    """A linear classifier over votes."""
+
+    voters: Voters
     weights: np.ndarray
     bias: float
 
     def score(self, column: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        total = np.full(len(column), self.bias)
-        if len(self.signs) and len(column):
-            rows, hashes = signs(column)
-            at = np.minimum(np.searchsorted(self.signs, hashes), len(self.signs) - 1)
-            found = self.signs[at] == hashes
-            total += np.bincount(rows[found], self.weights[at[found]], len(column))
+        rows, voters = self.voters.votes(column)
+        total = self.bias + np.bincount(rows, self.weights[voters], len(column))
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def find_voters(labelled: DataFrame, max_voters: int) -> np.ndarray:
-    """Hashes of the signs that mark toxic documents.
+def find_voters(labelled: DataFrame) -> Voters:
+    """The signs that mark toxic documents.
 
-    A sign becomes a voter if at least 5 toxic documents have it and 4 times
-    as large a share of those with it are toxic as of all.
+    A sign tells if at least 5 toxic documents have it and 4 times as large a
+    share of those with it are toxic as of all. Signs that the same documents
+    have, such as a word and its beginnings, are one voter.
     """
     def counts(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, hashes = signs(batch["t"])
-        toxic = batch["y"].to_numpy(zero_copy_only=False)[rows]
         one, of = representatives(hashes)
+        # sums of 32-bit hashes stay exact in doubles, and tell sets of documents apart
+        sums = [np.bincount(of, batch[c].to_numpy()[rows], len(one)).astype(np.int64) for c in ("y", "text_hash")]
         return pa.record_batch([pa.array(hashes[one].view(np.int64)), pa.array(np.bincount(of, minlength=len(one))),
-                                pa.array(np.bincount(of, toxic, len(one)).astype(np.int64))], ["sign", "n", "toxic"])
+                                *map(pa.array, sums)], ["sign", "n", "toxic", "documents"])
 
     base = labelled.agg(F.avg("y")).first()[0] or 0.0
-    found = map_texts(labelled, "t", counts, "sign long, n long, toxic long") \
-        .groupBy("sign").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")) \
+    found = map_texts(labelled.withColumn("text_hash", F.crc32(F.encode("t", "UTF-8"))), "t", counts,
+                      "sign long, n long, toxic long, documents long") \
+        .groupBy("sign").agg(*(F.sum(c).alias(c) for c in ("n", "toxic", "documents"))) \
         .filter((F.col("toxic") >= 5) & (F.col("toxic") / F.col("n") >= min(0.9, 4 * base)))
-    best = found.orderBy(F.desc(F.col("toxic") * F.col("toxic") / F.col("n")), "sign").limit(max_voters)
-    return np.sort(np.array([r[0] for r in best.select("sign").collect()], np.int64).view(np.uint64))
+    rows = np.array(found.collect(), np.int64).reshape(-1, 4)       # bounded by the words of the labelled sample
+    hashes = np.ascontiguousarray(rows[:, 0]).view(np.uint64)
+    sets, of = np.unique(rows[:, 1:], axis=0, return_inverse=True)
+    order = np.argsort(hashes)
+    return Voters(hashes[order], of.ravel()[order], len(sets))
+
 
+def votes(labelled: DataFrame, voters: Voters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ballots (ballots x voters), their labels, and how many documents cast each.
 
-def votes(labelled: DataFrame, voters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which voters speak up for each document (documents x voters), and the documents' labels."""
+    A ballot is the set of voters that speak up for a document, with its label.
+    """
     def of_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, hashes = signs(batch["t"])
-        at = np.minimum(np.searchsorted(voters, hashes), len(voters) - 1)
-        cast = np.zeros((len(batch), len(voters)), bool)
-        cast[rows[voters[at] == hashes], at[voters[at] == hashes]] = True
+        cast = np.zeros((len(batch), voters.n), bool)
+        cast[voters.votes(batch["t"])] = True
         return pa.record_batch([pa.array([v.tobytes() for v in np.packbits(cast, axis=1)], pa.binary()), batch["y"]],
                                ["votes", "y"])
 
-    rows = map_texts(labelled, "t", of_batch, "votes binary, y int").toPandas()
+    rows = map_texts(labelled, "t", of_batch, "votes binary, y int") \
+        .groupBy("votes", "y").agg(F.count("*").alias("n")).orderBy("votes", "y").toPandas()
     packed = np.frombuffer(b"".join(rows["votes"]), np.uint8).reshape(len(rows), -1)
-    return np.unpackbits(packed, axis=1, count=len(voters)).astype(np.float32), rows["y"].to_numpy(np.float64)
+    return (np.unpackbits(packed, axis=1, count=voters.n).astype(np.float32), rows["y"].to_numpy(np.float64),
+            rows["n"].to_numpy(np.float32))
 
 
-def label_model(cast: np.ndarray, labels: np.ndarray, rounds: int = 10, trust: float = 0.98) -> np.ndarray:
-    """Each document's probability of being toxic, from the votes cast and its label.
+def label_model(cast: np.ndarray, labels: np.ndarray, n: np.ndarray, rounds: int = 10,
+                trust: float = 0.98) -> np.ndarray:
+    """Each ballot's probability of being toxic, from its votes and its label; ``n`` documents cast it.
 
     Expectation-maximisation estimates how often each voter speaks up for
     toxic and for other documents; a silent voter abstains. The label counts
@@ -126,10 +147,10 @@ def label_model(cast: np.ndarray, labels: np.ndarray, rounds: int = 10, trust: f
     told = np.where(labels > 0, 1, -1) * np.log(trust / (1 - trust))
     belief = labels.astype(np.float32)
     for _ in range(rounds):
-        share = np.clip(belief.mean(), 1e-4, 1 - 1e-4)
-        rates = [((cast.T @ b + 0.01) / (b.sum() + 1)).astype(np.float32) for b in (belief, 1 - belief)]
+        share = np.clip(np.average(belief, weights=n), 1e-4, 1 - 1e-4)
+        rates = [((cast.T @ b + 0.01) / (b.sum() + 1)).astype(np.float32) for b in (belief * n, (1 - belief) * n)]
         rest = cast - np.outer(belief, rates[0]) - np.outer(1 - belief, rates[1])
-        together = rest.T @ rest
+        together = rest.T @ (rest * n[:, None])
         scale = np.sqrt(np.diag(together)) + 1e-9
         correlation = np.clip(together / np.outer(scale, scale), 0, 1)
         worth = 1 / np.where(correlation > 0.2, correlation, 0).sum(axis=1).clip(1)
@@ -138,21 +159,22 @@ def label_model(cast: np.ndarray, labels: np.ndarray, rounds: int = 10, trust: f
     return belief
 
 
-def fit_linear(cast: np.ndarray, target: np.ndarray, rounds: int = 40, penalty: float = 0.003) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression on probabilities, by Newton's method."""
+def fit_linear(cast: np.ndarray, target: np.ndarray, n: np.ndarray, rounds: int = 40,
+               penalty: float = 0.003) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression on probabilities, by Newton's method; row ``i`` counts ``n[i]`` times."""
     inputs = np.hstack([cast, np.ones((len(cast), 1), np.float32)])
     weights = np.zeros(inputs.shape[1])
     ridge = np.full(len(weights), penalty)
     for _ in range(rounds):
         guess = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        slope = inputs.T @ (guess - target).astype(np.float32) + ridge * weights
-        curve = inputs.T @ (inputs * np.maximum(guess * (1 - guess), 1e-4).astype(np.float32)[:, None])
+        slope = inputs.T @ ((guess - target) * n).astype(np.float32) + ridge * weights
+        curve = inputs.T @ (inputs * (np.maximum(guess * (1 - guess), 1e-4) * n).astype(np.float32)[:, None])
         weights = weights - np.linalg.solve(curve + np.diag(ridge), slope)
     return weights[:-1], float(weights[-1])
 
 
 def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic",
-        fit_rows: int = FIT_ROWS, max_voters: int = MAX_VOTERS) -> Model:
+        fit_rows: int = FIT_ROWS) -> Model:
     """A classifier from the labelled documents, or from a random ``fit_rows`` of them if there are more.
 
     Rows with a null label or text are left out. Without toxic documents every
@@ -163,12 +185,12 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
     known = known.filter(F.pmod(F.xxhash64("i"), F.lit(1 << 20)) < int(share * (1 << 20)))     # about fit_rows
     texts = docs.select(docs[id].alias("i"), docs[text].cast("string").alias("t"))
     labelled = stored(texts.join(F.broadcast(known), "i").dropna().select("t", "y"), "toxicity-sample")
-    voters = find_voters(labelled, max_voters)
-    if not len(voters):
+    voters = find_voters(labelled)
+    if not voters.n:
         toxic = (labelled.agg(F.avg("y")).first()[0] or 0.0) * 0.998 + 0.001
         return Model(voters, np.zeros(0), float(np.log(toxic / (1 - toxic))))
-    cast, truth = votes(labelled, voters)
-    return Model(voters, *fit_linear(cast, label_model(cast, truth)))
+    cast, truth, n = votes(labelled, voters)
+    return Model(voters, *fit_linear(cast, label_model(cast, truth, n), n))
 
 
 def with_score(docs: DataFrame, model: Model, text: str = "text", name: str = "score") -> DataFrame:

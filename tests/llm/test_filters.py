@@ -68,6 +68,19 @@ def test_toxicity_is_learnt(spark):
     assert with_score(docs, fit(docs, docs.filter("toxic = 0"))).agg(F.max("score")).first()[0] < 0.1
 
 
+def test_no_toxic_word_is_left_out_however_many_there_are(spark):
+    """Made-up toxic words, each in six documents of the labelled sample."""
+    rng = random.Random(4)
+    plain = [f"word{i}" for i in range(300)]
+    rude = ["".join(rng.choices("bcdfgklmnprstvz", k=9)) for _ in range(320)]
+    texts = [(" ".join(rng.choices(plain, k=12) + [w]), 1) for w in rude for _ in range(6)]
+    texts += [(" ".join(rng.choices(plain, k=12)), 0) for _ in range(12_000)]
+    docs = spark.createDataFrame([(i, t, y) for i, (t, y) in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = fit(docs, docs.select("doc_id", "toxic"))
+    fresh = spark.createDataFrame([(f"word1 {w} word2",) for w in rude], "text string")
+    assert model.voters.n >= 320 and with_score(fresh, model).filter("score < 0.7").isEmpty()
+
+
 @pytest.mark.parametrize("page,text", [
     (None, ""), ("", ""), ("<p>short</p>", "short"),
     ("<body><nav><a>Home</a></nav><article><h1>T &amp; x</h1><p>One\n  two<br>three</article><footer>f</footer>", "T & x One two three"),
@@ -78,6 +91,23 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+BODY = "This is the text of the page, and it is long enough to be told from the short lines that are around it."
+
+
+@pytest.mark.parametrize("page,text", [
+    (f"<body><form id=aspnet><nav>Home</nav><p>{BODY}</p><div class=sidebar>more</div></form></body>", BODY),
+    (f"<body><div class='page with-sidebar'><p>{BODY}</p><div class=sidebar>more</div></div></body>", BODY),
+    (f"<body><aside><article>Read <p>this teaser</article></aside><main><p>{BODY}</p></main></body>", BODY),
+    (f"<article><h2 id='navigation-systems'>Ships</h2><p>{BODY}</p></article>", f"Ships {BODY}"),
+    (f"<article><p>{BODY}</p><section id='related-work'><p>Others</p></section></article>", f"{BODY} Others"),
+    (f"<header>Site</header><article><header class='entry-header'><h1>Title</h1></header><p>{BODY}</p></article>", f"Title {BODY}"),
+    (f"<article><p>{BODY}</p><section id='comments-section'><p>{BODY}</p></section></article>", BODY),
+    (f"<article><p>{BODY}</p><form><label>Mail</label></form></article>", BODY),
+])
+def test_layouts_that_look_like_page_furniture(page, text):
+    assert main_text(page) == text
+
+
 def test_fingerprints(spark):
     words = [f"w{i}" for i in range(3000)]
     texts = {"long": " ".join(words), "part": " ".join(words[:600]), "again": "  ".join(words[:600]), "none": " ", "null": None,
