@@ -169,7 +169,10 @@ def fit_linear(cast: np.ndarray, target: np.ndarray, n: np.ndarray, rounds: int
         guess = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
         slope = inputs.T @ ((guess - target) * n).astype(np.float32) + ridge * weights
         curve = inputs.T @ (inputs * (np.maximum(guess * (1 - guess), 1e-4) * n).astype(np.float32)[:, None])
-        weights = weights - np.linalg.solve(curve + np.diag(ridge), slope)
+        step = np.linalg.solve(curve + np.diag(ridge), slope)
+        weights = weights - step
+        if np.abs(step).max() < 1e-4:
+            break
     return weights[:-1], float(weights[-1])
 
 
