@@ -133,6 +133,17 @@ def votes(labelled: DataFrame, voters: Voters) -> tuple[np.ndarray, np.ndarray,
             rows["n"].to_numpy(np.float32))
 
 
+def together(cast: np.ndarray, n: np.ndarray, rows: int = 1000) -> np.ndarray:
+    """How often each two voters speak up for the same document (voters x voters), if ballot ``i`` counts ``n[i]`` times.
+
+    Some ``rows`` are weighted at a time, so that no second copy of the ballots is held.
+    """
+    total = np.zeros((cast.shape[1],) * 2, np.float32)
+    for i in range(0, len(cast), rows):
+        total += cast[i:i + rows].T @ (cast[i:i + rows] * n[i:i + rows, None])
+    return total
+
+
 def label_model(cast: np.ndarray, labels: np.ndarray, n: np.ndarray, rounds: int = 10,
                 trust: float = 0.98) -> np.ndarray:
     """Each ballot's probability of being toxic, from its votes and its label; ``n`` documents cast it.
@@ -146,15 +157,22 @@ def label_model(cast: np.ndarray, labels: np.ndarray, n: np.ndarray, rounds: int
     """
     told = np.where(labels > 0, 1, -1) * np.log(trust / (1 - trust))
     belief = labels.astype(np.float32)
+    both = together(cast, n)
     for _ in range(rounds):
         share = np.clip(np.average(belief, weights=n), 1e-4, 1 - 1e-4)
-        rates = [((cast.T @ b + 0.01) / (b.sum() + 1)).astype(np.float32) for b in (belief * n, (1 - belief) * n)]
-        rest = cast - np.outer(belief, rates[0]) - np.outer(1 - belief, rates[1])
-        together = rest.T @ (rest * n[:, None])
-        scale = np.sqrt(np.diag(together)) + 1e-9
-        correlation = np.clip(together / np.outer(scale, scale), 0, 1)
-        worth = 1 / np.where(correlation > 0.2, correlation, 0).sum(axis=1).clip(1)
-        odds = np.log(share / (1 - share)) + told + cast @ (np.log(rates[0] / rates[1]) * worth)
+        classes = np.stack([belief, 1 - belief], axis=1)
+        weight = classes * n[:, None]
+        votes_in = cast.T @ weight
+        rates = ((votes_in + 0.01) / (weight.sum(axis=0) + 1)).astype(np.float32)
+        # covariance of the votes once their class is known
+        expected = votes_in @ rates.T
+        correlation = both - expected - expected.T + rates @ (classes.T @ weight) @ rates.T
+        scale = np.sqrt(np.maximum(np.diag(correlation), 1e-6))
+        correlation /= scale
+        correlation /= scale[:, None]
+        correlation[correlation <= 0.2] = 0
+        worth = 1 / np.minimum(correlation, 1, out=correlation).sum(axis=1).clip(1)
+        odds = np.log(share / (1 - share)) + told + cast @ (np.log(rates[:, 0] / rates[:, 1]) * worth)
         belief = (1 / (1 + np.exp(-np.clip(odds, -30, 30)))).astype(np.float32)
     return belief
 
@@ -162,14 +180,18 @@ def label_model(cast: np.ndarray, labels: np.ndarray, n: np.ndarray, rounds: int
 def fit_linear(cast: np.ndarray, target: np.ndarray, n: np.ndarray, rounds: int = 40,
                penalty: float = 0.003) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic regression on probabilities, by Newton's method; row ``i`` counts ``n[i]`` times."""
-    inputs = np.hstack([cast, np.ones((len(cast), 1), np.float32)])
-    weights = np.zeros(inputs.shape[1])
-    ridge = np.full(len(weights), penalty)
+    weights = np.zeros(cast.shape[1] + 1)
     for _ in range(rounds):
-        guess = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        slope = inputs.T @ ((guess - target) * n).astype(np.float32) + ridge * weights
-        curve = inputs.T @ (inputs * (np.maximum(guess * (1 - guess), 1e-4) * n).astype(np.float32)[:, None])
-        step = np.linalg.solve(curve + np.diag(ridge), slope)
+        guess = 1 / (1 + np.exp(-np.clip(cast @ weights[:-1].astype(np.float32) + weights[-1], -30, 30)))
+        error = ((guess - target) * n).astype(np.float32)
+        slope = np.append(cast.T @ error, error.sum()) + penalty * weights
+        worth = (np.maximum(guess * (1 - guess), 1e-4) * n).astype(np.float32)
+        curve = np.empty((len(weights),) * 2)
+        curve[:-1, :-1] = together(cast, worth)
+        curve[-1, :-1] = curve[:-1, -1] = cast.T @ worth
+        curve[-1, -1] = worth.sum()
+        curve.flat[::len(weights) + 1] += penalty
+        step = np.linalg.solve(curve, slope)
         weights = weights - step
         if np.abs(step).max() < 1e-4:
             break
