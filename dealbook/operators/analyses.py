@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dealbook.functions import (
-    as_money, exact, exact_sum, json_number, money_sum, month_label, utc_date, weighted_value,
+    as_money, difference, exact_sum, json_number, money_sum, month_label, sum_of, utc_date, weighted_value,
 )
 from dealbook.operators.entities import parse_once
 from dealbook.operators.reports import booked, bookings_monthly_total_exact, seasonality
@@ -58,7 +58,8 @@ def currency_reconciliation(deals: DataFrame) -> DataFrame:
             .select("currency", "deals",
                     as_money("_orig").alias("original_sum"),
                     as_money("_inr").alias("inr_sum"),
-                    as_money(F.col("_inr") - F.col("_orig")).alias("gap_inr"),
+                    F.when(F.col("_inr.rest").isNotNull() & F.col("_orig.rest").isNotNull(),
+                           as_money(difference("_inr", "_orig"))).alias("gap_inr"),
                     "unconverted")
             .orderBy("currency"))
 
@@ -96,9 +97,9 @@ def fiscal_pacing(deals: DataFrame) -> DataFrame:
     monthly = bookings_monthly_total_exact(deals)
     return (monthly
             .select("fiscal_year", "closing_month", "deals_won",
-                    F.col("revenue_inr").cast("double").alias("revenue_inr"),
+                    as_money("revenue_inr").alias("revenue_inr"),
                     F.sum("deals_won").over(upto).alias("cum_deals_won"),
-                    as_money(F.sum("revenue_inr").over(upto)).alias("cum_revenue_inr"))
+                    as_money(sum_of("revenue_inr", upto)).alias("cum_revenue_inr"))
             .orderBy("fiscal_year", "closing_month"))
 
 
@@ -165,7 +166,7 @@ def account_industry_mix(deals: DataFrame, accounts: DataFrame) -> DataFrame:
             .groupBy("industry")
             .agg(F.sum("won_deals").alias("won_deals"),
                  F.count("account_id").alias("accounts"),
-                 as_money(F.sum("value")).alias("value_inr"))
+                 as_money(sum_of("value")).alias("value_inr"))
             .orderBy("industry"))
 
 
@@ -294,12 +295,12 @@ def snapshot_day_changes(snapshots: DataFrame) -> DataFrame:
                   F.count_if(in_prev & ~in_cur).alias("left_count"),
                   F.count_if(in_cur & in_prev
                              & ~F.col("stage").eqNullSafe(F.col("prev_stage"))).alias("stage_changed"),
-                  F.coalesce(exact_sum("amount_inr"), F.lit(0)).alias("_cur"),
-                  F.coalesce(exact_sum("prev_amount"), F.lit(0)).alias("_prev")))
+                  exact_sum("amount_inr").alias("_cur"),
+                  exact_sum("prev_amount").alias("_prev")))
     return (moves.join(pairs, "snapshot_date")
             .select("snapshot_date", "previous_date", "open_deals", "entered", "left_count",
                     "stage_changed",
-                    as_money(F.col("_cur") - F.col("_prev")).alias("value_change_inr"))
+                    as_money(difference("_cur", "_prev")).alias("value_change_inr"))
             .orderBy("snapshot_date"))
 
 
@@ -359,8 +360,9 @@ def campaign_performance(campaigns: DataFrame) -> DataFrame:
                  money_sum("expected_revenue").alias("expected_revenue"),
                  money_sum("budgeted_cost").alias("budgeted_cost"),
                  money_sum("actual_cost").alias("actual_cost"),
-                 as_money(exact_sum(F.when(both, F.col("actual_cost")))
-                          - exact_sum(F.when(both, F.col("budgeted_cost")))).alias("overrun"),
+                 F.when(F.count_if(both) > 0, as_money(difference(
+                     exact_sum(F.when(both, F.col("actual_cost"))),
+                     exact_sum(F.when(both, F.col("budgeted_cost")))))).alias("overrun"),
                  F.count_if(both & (F.col("actual_cost") > F.col("budgeted_cost")))
                  .alias("over_budget"))
             .orderBy("campaign_type", "status"))
@@ -456,12 +458,13 @@ def active_subscriptions(deals: DataFrame) -> DataFrame:
     month it ends in, so running totals over the months give the active ones.
     """
     first, last = F.col("subscription_start_date"), F.col("subscription_end_date")
-    amount, zero = exact("amount_inr"), F.lit(0).cast("decimal(38,21)")
+    amount = F.col("amount_inr")
     ends = [F.struct(F.trunc(day, "month").alias("day"), F.lit(i).alias("ends"), amount.alias("amount"))
             for i, day in enumerate((first, last))]
     changes = deals.where(F.col("is_won") & (first <= last)).select(F.inline(F.array(*ends)))
     measures = {"n": F.count_if, "priced": lambda own: F.count_if(own & F.col("amount").isNotNull()),
-                "value": lambda own: F.coalesce(F.sum(F.when(own, F.col("amount"))), zero)}
+                **{part: lambda own, part=part: exact_sum(F.when(own, F.col("amount")))[part]
+                   for part in ("steps", "rest")}}
     monthly = changes.groupBy("day").agg(*[measure(F.col("ends") == i).alias(f"{name}_{i}")
                                            for name, measure in measures.items() for i in (0, 1)])
     span = monthly.agg(F.min("day").alias("a"), F.max("day").alias("z"))
@@ -476,4 +479,4 @@ def active_subscriptions(deals: DataFrame) -> DataFrame:
     return monthly.select(
         F.date_format("day", "yyyy-MM").alias("month"), active("n").alias("active"),
         F.col("n_0").alias("started"), F.col("n_1").alias("ending"),
-        F.when(active("priced") > 0, as_money(active("value"))).alias("value_inr"))
+        F.when(active("priced") > 0, as_money(F.struct(active("steps").alias("steps"), active("rest").alias("rest")))).alias("value_inr"))

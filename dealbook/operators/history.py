@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dealbook.config import DEFAULT_CONFIG, CrmConfig
 from dealbook.functions.joins import broadcast_if_small
-from dealbook.functions.money import as_money, exact
+from dealbook.functions.money import as_money, difference, exact_sum
 from dealbook.operators import entities, reports
 from dealbook.operators.sync import RECORD_KEY
 
@@ -83,19 +83,19 @@ def bookings_bridge(versions: DataFrame, config: CrmConfig = DEFAULT_CONFIG) ->
         # the flags go through the typed table in a column that it passes on
         deals.withColumn("extracted_at", F.concat_ws(",", *(F.when(f, F.lit(n)) for n, f in flags.items()))),
         config, columns=["id", *reports.BOOKED, "extracted_at"]))
-    amount = F.coalesce(exact("amount_inr"), F.lit(0))
+    amount = F.coalesce("amount_inr", F.lit(0.0))
     per_deal = parsed.groupBy("fiscal_year", "id").agg(
         *(F.max(F.when(F.col("extracted_at").contains(n), amount)).alias(n) for n in flags))
     added, removed, both = "before is null", "after is null", "before is not null and after is not null"
 
-    def total(column: str, where: str = "true"):
-        return as_money(F.coalesce(F.sum(F.when(F.expr(where), F.expr(column))), F.lit(0)))
+    def total(column: str, where: str = "true", less: str = "0d"):
+        return as_money(difference(*(exact_sum(F.when(F.expr(where), F.expr(c))) for c in (column, less))))
 
     return per_deal.groupBy("fiscal_year").agg(
         total("before").alias("before_inr"),
         F.count_if(F.expr(added)).alias("added_deals"), total("after", added).alias("added_inr"),
         F.count_if(F.expr(removed)).alias("removed_deals"), total("before", removed).alias("removed_inr"),
-        total("after - before", both).alias("revalued_inr"), total("after").alias("after_inr")).orderBy("fiscal_year")
+        total("after", both, less="before").alias("revalued_inr"), total("after").alias("after_inr")).orderBy("fiscal_year")
 
 
 def field_changes(versions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealbook.functions import (
-    CRORE, as_money, exact, exact_avg, exact_sum, flag_sum, money_sum, rounded, weighted_value,
+    CRORE, as_money, exact_sum, flag_sum, in_unit, money_avg, money_sum, rounded, sum_of, weighted_value,
 )
 
 #: The typed deal columns that the reports on bookings read.
@@ -25,7 +25,7 @@ def booked(deals: DataFrame) -> DataFrame:
 
 
 def bookings_monthly_exact(deals: DataFrame) -> DataFrame:
-    """Monthly bookings per track with revenue as a rounded decimal."""
+    """Monthly bookings per track with revenue as an exact total, rounded."""
     return (booked(deals)
             .groupBy("closing_month", "fiscal_year", "pipeline")
             .agg(F.count(F.lit(1)).alias("deals_won"),
@@ -35,7 +35,7 @@ def bookings_monthly_exact(deals: DataFrame) -> DataFrame:
 def bookings_monthly(deals: DataFrame) -> DataFrame:
     """Booked deals and revenue per closing month, fiscal year and sales track."""
     return bookings_monthly_exact(deals).withColumn(
-        "revenue_inr", F.col("revenue_inr").cast("double"))
+        "revenue_inr", as_money("revenue_inr"))
 
 
 def bookings_monthly_total_exact(deals: DataFrame) -> DataFrame:
@@ -43,13 +43,13 @@ def bookings_monthly_total_exact(deals: DataFrame) -> DataFrame:
     return (bookings_monthly_exact(deals)
             .groupBy("closing_month", "fiscal_year")
             .agg(F.sum("deals_won").alias("deals_won"),
-                 rounded(F.sum("revenue_inr")).alias("revenue_inr")))
+                 sum_of("revenue_inr").alias("revenue_inr")))
 
 
 def bookings_monthly_total(deals: DataFrame) -> DataFrame:
     """Booked deals and revenue per month over all tracks, ordered by month."""
     return (bookings_monthly_total_exact(deals)
-            .withColumn("revenue_inr", F.col("revenue_inr").cast("double"))
+            .withColumn("revenue_inr", as_money("revenue_inr"))
             .orderBy("closing_month", "fiscal_year"))
 
 
@@ -67,7 +67,7 @@ def bookings_fiscal(deals: DataFrame) -> DataFrame:
             .groupBy("fiscal_year")
             .agg(F.count(F.lit(1)).alias("deals_won"),
                  money_sum("amount_inr").alias("revenue_inr"),
-                 as_money(exact_avg("amount_inr")).alias("avg_deal_inr"))
+                 money_avg("amount_inr").alias("avg_deal_inr"))
             .orderBy("fiscal_year"))
 
 
@@ -75,7 +75,7 @@ def bookings_fiscal_crores(deals: DataFrame) -> DataFrame:
     """Fiscal-year bookings with revenue in crores of rupees."""
     return (bookings_fiscal(deals)
             .select("fiscal_year", "deals_won",
-                    as_money(exact("revenue_inr"), CRORE).alias("revenue_cr"))
+                    in_unit("revenue_inr", CRORE).alias("revenue_cr"))
             .orderBy("fiscal_year"))
 
 
@@ -93,7 +93,7 @@ def pipeline_funnel(deals: DataFrame, pipeline: str) -> DataFrame:
     """The open funnel of one track, value in crores, in funnel order."""
     return (open_pipeline(deals).where(F.col("pipeline") == F.lit(pipeline))
             .select("stage", "deal_count",
-                    as_money(exact("value_inr"), CRORE).alias("value_cr"),
+                    in_unit("value_inr", CRORE).alias("value_cr"),
                     "weighted_inr", "stage_order")
             .orderBy("stage_order", "stage")
             .drop("stage_order"))

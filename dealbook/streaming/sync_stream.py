@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dealbook.config import DEFAULT_CONFIG, CrmConfig
 from dealbook.functions.joins import broadcast_if_small
-from dealbook.functions.money import as_money, exact_sum
+from dealbook.functions.money import as_money, exact_sum, sum_of
 from dealbook.operators import analyses, entities, reports, sync
 from dealbook.plans import refresh
 from dealbook.plans.store import TableStore
@@ -81,7 +81,7 @@ def bookings_shares(deals: DataFrame, sign: int = 1) -> DataFrame:
     """What deals add to each fiscal year's bookings (or take away): deals, those with an amount, their exact total."""
     return (reports.booked(deals).groupBy("fiscal_year")
             .agg((F.count("*") * sign).alias("deals"), (F.count("amount_inr") * sign).alias("valued"),
-                 (F.coalesce(exact_sum("amount_inr"), F.lit(0)) * sign).alias("total")))
+                 exact_sum(F.col("amount_inr") * sign).alias("total")))
 
 
 def update_bookings(store: TableStore, version: str, config: CrmConfig = DEFAULT_CONFIG) -> None:
@@ -109,15 +109,15 @@ def update_bookings(store: TableStore, version: str, config: CrmConfig = DEFAULT
         return bookings_shares(entities.deals(deals, config, columns=reports.BOOKED), sign)
 
     total = (shares.unionByName(changed(before, -1)).unionByName(changed(refresh.records(store), 1))
-             .groupBy("fiscal_year").agg(*(F.sum(c).alias(c) for c in ("deals", "valued", "total"))))
+             .groupBy("fiscal_year").agg(F.sum("deals").alias("deals"), F.sum("valued").alias("valued"), sum_of("total").alias("total")))
     store.write("bookings", total, version)
 
 
 def bookings_fiscal(store: TableStore) -> DataFrame:
     """The stored bookings as :func:`dealbook.operators.reports.bookings_fiscal` shows them."""
-    n = F.col("valued").cast("decimal(20,0)")
+    valued = F.col("valued") > 0
     return (store.read("bookings").where("deals > 0")
             .select("fiscal_year", F.col("deals").alias("deals_won"),
-                    as_money(F.when(n > 0, F.col("total"))).alias("revenue_inr"),
-                    as_money(F.when(n > 0, F.col("total") / n)).alias("avg_deal_inr"))
+                    F.when(valued, as_money("total")).alias("revenue_inr"),
+                    F.when(valued, as_money("total", count="valued")).alias("avg_deal_inr"))
             .orderBy("fiscal_year"))

@@ -5,11 +5,14 @@ Every deal, name and amount below is made up for the test.
 
 import datetime as dt
 import os
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from dealbook.functions import fiscal_year, utc_date, utc_timestamp
+from dealbook.functions import (
+    CRORE, as_money, exact_sum, fiscal_year, money_avg, money_sum, rounded, utc_date, utc_timestamp,
+)
 from dealbook.operators import entities, reports
 from tests.helpers import deal, records_frame
 
@@ -126,6 +129,31 @@ def test_money_sum_uses_exact_binary_values(spark):
     assert one(reports.bookings_fiscal(entities.deals(recs))).revenue_inr == 0.01
 
 
+@pytest.mark.parametrize("amounts", [
+    [1e17, 0.1, -0.3], [1e17, -1e17, 0.015], [1e300, 5.0], [65536.0, -0.125], [-65536.0, 0.125], [32768.0, 32767.995],
+    [-0.005, -0.125], [9.9e15, 0.25, 1 / 3], [5e-324, 1e-9, 0.00499], [123456789.12] * 7, [0.0], []])
+def test_sums_of_any_size_equal_exact_fractions(spark, amounts):
+    def cents(x: Fraction) -> float:
+        return float(Fraction((1 if x >= 0 else -1) * ((abs(x) * 200 + 1) // 2), 100))
+
+    rows = spark.createDataFrame([(x,) for x in [None, *amounts]], "x double")
+    total = sum(map(Fraction, amounts))
+    got = rows.agg(money_sum("x"), money_sum("x", CRORE), money_avg("x"), as_money(rounded(exact_sum("x")))).first()
+    want = [cents(total), cents(total / CRORE), cents(total / len(amounts)), cents(total)] if amounts else [None] * 4
+    assert list(got) == (pytest.approx(want, rel=1e-15) if max(amounts, default=0) > 1e20 else want)
+
+
+def test_huge_deal_appears_in_reports(spark):
+    for amount in (1e17, 1e300):
+        deals = entities.deals(records_frame(spark, [
+            deal(str(i), Stage=stage, Pipeline="A", Amount=amount, Exchange_Rate=1, Probability=50, Closing_Date="2026-05-01")
+            for i, stage in enumerate(("Closed Won", "Trial"))]))
+        assert one(reports.bookings_monthly_total(deals)).revenue_inr == pytest.approx(amount)
+        assert one(reports.bookings_fiscal_crores(deals)).revenue_cr == pytest.approx(amount / CRORE)
+        assert one(reports.open_pipeline(deals)).weighted_inr == pytest.approx(amount / 2)
+        assert one(reports.pipeline_totals(deals)).won_inr == pytest.approx(amount)
+
+
 def test_open_deal_without_probability_weighs_zero(spark):
     recs = records_frame(spark, [deal("1", Stage="Trial", Amount=100, Exchange_Rate=1)])
     row = one(reports.open_pipeline(entities.deals(recs)))
