@@ -202,14 +202,16 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
         fit_rows: int = FIT_ROWS) -> Model:
     """A classifier from the labelled documents, or from a random ``fit_rows`` of them if there are more.
 
-    Rows with a null label or text are left out. Without toxic documents every
-    score is the share of toxic labels, near 0.
+    Copies of a text with the same label count once: else all words of a toxic
+    text with many copies would look like signs. Rows with a null label or
+    text are left out. Without toxic documents every score is the share of
+    toxic labels, near 0.
     """
     known = labels.select(labels[id].alias("i"), labels[label].cast("int").alias("y")).dropna()
     share = min(1.0, fit_rows / max(1, known.count()))
     known = known.filter(F.pmod(F.xxhash64("i"), F.lit(1 << 20)) < int(share * (1 << 20)))     # about fit_rows
     texts = docs.select(docs[id].alias("i"), docs[text].cast("string").alias("t"))
-    labelled = stored(texts.join(F.broadcast(known), "i").dropna().select("t", "y"), "toxicity-sample")
+    labelled = stored(texts.join(F.broadcast(known), "i").dropna().select("t", "y").distinct(), "toxicity-sample")
     voters = find_voters(labelled)
     if not voters.n:
         toxic = (labelled.agg(F.avg("y")).first()[0] or 0.0) * 0.998 + 0.001

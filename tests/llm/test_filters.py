@@ -81,6 +81,19 @@ def test_no_toxic_word_is_left_out_however_many_there_are(spark):
     assert model.voters.n >= 320 and with_score(fresh, model).filter("score < 0.7").isEmpty()
 
 
+def test_words_of_a_copied_toxic_text_are_no_signs(spark):
+    """One toxic text, with a made-up toxic word, was copied 40 times; its other words are rare but harmless."""
+    rng = random.Random(5)
+    plain, rare = [f"word{i}" for i in range(300)], [f"{c}{d}rare" for c in "bcdfgk" for d in "lmnrst"]
+    texts = [(" ".join([*rare, "zorgly"]), 1)] * 40
+    texts += [(" ".join(rng.choices(plain, k=12) + ["zorgly"]), 1) for _ in range(40)]
+    texts += [(" ".join(rng.choices(plain, k=12)), 0) for _ in range(1000)]
+    docs = spark.createDataFrame([(i, t, y) for i, (t, y) in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = fit(docs, docs.select("doc_id", "toxic"))
+    fresh = spark.createDataFrame([(" ".join(rare),), ("word1 zorgly",)], "text string")
+    assert [r.score >= 0.7 for r in with_score(fresh, model).collect()] == [False, True]
+
+
 @pytest.mark.parametrize("page,text", [
     (None, ""), ("", ""), ("<p>short</p>", "short"),
     ("<body><nav><a>Home</a></nav><article><h1>T &amp; x</h1><p>One\n  two<br>three</article><footer>f</footer>", "T & x One two three"),
