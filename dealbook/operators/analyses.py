@@ -451,6 +451,28 @@ def snapshot_outcomes(snapshots: DataFrame, deals: DataFrame) -> DataFrame:
         money_sum(F.when(F.col("is_won"), F.col("amount_now"))).alias("won_inr"))
 
 
+def bookings_forecast(deals: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per fiscal year and track: what the open deals should bring in, by the win rates of past snapshots.
+
+    The win rate of a track and stage is the share now won of the deals that
+    any snapshot shows there and that are won or lost by now.  Deals are
+    added up per stage before rates are looked up.  ``weighted_inr`` is the
+    value by the probabilities entered, for comparison.
+    """
+    decided = deals.where("is_won or is_lost").select(F.col("id").alias("deal_id"), "is_won").distinct()
+    rates = (snapshots.select("pipeline", "stage", "deal_id").distinct().join(decided, "deal_id")
+             .groupBy(F.col("pipeline").alias("track"), F.col("stage").alias("past_stage"))
+             .agg(F.avg(F.col("is_won").cast("int")).alias("rate")))
+    stages = deals.where("is_open").groupBy("fiscal_year", "pipeline", "stage").agg(
+        F.count("*").alias("deals"), F.sum("amount_inr").alias("value"),
+        F.sum(weighted_value("amount_inr", "probability")).alias("weighted"))
+    rated = stages.join(rates, F.col("pipeline").eqNullSafe(F.col("track")) & (F.col("stage") == F.col("past_stage")), "left")
+    return rated.groupBy("fiscal_year", "pipeline").agg(
+        F.sum("deals").alias("open_deals"), F.sum("weighted").alias("weighted_inr"),
+        F.sum(F.col("value") * F.col("rate")).alias("forecast_inr"),
+        F.sum(F.when(F.col("rate").isNull(), F.col("deals")).otherwise(0)).alias("unrated_deals"))
+
+
 def active_subscriptions(deals: DataFrame) -> DataFrame:
     """Per month: won deals whose subscription is active, starts or ends, and the active ones' value.
 

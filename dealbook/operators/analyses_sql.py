@@ -268,3 +268,38 @@ SELECT strftime(m, '%Y-%m') AS month, count(a) AS active, count(*) FILTER (WHERE
   count(*) FILTER (WHERE z = m) AS ending, {money('amount_inr')} AS value_inr
 FROM months LEFT JOIN subs ON m BETWEEN a AND z GROUP BY m
 """)
+
+BOOKINGS_FORECAST_SQL = with_deals(f"""
+, rates AS (
+  SELECT pipeline, stage, avg(CASE WHEN is_won THEN 1.0 ELSE 0.0 END) AS rate
+  FROM (SELECT DISTINCT s.pipeline, s.stage, d.id, d.is_won
+        FROM pipeline_snapshots s JOIN deals d ON d.id = s.deal_id WHERE d.is_won OR d.is_lost)
+  GROUP BY 1, 2)
+SELECT d.fiscal_year, d.pipeline, count(*) AS open_deals,
+  sum(d.amount_inr * coalesce(d.probability, 0) / 100) AS weighted_inr, sum(d.amount_inr * r.rate) AS forecast_inr,
+  count(*) FILTER (WHERE r.rate IS NULL) AS unrated_deals
+FROM deals d LEFT JOIN rates r ON r.pipeline IS NOT DISTINCT FROM d.pipeline AND r.stage = d.stage
+WHERE d.is_open GROUP BY 1, 2
+""")
+
+CUSTOMER_RETENTION_SQL = with_deals(f"""
+, subs AS (
+  SELECT account_id, subscription_start_date AS a, subscription_end_date AS z, amount_inr
+  FROM deals WHERE is_won AND account_id IS NOT NULL AND subscription_start_date <= subscription_end_date),
+years AS (
+  SELECT y, make_date(y, 4, 1) AS opens, make_date(y + 1, 4, 1) AS closes
+  FROM (SELECT unnest(generate_series(year(min(a) - INTERVAL 3 MONTH), year(max(z) - INTERVAL 3 MONTH))) AS y FROM subs)),
+customers AS (
+  SELECT y, account_id, bool_or(opens BETWEEN a AND z) AS o, bool_or(closes BETWEEN a AND z) AS c, bool_or(z < opens) AS ended
+  FROM years CROSS JOIN subs GROUP BY 1, 2),
+amounts AS (
+  SELECT y, CASE WHEN opens BETWEEN a AND z THEN amount_inr END AS opening,
+    CASE WHEN o AND closes BETWEEN a AND z THEN amount_inr END AS kept
+  FROM years JOIN customers USING (y) JOIN subs USING (account_id)),
+sums AS (SELECT y, {money('opening')} AS opening_inr, {money('kept')} AS kept_inr FROM amounts GROUP BY 1)
+SELECT 'FY' || y || '-' || lpad(CAST((y + 1) % 100 AS VARCHAR), 2, '0') AS fiscal_year,
+  count(*) FILTER (WHERE o) AS opening, count(*) FILTER (WHERE o AND c) AS kept, count(*) FILTER (WHERE o AND NOT c) AS lost,
+  count(*) FILTER (WHERE c AND NOT o) AS joined, count(*) FILTER (WHERE c AND NOT o AND ended) AS returned,
+  any_value(opening_inr), any_value(kept_inr)
+FROM customers JOIN sums USING (y) GROUP BY y ORDER BY y
+""")

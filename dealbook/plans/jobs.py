@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealbook.config import DEFAULT_CONFIG
-from dealbook.operators import analyses, entities, history, links, people, reports, sync
+from dealbook.operators import analyses, customers, entities, history, links, people, reports, sync
 from dealbook.operators.reports import BOOKED
 from dealbook.operators.snapshots import parse_as_of
 from dealbook.plans import catalog, exports, refresh
@@ -307,6 +307,26 @@ def active_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
         "is_won", "subscription_start_date", "subscription_end_date", "amount_inr"]))
 
 
+def bookings_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """What the open deals should bring in, by the win rates of past snapshots."""
+    deals = _deals(spark, folder, ["id", "fiscal_year", "pipeline", "stage", "is_won", "is_lost", "is_open",
+                                   "amount_inr", "probability"])
+    return analyses.bookings_forecast(deals, _tables(spark, folder).snapshots)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How well subscription customers are kept, per fiscal year."""
+    return customers.customer_retention(_deals(spark, folder, [
+        "is_won", "account_id", "subscription_start_date", "subscription_end_date", "amount_inr"]))
+
+
+def leads_of_known_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Unconverted leads whose company is an account already, typing errors allowed."""
+    records = _tables(spark, folder).records
+    return customers.leads_of_known_accounts(entities.leads(records, columns=["id", "company", "is_converted"]),
+                                             entities.accounts(records, columns=["id", "account_name", "owner_name"]))
+
+
 def ingest_record_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pages.ingest_record_pages(_tables(spark, folder).landed_pages)
 

@@ -25,12 +25,13 @@ CHECKED = [
     "field_catalog", "field_profile", "ingest_record_pages", "ingest_delete_pages",
     "ingest_user_pages", "land_records_envelope", "campaign_performance",
     "expense_by_channel", "stage_mix_history", "stale_open_deals",
-    "lead_source_revenue", "snapshot_outcomes", "active_subscriptions",
+    "lead_source_revenue", "snapshot_outcomes", "active_subscriptions", "bookings_forecast",
+    "customer_retention",
 ]
 
 ORDERED = {"bookings_fiscal", "bookings_monthly_total", "bookings_monthly_one_track",
            "bookings_fiscal_crores", "seasonality", "open_value_history", "sync_status",
-           "seasonality_share", "fiscal_pacing", "snapshot_day_changes"}
+           "seasonality_share", "fiscal_pacing", "snapshot_day_changes", "customer_retention"}
 JSON_TEXT = {"ingest_record_pages", "ingest_user_pages", "land_records_envelope"}
 
 
