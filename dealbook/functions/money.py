@@ -33,8 +33,8 @@ def _parts(steps: Column, rest: Column) -> Column:
     return F.struct(steps.alias("steps"), rest.alias("rest"))
 
 
-def exact_sum(c) -> Column:
-    """Aggregate: exact sum of a double column in two parts; NULLs skipped, both NULL when no value is present.
+def _sums(c) -> tuple[Column, Column]:
+    """Aggregates: the steps and the rests of a double column.
 
     The rest ``r`` of a value equals ``m / 2**k`` for a whole ``m`` below
     ``2**54``, as scaling by a power of two is exact in floating point.  The
@@ -48,7 +48,12 @@ def exact_sum(c) -> Column:
     rest = ((r * power).cast("bigint").cast(_MANTISSA) / power.cast(_POWER)).cast(MONEY)
     # nothing is left of whole steps, nor of infinity
     rest = F.when((r != 0) & (F.abs(r) <= STEP / 2), rest).when(x.isNotNull(), F.lit(0).cast(MONEY))
-    return _parts(F.sum(steps), F.sum(rest))
+    return F.sum(steps), F.sum(rest)
+
+
+def exact_sum(c) -> Column:
+    """Aggregate: exact sum of a double column in two parts; NULLs skipped, both NULL when no value is present."""
+    return _parts(*_sums(c))
 
 
 def sum_of(total, over=None) -> Column:
@@ -64,8 +69,8 @@ def difference(total, other) -> Column:
     return _parts(*(F.coalesce(total[part], zero) - F.coalesce(other[part], zero) for part in ("steps", "rest")))
 
 
-def _near(total: Column) -> Column:
-    return total["steps"] * float(STEP) + total["rest"].cast("double")
+def _near(steps: Column, rest: Column) -> Column:
+    return steps * float(STEP) + rest.cast("double")
 
 
 def rounded(total) -> Column:
@@ -73,34 +78,39 @@ def rounded(total) -> Column:
     total, half = _col(total), F.lit("0.005").cast(DecimalType(37, 21))
     rest = total["rest"].cast(DecimalType(37, 21))
     # halves go away from zero, on the side where the whole total lies
-    cents = F.when(_near(total) >= 0, F.floor(rest + half, F.lit(2))).otherwise(F.ceil(rest - half, F.lit(2)))
+    cents = F.when(_near(total["steps"], total["rest"]) >= 0, F.floor(rest + half, F.lit(2))).otherwise(F.ceil(rest - half, F.lit(2)))
     return _parts(total["steps"], cents.cast(MONEY))
 
 
 def as_money(total, unit: int = 1, count=None) -> Column:
     """An exact total as a double rounded half up to 2 places, optionally in ``unit`` (e.g. crores) or per ``count``."""
-    total, by = _col(total), F.lit(unit).cast(DecimalType(10, 0))
+    total = _col(total)
+    return _money(total["steps"], total["rest"], unit, count)
+
+
+def _money(steps: Column, rest: Column, unit: int = 1, count=None) -> Column:
+    by = F.lit(unit).cast(DecimalType(10, 0))
     if count is not None:
         by = F.nullif(_col(count), F.lit(0)).cast(_POWER)
 
     def at(places: int) -> Column:
         kind = DecimalType(37, places)
-        whole = total["steps"].try_cast(_MANTISSA) * F.lit(STEP).cast(DecimalType(5, 0))
-        value = whole.try_cast(kind) + total["rest"].try_cast(kind)
+        whole = steps.try_cast(_MANTISSA) * F.lit(STEP).cast(DecimalType(5, 0))
+        value = whole.try_cast(kind) + rest.try_cast(kind)
         return F.round(value if unit == 1 and count is None else value / by, 2).cast("double")
 
     # larger totals leave room for fewer places
-    return F.coalesce(at(21), at(10), _near(total) / by.cast("double"))
+    return F.coalesce(at(21), at(10), _near(steps, rest) / by.cast("double"))
 
 
 def money_sum(c, unit: int = 1) -> Column:
     """Aggregate: exact sum of a double column, rounded half up, as a double."""
-    return as_money(exact_sum(c), unit)
+    return _money(*_sums(c), unit)
 
 
 def money_avg(c) -> Column:
     """Aggregate: exact mean of the non-NULL values, rounded half up, as a double (NULL when none)."""
-    return as_money(exact_sum(c), count=F.count(_col(c)))
+    return _money(*_sums(c), count=F.count(_col(c)))
 
 
 def in_unit(c, unit: int) -> Column:
