@@ -31,10 +31,14 @@ AfterMerge = Callable[[TableStore, str, CrmConfig], None]
 
 def page_stream(store: TableStore, folder: str, files: str = "landed_pages*", user_files: str = "user_pages*",
                 files_per_batch: int | None = None) -> DataFrame:
-    """The page files of a folder, told apart by name, as one stream; user pages have no module."""
+    """The page tables of a folder, told apart by name, as one stream; user pages have no module.
+
+    A table is a file, several files or a directory of files.
+    """
     def read(schema, pattern):
-        reader = store.spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+        reader = store.spark.readStream.schema(schema)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+        return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
     users = read(USER_PAGES_SCHEMA, user_files)
     return read(LANDED_PAGES_SCHEMA, files).unionByName(
@@ -114,7 +118,13 @@ def update_bookings(store: TableStore, version: str, config: CrmConfig = DEFAULT
 
 
 def bookings_fiscal(store: TableStore) -> DataFrame:
-    """The stored bookings as :func:`dealbook.operators.reports.bookings_fiscal` shows them."""
+    """The stored bookings as :func:`dealbook.operators.reports.bookings_fiscal` shows them.
+
+    Before any record page was merged, they are those of the starting records.
+    """
+    if not store.has("bookings"):
+        current = refresh.records(store).dropDuplicates(sync.RECORD_KEY)
+        return reports.bookings_fiscal(entities.deals(current, columns=reports.BOOKED))
     valued = F.col("valued") > 0
     return (store.read("bookings").where("deals > 0")
             .select("fiscal_year", F.col("deals").alias("deals_won"),

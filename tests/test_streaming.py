@@ -1,5 +1,6 @@
 """The streaming merge survives stop, restart, replayed pages and any order of files."""
 
+import datetime as dt
 import json
 import os
 
@@ -9,9 +10,12 @@ import pytest
 from dealbook.operators import entities, reports
 from dealbook.plans import jobs, refresh
 from dealbook.plans.store import TableStore
-from dealbook.sources.tables import CrmTables
+from dealbook.sources.tables import (
+    LANDED_PAGES_SCHEMA, SYNC_RUNS_SCHEMA, SYNC_STATE_SCHEMA, USER_PAGES_SCHEMA, CrmTables,
+)
 from dealbook.streaming.sync_stream import bookings_fiscal, deal_owners, merge_stream, update_bookings
 from tests import merge_model
+from tests.helpers import deal, records_frame, users_frame
 from tests.oracle import data_dir
 
 
@@ -107,6 +111,26 @@ def test_stream_jobs_equal_batch_jobs(spark):
     assert [tuple(r) for r in got] == [tuple(r) for r in reports.bookings_fiscal(entities.deals(merged)).collect()]
 
 
+@pytest.mark.parametrize("landed", [True, False])
+def test_tables_may_be_directories_of_files(spark, scratch, landed):
+    """Made-up deals, in tables as Spark writes them; without landed pages the stored deals count."""
+    folder = os.path.join(scratch, f"directories-{landed}")
+    won = {"Stage": "Closed Won", "Closing_Date": "2025-05-01", "Exchange_Rate": 1}
+    time = dt.datetime(2027, 1, 2, tzinfo=dt.timezone.utc)
+    page = json.dumps({"data": [{"id": "2", "Amount": 50, **won}]})
+    tables = {"crm_records": records_frame(spark, [deal("1", Amount=100, **won)]),
+              "landed_pages": spark.createDataFrame([(1, "Deals", "upsert", 1, time, page)][:landed], LANDED_PAGES_SCHEMA),
+              "user_pages": spark.createDataFrame([(1, 1, time, '{"users": [{"id": "7"}]}')][:landed], USER_PAGES_SCHEMA),
+              "sync_runs": spark.createDataFrame([(1, time, time, ["Deals"])], SYNC_RUNS_SCHEMA),
+              "sync_state": spark.createDataFrame([], SYNC_STATE_SCHEMA),
+              "crm_users": users_frame(spark, [("8", {"id": "8"})])}
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    want = (2, 150.0, 75.0) if landed else (1, 100.0, 100.0)
+    assert [tuple(r) for r in jobs.stream_bookings_fiscal(spark, folder).collect()] == [("FY2025-26", *want)]
+    assert {r.id for r in jobs.stream_sync(spark, folder).collect()} == ({"1", "2"} if landed else {"1"})
+
+
 def test_users_of_an_older_run_do_not_come_back(spark, scratch):
     folder = data_dir("sf0.01")
     store = refresh.seed_store(TableStore(spark, os.path.join(scratch, "old-users")), folder)
