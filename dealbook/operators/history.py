@@ -103,22 +103,22 @@ def field_changes(versions: DataFrame) -> DataFrame:
 
     Payloads are compared as parsed JSON: the order of keys, spacing and the
     format of numbers don't matter, and null equals a missing field.  Only
-    versions that a later one follows, and those followers, are parsed.
+    versions that a later one follows, and those followers, are parsed.  Both
+    payloads of a change are compared within their row, so that only fields
+    that differ become rows of their own.
     """
     sent = versions.where("from_run > 0 or to_run is not null").where("place is not null or from_run = 0")
     by_run = Window.partitionBy(*RECORD_KEY).orderBy("from_run")
     pairs = (sent.select(*RECORD_KEY, F.col("from_run").alias("run_id"), F.lag("payload").over(by_run).alias("old"),
                          F.col("payload").alias("new")).where("old is not null and old <> new"))
 
-    def fields(payload: str, role: str) -> DataFrame:
-        parsed = F.expr(f"cast(try_parse_json({payload}) as map<string, variant>)")
-        return pairs.select(*RECORD_KEY, "run_id", F.explode(parsed).alias("field", "value")).select(
-            *RECORD_KEY, "run_id", "field", F.lit(role).alias("role"),
-            F.regexp_replace(F.expr("to_json(value)"), r"^(-?[0-9]+)\.0$", "$1").alias("value"))
+    def fields(payload: str):
+        return F.expr(f"coalesce(cast(try_parse_json({payload}) as map<string, variant>), map())")
 
-    def of(role: str):
-        return F.max(F.when((F.col("role") == role) & (F.col("value") != "null"), F.col("value")))
+    def text(value):
+        return F.when(~F.is_variant_null(value), F.regexp_replace(F.to_json(value), r"^(-?[0-9]+)\.0$", "$1"))
 
-    return (fields("old", "old").unionByName(fields("new", "new")).groupBy("run_id", *RECORD_KEY, "field")
-            .agg(of("old").alias("old_value"), of("new").alias("new_value"))
-            .where("not (old_value <=> new_value)"))
+    both = F.map_zip_with(fields("old"), fields("new"), lambda _, old, new: F.struct(
+        text(old).alias("old_value"), text(new).alias("new_value")))
+    changed = F.map_filter(both, lambda _, v: ~v["old_value"].eqNullSafe(v["new_value"]))
+    return pairs.select("run_id", *RECORD_KEY, F.explode(changed).alias("field", "v")).select("run_id", *RECORD_KEY, "field", "v.*")

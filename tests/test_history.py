@@ -115,3 +115,22 @@ def test_number_format_and_order_of_keys_are_no_change(spark):
         'modified_time', modified_time) as value""", "named_struct('page_no', 1L, 'pos', 0) as place", "false as deleted")
     changes = history.field_changes(history.add_versions(first, again)).collect()
     assert [(r.field, r.old_value, r.new_value) for r in changes] == [("C", '"1"', "1")]
+
+
+def test_only_changed_fields_become_rows(spark, scratch):
+    """Made-up records of many equal fields: comparing them needs the memory of their payloads, not of all their fields."""
+    same = {f"F{i}": i for i in range(50)}
+    rows = [deal(str(i), A=i, B="null", C=None, **same) for i in range(20)]
+    first = history.first_versions(records_frame(spark, rows + [deal("x", A=1), ("Deals", "broken", "{", None, False)]))
+    again = first.selectExpr(
+        "module", "id", "1L as from_run", """named_struct('payload', case id when 'x' then '{"id":"x","A":null,"D":0}'
+        when 'broken' then '{"A":[1,2.0]}' else replace(payload, '"null"', 'null') end, 'modified_time', modified_time) as value""",
+        "named_struct('page_no', 1L, 'pos', 0) as place", "false as deleted")
+    path = f"{scratch}/versions-of-many-fields"
+    history.add_versions(first, again).write.parquet(path)
+    changes = history.field_changes(spark.read.parquet(path))
+    assert {tuple(r) for r in changes.collect()} == {
+        *((1, "Deals", str(i), "B", '"null"', None) for i in range(20)),
+        (1, "Deals", "x", "A", "1", None), (1, "Deals", "x", "D", None, "0"), (1, "Deals", "broken", "A", None, "[1,2]")}
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" in plan and "Aggregate" not in plan       # no field is held back to be matched with its other value
