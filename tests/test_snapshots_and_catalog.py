@@ -97,7 +97,7 @@ def test_json_documents_read_back_with_nulls(spark, folder, scratch):
     out = os.path.join(scratch, "json")
     docs = {r.document: r.rows for r in jobs.export_reports_json(spark, folder, output=out).collect()}
     assert len(docs) == 11
-    run = [d for d in os.listdir(out)][0]
+    [run] = [d for d in os.listdir(out) if d.startswith("export_json-")]
     base = os.path.join(out, run)
     fiscal = spark.read.json(os.path.join(base, "bookings_fiscal"))
     assert fiscal.count() == docs["bookings_fiscal"]
